@@ -38,6 +38,23 @@ def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(source_dir, name))
 
 
+def stream_source(spark: SparkSession, source_dir: str, name: str, max_files_per_trigger: int | None = None
+                  ) -> DataFrame:
+    """A raw table read as a stream of new files, with its declared schema.
+
+    A table stored as a single file is watched through its folder with a
+    file-name filter; a table stored as a folder is watched directly.
+    """
+    from .storage import is_directory
+    path = table_path(source_dir, name)
+    reader = spark.readStream.schema(_SCHEMAS[name])
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if is_directory(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(source_dir.rstrip("/"))
+
+
 def green_as_loaded(green_raw: DataFrame) -> DataFrame:
     """Raw green text as loaded into the relational store.
 

@@ -1,0 +1,182 @@
+"""Streaming queries: landing trip messages, windowed and hourly aggregates
+into keyed tables, and the test-event stream.
+
+Every query checkpoints to its own folder, so a restart resumes from the
+committed offsets and keeps open windows. Keyed outputs are written by
+idempotent ``foreachBatch`` upserts: replaying a batch changes nothing.
+``trigger`` is either ``"available_now"`` (process what is there, then stop)
+or a processing-time interval such as ``"10 seconds"``.
+"""
+
+from __future__ import annotations
+
+import json
+import logging
+
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from ..functions import nan_to_null
+from ..operators.upsert import append_new, upsert
+from .messages import QUARANTINE_COLUMNS, TRIP_COLUMNS, parse_messages
+
+log = logging.getLogger(__name__)
+
+AVAILABLE_NOW = "available_now"
+
+
+def _start(writer, trigger: str, checkpoint: str) -> StreamingQuery:
+    writer = writer.option("checkpointLocation", checkpoint)
+    if trigger == AVAILABLE_NOW:
+        writer = writer.trigger(availableNow=True)
+    else:
+        writer = writer.trigger(processingTime=trigger)
+    query = writer.start()
+    if trigger == AVAILABLE_NOW:
+        query.awaitTermination()
+    return query
+
+
+def _as_dict(progress) -> dict:
+    if isinstance(progress, dict):
+        return progress
+    return json.loads(progress.json) if hasattr(progress, "json") else {}
+
+
+def dropped_by_watermark(query: StreamingQuery) -> int:
+    """Rows the query's stateful operators dropped as late, over its recent progress."""
+    total = 0
+    for progress in query.recentProgress:
+        for op in _as_dict(progress).get("stateOperators", []):
+            total += int(op.get("numRowsDroppedByWatermark", 0))
+    return total
+
+
+def record_metrics(spark: SparkSession, path: str, name: str, query: StreamingQuery) -> int:
+    """Append the query's late-row count to a small metrics table; returns it."""
+    dropped = dropped_by_watermark(query)
+    log.info("%s: %d rows dropped by the watermark", name, dropped)
+    spark.createDataFrame([(name, str(query.id), dropped)],
+                          "query string, query_id string, rows_dropped_by_watermark long") \
+        .write.mode("append").json(path)
+    return dropped
+
+
+# -- trip messages ----------------------------------------------------------------------
+
+def land_trip_messages(records: DataFrame, landed_path: str, quarantine_path: str, checkpoint: str,
+                       trigger: str = AVAILABLE_NOW) -> StreamingQuery:
+    """Parse topic records once each and land them.
+
+    Valid records go to ``landed_path`` and the others, with their raw text
+    and position, to ``quarantine_path``; both are keyed by (partition,
+    offset) and partitioned by topic partition, and a redelivered or replayed
+    record is never written twice.
+    """
+    parsed = parse_messages(records)
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            append_new(batch.where("valid").select(*TRIP_COLUMNS), landed_path,
+                       ["partition", "offset"], "partition", "offset")
+            append_new(batch.where(~F.col("valid")).select(*QUARANTINE_COLUMNS), quarantine_path,
+                       ["partition", "offset"], "partition", "offset")
+        finally:
+            batch.unpersist()
+
+    return _start(parsed.writeStream.foreachBatch(land), trigger, checkpoint)
+
+
+def read_landed_stream(spark: SparkSession, landed_path: str) -> DataFrame:
+    """The landed trips as a stream of new files."""
+    schema = spark.read.parquet(landed_path).schema
+    return spark.readStream.schema(schema).parquet(landed_path)
+
+
+ROUTE_KEYS = ["PULocationID", "DOLocationID", "window_start"]
+
+
+def route_windows(trips: DataFrame, target: str, checkpoint: str, trigger: str = AVAILABLE_NOW,
+                  size: str = "5 minutes", watermark: str = "5 seconds") -> StreamingQuery:
+    """Trips per route and tumbling drop-off window, upserted by
+    (route, window start) as counts change; rows later than the watermark
+    are dropped and counted in the query progress."""
+    event = "lpep_dropoff_datetime"
+    agg = (trips.withWatermark(event, watermark)
+           .groupBy("PULocationID", "DOLocationID", F.window(event, size).alias("w"))
+           .agg(F.count(F.lit(1)).alias("trip_count")))
+    out = agg.select("PULocationID", "DOLocationID", F.col("w.start").alias("window_start"),
+                     F.col("w.end").alias("window_end"),
+                     (F.unix_seconds("w.end") - F.unix_seconds("w.start")).cast("long").alias("session_duration"),
+                     F.col("trip_count").cast("long"), F.to_date("w.start").alias("window_day"))
+    writer = out.writeStream.outputMode("update").foreachBatch(
+        lambda batch, _: upsert(batch, target, ROUTE_KEYS, "window_day"))
+    return _start(writer, trigger, checkpoint)
+
+
+def route_sessions(trips: DataFrame, target: str, checkpoint: str, trigger: str = AVAILABLE_NOW,
+                   gap: str = "5 minutes", watermark: str = "5 seconds") -> StreamingQuery:
+    """Session windows of trips per route (gap ``gap``), written once each
+    session closes (append mode) and upserted by (route, session start)."""
+    event = "lpep_dropoff_datetime"
+    agg = (trips.withWatermark(event, watermark)
+           .groupBy("PULocationID", "DOLocationID", F.session_window(event, gap).alias("w"))
+           .agg(F.count(F.lit(1)).alias("trip_count")))
+    out = agg.select("PULocationID", "DOLocationID", F.col("w.start").alias("window_start"),
+                     F.col("w.end").alias("window_end"),
+                     (F.unix_seconds("w.end") - F.unix_seconds("w.start")).cast("long").alias("session_duration"),
+                     F.col("trip_count").cast("long"), F.to_date("w.start").alias("window_day"))
+    writer = out.writeStream.outputMode("append").foreachBatch(
+        lambda batch, _: upsert(batch, target, ROUTE_KEYS, "window_day"))
+    return _start(writer, trigger, checkpoint)
+
+
+def hourly_zone_pickups(trips: DataFrame, target: str, checkpoint: str, trigger: str = AVAILABLE_NOW,
+                        watermark: str | None = None) -> StreamingQuery:
+    """Running hourly trips, distance, tips and mean passengers per pickup
+    zone, upserted by (hour, zone) as they change. Without ``watermark`` no
+    record is dropped for lateness; with one, state of closed hours is freed."""
+    event = "lpep_dropoff_datetime"
+    src = trips.withWatermark(event, watermark) if watermark else trips
+    agg = src.groupBy(F.date_trunc("hour", F.col(event)).alias("hour_start"), "PULocationID").agg(
+        F.count(F.lit(1)).alias("trips"), F.sum(nan_to_null("trip_distance")).alias("total_distance"),
+        F.sum(nan_to_null("tip_amount")).alias("total_tip"), F.avg("passenger_count").alias("avg_passengers"))
+    out = agg.withColumn("hour_day", F.to_date("hour_start"))
+    writer = out.writeStream.outputMode("update").foreachBatch(
+        lambda batch, _: upsert(batch, target, ["hour_start", "PULocationID"], "hour_day"))
+    return _start(writer, trigger, checkpoint)
+
+
+# -- test events ---------------------------------------------------------------------------
+
+def land_hits(events: DataFrame, target: str, checkpoint: str, trigger: str = AVAILABLE_NOW) -> StreamingQuery:
+    """Append every event to a Parquet landing table; the file sink commits
+    each batch once, so a restart neither loses nor doubles rows."""
+    out = events.select(F.col("test_data").cast("int"), F.col("event_timestamp").cast("timestamp"))
+    writer = out.writeStream.format("parquet").option("path", target).outputMode("append")
+    return _start(writer, trigger, checkpoint)
+
+
+def hourly_hits(events: DataFrame, target: str, checkpoint: str, trigger: str = AVAILABLE_NOW,
+                watermark: str | None = None) -> StreamingQuery:
+    """Hits per hour and test value (NULL is its own group), upserted by
+    (event_hour, test_data) as counts change."""
+    ts = F.col("event_timestamp").cast("timestamp")
+    src = events.withColumn("event_timestamp", ts)
+    if watermark:
+        src = src.withWatermark("event_timestamp", watermark)
+    agg = src.groupBy(F.date_trunc("hour", "event_timestamp").alias("event_hour"), "test_data").agg(
+        F.count(F.lit(1)).cast("int").alias("num_hits"))
+    out = agg.withColumn("hour_day", F.to_date("event_hour"))
+    writer = out.writeStream.outputMode("update").foreachBatch(
+        lambda batch, _: upsert(batch, target, ["event_hour", "test_data"], "hour_day"))
+    return _start(writer, trigger, checkpoint)
+
+
+__all__ = [
+    "AVAILABLE_NOW", "dropped_by_watermark", "hourly_hits", "hourly_zone_pickups", "land_hits",
+    "land_trip_messages", "read_landed_stream", "route_sessions", "route_windows", "record_metrics",
+]
