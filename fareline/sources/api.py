@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import re
+import urllib.error
 import urllib.request
 
 from pyspark.sql import DataFrame
@@ -64,6 +65,20 @@ def _is_empty(body: str) -> bool:
     return not data
 
 
+def _page_is_empty(url_template: str, page: int) -> bool:
+    """True for an empty page; a page that does not exist ends the run too."""
+    try:
+        return _is_empty(fetch_page(url_template, page))
+    except urllib.error.HTTPError as e:
+        if e.code == 404:
+            return True
+        raise
+    except urllib.error.URLError as e:
+        if isinstance(e.reason, FileNotFoundError):
+            return True
+        raise
+
+
 def last_page(url_template: str, base_page: int = 1) -> int:
     """Number of the last non-empty page of the run starting at ``base_page``
     (``base_page - 1`` when the run is empty).
@@ -72,18 +87,18 @@ def last_page(url_template: str, base_page: int = 1) -> int:
     run of n pages costs O(log n) fetches on the driver; the pages themselves
     are fetched by the executors. Assumes no empty page inside the run.
     """
-    if _is_empty(fetch_page(url_template, base_page)):
+    if _page_is_empty(url_template, base_page):
         return base_page - 1
     good, step = base_page, 1
     while True:
         probe = base_page + step
-        if _is_empty(fetch_page(url_template, probe)):
+        if _page_is_empty(url_template, probe):
             bad = probe
             break
         good, step = probe, step * 2
     while bad - good > 1:
         mid = (good + bad) // 2
-        if _is_empty(fetch_page(url_template, mid)):
+        if _page_is_empty(url_template, mid):
             bad = mid
         else:
             good = mid
