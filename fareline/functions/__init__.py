@@ -18,6 +18,7 @@ from .columns import (
     number_text,
     parse_timestamp,
     payment_description,
+    register_sql_functions,
     round_to_long,
     strip_compression_suffix,
     to_json_record,
@@ -43,6 +44,7 @@ __all__ = [
     "number_text",
     "parse_timestamp",
     "payment_description",
+    "register_sql_functions",
     "round_to_long",
     "strip_compression_suffix",
     "to_json_record",

@@ -88,6 +88,14 @@ def payment_description(code: Column | str) -> Column:
     return expr.otherwise(PAYMENT_FALLBACK)
 
 
+def register_sql_functions(spark) -> None:
+    """Register the shared expressions as temporary SQL functions, so SQL
+    models reuse one definition: ``payment_type_description(code)``."""
+    cases = " ".join(f"WHEN {k} THEN '{v}'" for k, v in PAYMENT_DESCRIPTIONS.items())
+    spark.sql("CREATE OR REPLACE TEMPORARY FUNCTION payment_type_description(code BIGINT) "
+              f"RETURNS STRING RETURN CASE code {cases} ELSE '{PAYMENT_FALLBACK}' END")
+
+
 def trip_key(vendor: Column | str, pickup: Column | str) -> Column:
     """Hex MD5 of '<vendor>-<pickup as yyyy-MM-dd HH:mm:ss>'."""
     return F.md5(F.concat(col_of(vendor).cast("string"), F.lit("-"),

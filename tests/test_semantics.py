@@ -13,7 +13,8 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from fareline.functions import integer_text, minute_boundaries, number_text, payment_description
+from fareline.functions import (integer_text, minute_boundaries, number_text, payment_description,
+                                register_sql_functions)
 from fareline.operators.graph import weighted_pagerank
 from fareline.operators.ranking import top_k
 from fareline.operators.sessions import sessionize
@@ -44,6 +45,25 @@ def test_payment_description_and_minutes(spark):
     assert [r[0] for r in t.select(minute_boundaries("a", "b")).collect()] == [1, -2]
 
 
+def test_sql_function_matches_column_function(spark):
+    register_sql_functions(spark)
+    got = [r[0] for r in spark.sql(
+        "SELECT payment_type_description(c) FROM VALUES (1L), (5L), (9L), (NULL) AS t(c)").collect()]
+    assert got == ["Credit card", "Unknown", "EMPTY", "EMPTY"]
+
+
+def test_csv_scan_binds_columns_by_name(spark, tmp_path):
+    # Two made-up monthly files whose columns come in different orders.
+    (tmp_path / "a.csv").write_text("VendorID,fare_amount\n1,2.5\n")
+    (tmp_path / "b.csv").write_text("fare_amount,VendorID\n3.5,2\n")
+    from fareline.sources.files import scan_csv
+    rows = sorted(tuple(r) for r in scan_csv(spark, [str(tmp_path / "a.csv")], {"VendorID": "long",
+                                                                                "fare_amount": "double"}).collect())
+    rows += sorted(tuple(r) for r in scan_csv(spark, [str(tmp_path / "b.csv")], {"VendorID": "long",
+                                                                                 "fare_amount": "double"}).collect())
+    assert rows == [(1, 2.5, "a.csv"), (3.5, 2, "b.csv")]
+
+
 def test_stage_green_dedup_and_types(spark):
     raw = green_rows(spark, [
         # Two rows share vendor and pickup time: the earlier drop-off survives.
