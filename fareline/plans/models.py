@@ -67,11 +67,12 @@ def zone_demand_clusters(fact: DataFrame, zones: DataFrame, k: int = 6, seed: in
 # -- supervised models ------------------------------------------------------------------------
 
 def trip_features(fact: DataFrame) -> DataFrame:
-    """Model inputs per fact trip: duration (seconds), distance, ids, time of day."""
+    """Model inputs per fact trip: duration (seconds), distance, ids, time of
+    day. Missing codes and distances become -1, a value trees can split off."""
     return fact.select(
         "service_type", "tripid", "pickup_datetime",
         diff_seconds("pickup_datetime", "dropoff_datetime").cast("double").alias("duration"),
-        F.col("trip_distance").cast("double").alias("trip_distance"),
+        F.coalesce(F.col("trip_distance").cast("double"), F.lit(-1.0)).alias("trip_distance"),
         F.col("fare_amount").cast("double").alias("fare_amount"),
         F.coalesce(F.col("ratecodeid"), F.lit(-1)).cast("double").alias("ratecode"),
         F.col("pickup_locationid").cast("double").alias("pu"),
