@@ -6,6 +6,7 @@ parameters with their usual defaults.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,11 +15,20 @@ from .. import schemas as S
 from ..plans import analyses as A
 from ..plans.warehouse import Warehouse
 from ..session import prepare
-from ..sources.tables import green_as_loaded, read_source, zone_lookup
+from ..sources.tables import green_as_loaded, read_source, text_time_range, zone_lookup
 
 
-def _green(spark: SparkSession, source_dir: str) -> DataFrame:
-    return green_as_loaded(read_source(prepare(spark), source_dir, S.GREEN))
+def _green(spark: SparkSession, source_dir: str, column: str | None = None, start=None, end=None) -> DataFrame:
+    """Loaded green trips; with ``column``, ``start`` and ``end`` the raw text
+    is first narrowed to [start, end) so the scan can skip row groups."""
+    raw = read_source(prepare(spark), source_dir, S.GREEN)
+    if column is not None:
+        raw = text_time_range(raw, column, start, end)
+    return green_as_loaded(raw)
+
+
+def _next_day(day) -> str:
+    return (dt.date.fromisoformat(str(day)[:10]) + dt.timedelta(days=1)).isoformat()
 
 
 def _yellow(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -28,7 +38,8 @@ def _yellow(spark: SparkSession, source_dir: str) -> DataFrame:
 def distance_bands(spark: SparkSession, source_dir: str, start="2019-10-01 00:00:00",
                    end="2019-11-01 00:00:00") -> DataFrame:
     """Green trips dropped off in [start, end) per distance band."""
-    return A.distance_bands(_green(spark, source_dir), start, end)
+    green = _green(spark, source_dir, "lpep_dropoff_datetime", start, end)
+    return A.distance_bands(green, start, end)
 
 
 def longest_trip_day(spark: SparkSession, source_dir: str, first=None, last=None) -> DataFrame:
@@ -39,14 +50,15 @@ def longest_trip_day(spark: SparkSession, source_dir: str, first=None, last=None
 def top_pickup_zones_by_revenue(spark: SparkSession, source_dir: str, day="2019-10-18",
                                 over: float = 13000.0) -> DataFrame:
     """Green pickup zones whose revenue on ``day`` exceeds ``over``."""
-    return A.top_pickup_zones_by_revenue(_green(spark, source_dir), zone_lookup(spark, source_dir), day, over)
+    green = _green(spark, source_dir, "lpep_pickup_datetime", day, _next_day(day))
+    return A.top_pickup_zones_by_revenue(green, zone_lookup(spark, source_dir), day, over)
 
 
 def largest_tip_dropoff_zone(spark: SparkSession, source_dir: str, pickup_zone: str | None = None,
                              first="2019-10-01", last="2019-10-31") -> DataFrame:
     """Drop-off zone of the best-tipped green trip from ``pickup_zone``."""
-    return A.largest_tip_dropoff_zone(_green(spark, source_dir), zone_lookup(spark, source_dir),
-                                      pickup_zone, first, last)
+    green = _green(spark, source_dir, "lpep_pickup_datetime", first, _next_day(last))
+    return A.largest_tip_dropoff_zone(green, zone_lookup(spark, source_dir), pickup_zone, first, last)
 
 
 def longest_trips_hours(spark: SparkSession, source_dir: str,
@@ -79,7 +91,8 @@ def pickups_per_zone(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def zones_with_trip_revenue(spark: SparkSession, source_dir: str, day="2019-10-18") -> DataFrame:
     """Every zone with its green pickups and revenue on ``day``."""
-    return A.zones_with_trip_revenue(_green(spark, source_dir), zone_lookup(spark, source_dir), day)
+    green = _green(spark, source_dir, "lpep_pickup_datetime", day, _next_day(day))
+    return A.zones_with_trip_revenue(green, zone_lookup(spark, source_dir), day)
 
 
 def trips_with_zone_names(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -55,6 +55,20 @@ def stream_source(spark: SparkSession, source_dir: str, name: str, max_files_per
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(source_dir.rstrip("/"))
 
 
+def text_time_range(raw: DataFrame, column: str, start, end) -> DataFrame:
+    """Rows whose time text lies in [start, end), compared as text.
+
+    Text in the fixed 'yyyy-MM-dd HH:mm:ss' layout orders like the times it
+    denotes, and text in any other layout does not parse, so this keeps every
+    row whose parsed time is in range. Unlike a filter on the parsed value it
+    reaches the Parquet scan, which skips row groups by their min/max text.
+    Callers still filter on the parsed value.
+    """
+    lo = F.date_format(F.lit(start).cast("timestamp"), "yyyy-MM-dd HH:mm:ss")
+    hi = F.date_format(F.lit(end).cast("timestamp"), "yyyy-MM-dd HH:mm:ss")
+    return raw.where((F.col(column) >= lo) & (F.col(column) < hi))
+
+
 def green_as_loaded(green_raw: DataFrame) -> DataFrame:
     """Raw green text as loaded into the relational store.
 
