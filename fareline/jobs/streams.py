@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from .. import schemas as S
 from ..operators.ranking import top_k
 from ..operators.sessions import sessionize
-from ..session import prepare, source_lake_dir
+from ..session import path_lock, prepare, source_lake_dir
 from ..sources.storage import path_exists
 from ..sources.tables import green_as_loaded, read_source, stream_source
 from ..streaming import pipelines as P
@@ -39,7 +39,8 @@ def land_messages(spark: SparkSession, source_dir: str, trigger: str = P.AVAILAB
     """Run the landing stream of the trip topic; returns (landed, quarantine) paths."""
     root = _root(spark, source_dir, "trip_messages")
     records = stream_source(spark, source_dir, S.MESSAGES)
-    P.land_trip_messages(records, f"{root}/landed", f"{root}/quarantine", f"{root}/_checkpoint", trigger)
+    with path_lock(f"{root}/_checkpoint"):
+        P.land_trip_messages(records, f"{root}/landed", f"{root}/quarantine", f"{root}/_checkpoint", trigger)
     return f"{root}/landed", f"{root}/quarantine"
 
 
@@ -76,8 +77,9 @@ def stream_route_windows(spark: SparkSession, source_dir: str, size: str = "5 mi
     """Trips per route in tumbling drop-off windows, from the keyed table the
     stream upserts into. Late-row counts go to the query's metrics table."""
     root = _root(spark, source_dir, "route_windows")
-    query = P.route_windows(_landed_stream(spark, source_dir), f"{root}/table", f"{root}/_checkpoint",
-                            size=size, watermark=watermark)
+    trips = _landed_stream(spark, source_dir)
+    with path_lock(f"{root}/_checkpoint"):
+        query = P.route_windows(trips, f"{root}/table", f"{root}/_checkpoint", size=size, watermark=watermark)
     P.record_metrics(spark, f"{root}/_metrics", "route_windows", query)
     return _read(spark, f"{root}/table", _ROUTE_SCHEMA).select(*_ROUTE_COLUMNS)
 
@@ -87,8 +89,9 @@ def stream_route_sessions(spark: SparkSession, source_dir: str, gap: str = "5 mi
     """Closed trip sessions per route (gap ``gap``) from the keyed table the
     stream upserts into."""
     root = _root(spark, source_dir, "route_sessions")
-    query = P.route_sessions(_landed_stream(spark, source_dir), f"{root}/table", f"{root}/_checkpoint",
-                             gap=gap, watermark=watermark)
+    trips = _landed_stream(spark, source_dir)
+    with path_lock(f"{root}/_checkpoint"):
+        query = P.route_sessions(trips, f"{root}/table", f"{root}/_checkpoint", gap=gap, watermark=watermark)
     P.record_metrics(spark, f"{root}/_metrics", "route_sessions", query)
     return _read(spark, f"{root}/table", _ROUTE_SCHEMA).select(*_ROUTE_COLUMNS)
 
@@ -96,7 +99,9 @@ def stream_route_sessions(spark: SparkSession, source_dir: str, gap: str = "5 mi
 def stream_hourly_zone_pickups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Hourly trips, distance, tips and passengers per pickup zone."""
     root = _root(spark, source_dir, "hourly_zone_pickups")
-    P.hourly_zone_pickups(_landed_stream(spark, source_dir), f"{root}/table", f"{root}/_checkpoint")
+    trips = _landed_stream(spark, source_dir)
+    with path_lock(f"{root}/_checkpoint"):
+        P.hourly_zone_pickups(trips, f"{root}/table", f"{root}/_checkpoint")
     schema = ("hour_start timestamp, PULocationID int, trips long, total_distance double, total_tip double, "
               "avg_passengers double, hour_day date")
     return _read(spark, f"{root}/table", schema).drop("hour_day")
@@ -120,15 +125,17 @@ def longest_route_streak(spark: SparkSession, source_dir: str, k: int = 1, gap_s
 def stream_land_hits(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every test event, appended to the landing table by the stream."""
     root = _root(spark, source_dir, "hits_landing")
-    P.land_hits(stream_source(spark, source_dir, S.HITS), f"{root}/table", f"{root}/_checkpoint")
+    with path_lock(f"{root}/_checkpoint"):
+        P.land_hits(stream_source(spark, source_dir, S.HITS), f"{root}/table", f"{root}/_checkpoint")
     return _read(spark, f"{root}/table", "test_data int, event_timestamp timestamp")
 
 
 def stream_hourly_hits(spark: SparkSession, source_dir: str, watermark: str | None = None) -> DataFrame:
     """Hits per hour and test value from the event stream."""
     root = _root(spark, source_dir, "hourly_hits")
-    P.hourly_hits(stream_source(spark, source_dir, S.HITS), f"{root}/table", f"{root}/_checkpoint",
-                  watermark=watermark)
+    with path_lock(f"{root}/_checkpoint"):
+        P.hourly_hits(stream_source(spark, source_dir, S.HITS), f"{root}/table", f"{root}/_checkpoint",
+                      watermark=watermark)
     return _read(spark, f"{root}/table", "event_hour timestamp, test_data int, num_hits int, hour_day date") \
         .drop("hour_day")
 

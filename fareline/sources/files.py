@@ -19,13 +19,14 @@ def scan_csv(spark: SparkSession, paths: str | Sequence[str], column_types: Mapp
     """Read CSV files with a header (gzip or plain), binding columns by name.
 
     Every column is read as text, then the columns in ``column_types`` are
-    cast by name, so extra or reordered columns in a file cannot shift values.
+    cast by name (malformed values become NULL), so extra or reordered
+    columns in a file cannot shift values.
     Gzip files do not split: each one is a single task. The source file name
     (without a compression suffix) is kept in ``file_name_column``.
     """
     df = spark.read.option("header", "true").option("inferSchema", "false").csv(
         list(paths) if not isinstance(paths, str) else paths)
-    cols = [F.col(c).cast(column_types[c]).alias(c) if column_types and c in column_types else F.col(c)
+    cols = [F.col(c).try_cast(column_types[c]).alias(c) if column_types and c in column_types else F.col(c)
             for c in df.columns]
     if file_name_column:
         cols.append(strip_compression_suffix(F.col("_metadata.file_name")).alias(file_name_column))
