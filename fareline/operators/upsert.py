@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..sources.storage import is_complete, path_exists
+from ..sources.storage import path_exists
 
 
 def _null_safe_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]):
@@ -32,15 +32,16 @@ def upsert(batch: DataFrame, path: str, keys: Sequence[str], partition_column: s
     the rewrite never reads the files it replaces.
     """
     spark = batch.sparkSession
-    if not is_complete(spark, path):
-        batch.write.mode("overwrite").partitionBy(partition_column).parquet(path)
-        return
-    touched = [r[0] for r in batch.select(partition_column).distinct().collect()]
-    existing = spark.read.parquet(path).where(F.col(partition_column).isin(touched))
-    keyset = batch.select(*keys)
-    kept = existing.join(keyset, _null_safe_keys(existing, keyset, keys), "left_anti")
-    merged = kept.unionByName(batch.select(*existing.columns)).checkpoint(eager=True)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    columns = [c for c in batch.columns if c != partition_column] + [partition_column]
+    rows = batch.select(*columns)
+    if path_exists(spark, path):
+        touched = [r[0] for r in rows.select(partition_column).distinct().collect()]
+        existing = (spark.read.schema(rows.schema).option("basePath", path).parquet(path)
+                    .where(F.col(partition_column).isin(touched)))
+        keyset = rows.select(*keys)
+        kept = existing.join(keyset, _null_safe_keys(existing, keyset, keys), "left_anti")
+        rows = kept.unionByName(rows).checkpoint(eager=True)
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_column).parquet(path))
 
 
@@ -54,7 +55,7 @@ def append_new(batch: DataFrame, path: str, keys: Sequence[str], partition_colum
     """
     spark = batch.sparkSession
     fresh = batch.dropDuplicates(list(keys))
-    if path_exists(spark, path) and is_complete(spark, path):
+    if path_exists(spark, path):
         bounds = fresh.groupBy(partition_column).agg(F.min(range_column).alias("lo"),
                                                      F.max(range_column).alias("hi")).collect()
         if not bounds:
@@ -64,6 +65,7 @@ def append_new(batch: DataFrame, path: str, keys: Sequence[str], partition_colum
             c = ((F.col(partition_column) == b[partition_column])
                  & F.col(range_column).between(b["lo"], b["hi"]))
             cond = c if cond is None else cond | c
-        existing = spark.read.parquet(path).where(cond).select(*keys)
+        existing = (spark.read.schema(fresh.schema).option("basePath", path).parquet(path)
+                    .where(cond).select(*keys))
         fresh = fresh.join(existing, list(keys), "left_anti")
     fresh.write.mode("append").partitionBy(partition_column).parquet(path)

@@ -71,7 +71,8 @@ def write_partitioned_clustered(df: DataFrame, path: str, ts: str, cluster_by: s
     with_day = df.withColumn(day_column, F.to_date(F.col(ts)))
     (with_day.repartitionByRange(F.col(day_column), F.col(cluster_by))
      .sortWithinPartitions(day_column, cluster_by)
-     .write.mode("overwrite").partitionBy(day_column).parquet(path))
+     .write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy(day_column).parquet(path))
 
 
 def scan_day_range(spark: SparkSession, path: str, ts: str, start, end, closed: bool = True,

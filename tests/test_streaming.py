@@ -53,6 +53,8 @@ def _landed_table(rows: list[dict]) -> pa.Table:
 
 
 def test_tumbling_windows_drop_only_late_rows(spark):
+    # The session's own overwrite mode must not change what the upsert keeps.
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     root = tempfile.mkdtemp(prefix="windows-")
     src = os.path.join(root, "src")
     _write_batches(src, [_landed_table([_trip(1), _trip(7)]), _landed_table([_trip(8)]),
@@ -64,6 +66,7 @@ def test_tumbling_windows_drop_only_late_rows(spark):
     # 00:02 arrives after the watermark passed its window; 00:06 still counts.
     assert got == {0: 1, 5: 3, 60: 1}
     assert P.dropped_by_watermark(query) > 0
+    spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
 
 
 def test_upsert_replay_leaves_table_unchanged(spark):
