@@ -54,19 +54,43 @@ def fare_estimate_model(spark: SparkSession, source_dir: str, cutoff: str = TRAI
     return scored
 
 
-def trip_duration_model(spark: SparkSession, source_dir: str, cutoff: str = TRAIN_CUTOFF) -> DataFrame:
-    """Fit the trip-duration model on trips before ``cutoff`` and score later trips."""
+def trip_duration_model(spark: SparkSession, source_dir: str, cutoff: str = TRAIN_CUTOFF,
+                        validation_months: int = 3) -> DataFrame:
+    """Expected trip seconds per route and time, scored on trips after ``cutoff``.
+
+    The prediction is the route's exact median duration from training plus a
+    learned correction (boosted trees on distance, weekday, hour and service)
+    scaled by a share chosen on the last ``validation_months`` of training;
+    a correction that does not help is scaled to zero. The fitted pipeline,
+    the route medians and the test errors are saved beside the warehouse.
+    """
     wh = Warehouse(spark, source_dir)
     train, test = M.split_by_time(M.duration_population(wh.fact_trips()), cutoff)
-    medians = M.pair_medians(train).checkpoint(eager=True)
-    overall = train.agg(F.percentile_approx("duration", 0.5, 10_000)).first()[0] or 0.0
-    train_f = M.with_pair_median(train, medians, overall)
-    test_f = M.with_pair_median(test, medians, overall)
-    model = M.fit_duration_model(train_f)
-    scored = model.transform(test_f).select(
+    split = F.add_months(F.lit(cutoff).cast("date"), -validation_months).cast("timestamp")
+    fit_part = train.where(F.col("pickup_datetime") < split)
+    validation = train.where(F.col("pickup_datetime") >= split)
+
+    def overall(df):
+        return df.agg(F.percentile("duration", 0.5), F.percentile("trip_distance", 0.5)).first()
+
+    fit_overall = overall(fit_part)
+    fit_medians = M.route_medians(fit_part).checkpoint(eager=True)
+    correction = M.fit_duration_correction(
+        M.with_route_medians(fit_part, fit_medians, fit_overall[0] or 0.0, fit_overall[1] or 0.0))
+    shrink = M.choose_shrink(correction, M.with_route_medians(validation, fit_medians, fit_overall[0] or 0.0,
+                                                              fit_overall[1] or 0.0))
+
+    all_overall = overall(train)
+    medians = M.route_medians(train).checkpoint(eager=True)
+    scored = correction.transform(M.with_route_medians(test, medians, all_overall[0] or 0.0,
+                                                       all_overall[1] or 0.0)).select(
         "service_type", "tripid", F.col("duration").alias("actual_seconds"),
-        F.col("prediction").cast("double").alias("predicted_seconds"), "pair_median")
+        (F.col("pair_median") + F.lit(shrink) * F.col("prediction")).cast("double").alias("predicted_seconds"),
+        "pair_median")
     mae = M.mean_absolute_error(scored, "actual_seconds", "predicted_seconds")
     base = M.mean_absolute_error(scored, "actual_seconds", "pair_median")
-    _save(spark, wh, "trip_duration", model, {"test_mae": mae or 0.0, "pair_median_baseline_mae": base or 0.0})
+    root = f"{wh.root}/models/trip_duration"
+    medians.write.mode("overwrite").parquet(f"{root}/route_medians")
+    _save(spark, wh, "trip_duration", correction,
+          {"test_mae": mae or 0.0, "pair_median_baseline_mae": base or 0.0, "correction_share": shrink})
     return scored.drop("pair_median")

@@ -105,7 +105,7 @@ def fare_population(fact: DataFrame) -> DataFrame:
                    & (F.col("duration") > 0) & (F.col("duration") <= 3 * 3600))
 
 
-def fit_fare_model(train: DataFrame, seed: int = 11, max_iter: int = 30, max_depth: int = 6):
+def fit_fare_model(train: DataFrame, seed: int = 11, max_iter: int = 15, max_depth: int = 6):
     """Gradient-boosted trees (absolute loss) from distance, duration, rate
     code, both zone ids, hour and service to fare."""
     return _gbt(["trip_distance", "duration", "ratecode", "pu", "do", "hour"], "fare_amount",
@@ -117,18 +117,42 @@ def duration_population(fact: DataFrame) -> DataFrame:
     return f.where((F.col("duration") > 0) & (F.col("duration") <= 3 * 3600))
 
 
-def pair_medians(train: DataFrame) -> DataFrame:
-    """Median training duration per (pickup, drop-off) pair (sketched)."""
-    return train.groupBy("pu", "do").agg(F.percentile_approx("duration", 0.5, 10_000).alias("pair_median"))
+def route_medians(train: DataFrame) -> DataFrame:
+    """Exact median duration and distance per (pickup, drop-off) pair.
+
+    Durations are capped at three hours, so each pair's buffer holds at most
+    10,800 distinct values however many trips it has.
+    """
+    return train.groupBy("pu", "do").agg(F.percentile("duration", 0.5).alias("pair_median"),
+                                         F.percentile("trip_distance", 0.5).alias("pair_distance"))
 
 
-def with_pair_median(df: DataFrame, medians: DataFrame, overall: float) -> DataFrame:
+def with_route_medians(df: DataFrame, medians: DataFrame, overall_duration: float,
+                       overall_distance: float) -> DataFrame:
+    """Attach route medians; pairs unseen in training get the overall ones."""
     return (df.join(medians, ["pu", "do"], "left")
-            .withColumn("pair_median", F.coalesce(F.col("pair_median"), F.lit(overall))))
+            .withColumn("pair_median", F.coalesce(F.col("pair_median"), F.lit(overall_duration)))
+            .withColumn("pair_distance", F.coalesce(F.col("pair_distance"), F.lit(overall_distance))))
 
 
-def fit_duration_model(train: DataFrame, seed: int = 13, max_iter: int = 30, max_depth: int = 6):
-    """Gradient-boosted trees (absolute loss) from the route's median
-    duration, distance, ids, weekday, hour and service to trip seconds."""
-    return _gbt(["pair_median", "trip_distance", "pu", "do", "weekday", "hour"], "duration",
-                seed, max_iter, max_depth).fit(train)
+DURATION_FEATURES = ["trip_distance", "pair_distance", "pair_median", "weekday", "hour"]
+SHRINK_CHOICES = (0.0, 0.25, 0.5, 0.75, 1.0)
+
+
+def fit_duration_correction(train: DataFrame, seed: int = 13, max_iter: int = 15, max_depth: int = 4):
+    """Gradient-boosted trees (absolute loss) for the gap between a trip's
+    duration and its route median, from distance, route medians, weekday,
+    hour and service."""
+    labelled = train.withColumn("residual", F.col("duration") - F.col("pair_median"))
+    return _gbt(DURATION_FEATURES, "residual", seed, max_iter, max_depth).fit(labelled)
+
+
+def choose_shrink(model, validation: DataFrame) -> float:
+    """The share of the learned correction that minimises validation error
+    (0 falls back to the route median alone)."""
+    scored = model.transform(validation)
+    errors = scored.agg(*[F.avg(F.abs(F.col("duration") - F.col("pair_median") - F.lit(w) * F.col("prediction")))
+                          .alias(f"e{i}") for i, w in enumerate(SHRINK_CHOICES)]).first()
+    best = min(range(len(SHRINK_CHOICES)), key=lambda i: (errors[f"e{i}"] if errors[f"e{i}"] is not None
+                                                          else float("inf"), i))
+    return SHRINK_CHOICES[best]
