@@ -12,6 +12,7 @@ from .columns import (
     file_service,
     growth_ratio,
     integer_text,
+    like_with_prefix,
     minute_boundaries,
     month_file_name,
     nan_to_null,
@@ -38,6 +39,7 @@ __all__ = [
     "file_service",
     "growth_ratio",
     "integer_text",
+    "like_with_prefix",
     "minute_boundaries",
     "month_file_name",
     "nan_to_null",

@@ -147,6 +147,21 @@ def strip_compression_suffix(filename: Column | str) -> Column:
     return F.regexp_replace(col_of(filename), r"\.(gz|bz2|zst|xz|snappy)$", "")
 
 
+def like_with_prefix(c: Column | str, pattern: str) -> Column:
+    """``c LIKE pattern``, plus a prefix test on the literal text before the
+    pattern's first wildcard.
+
+    A pattern whose wildcards include ``_`` cannot become a prefix filter by
+    itself; the added prefix test is implied by the pattern and reaches the
+    Parquet scan, which then skips row groups outside the prefix.
+    """
+    cut = min([i for i in (pattern.find("%"), pattern.find("_"), pattern.find("\\")) if i >= 0],
+              default=len(pattern))
+    prefix = pattern[:cut]
+    cond = col_of(c).like(pattern)
+    return (col_of(c).startswith(prefix) & cond) if prefix else cond
+
+
 def month_file_name(service: str, month: Column | str, extension: str) -> Column:
     """'<service>_tripdata_<yyyy-MM>.<extension>' for a month column."""
     return F.format_string(f"{service}_tripdata_%s.{extension}", col_of(month))

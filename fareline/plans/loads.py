@@ -8,8 +8,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions import (as_timestamp, diff_seconds, file_month, file_service, integer_text, number_text,
-                         parse_timestamp)
+from ..functions import (as_timestamp, diff_seconds, file_month, file_service, integer_text, like_with_prefix,
+                         number_text, parse_timestamp)
 from ..operators.broadcast import small_side
 
 
@@ -37,7 +37,7 @@ def rows_per_file(yellow: DataFrame, green: DataFrame, fhv: DataFrame,
 
     The pattern filter sits on each scan, where it becomes a pushed filter.
     """
-    parts = [t.where(F.col("filename").like(pattern)).select("filename") for t in (yellow, green, fhv)]
+    parts = [t.where(like_with_prefix("filename", pattern)).select("filename") for t in (yellow, green, fhv)]
     rows = parts[0].unionByName(parts[1]).unionByName(parts[2])
     return rows.groupBy("filename").agg(F.count(F.lit(1)).alias("rows"))
 

@@ -203,3 +203,14 @@ def test_quality_enforce_raises(spark):
         assert "a" in str(e)
     else:
         raise AssertionError("an error-severity failure must stop the run")
+
+
+def test_like_with_prefix_equals_like(spark):
+    from fareline.functions import like_with_prefix
+    names = ["yellow_tripdata_2020-01.parquet", "yellowXtripdata_2020-01.parquet", "green_tripdata_2020-01.csv",
+             "yellow_tripdata_2019-12.parquet", "", None]
+    df = spark.createDataFrame([(n,) for n in names], "f string")
+    for pattern in ("yellow_tripdata_2020%", "%2020%", "_ellow%", "green_tripdata_2020-01.csv", "%"):
+        plain = [r[0] for r in df.where(F.col("f").like(pattern)).collect()]
+        fast = [r[0] for r in df.where(like_with_prefix("f", pattern)).collect()]
+        assert plain == fast, pattern
