@@ -73,14 +73,20 @@ _ROUTE_SCHEMA = ("PULocationID int, DOLocationID int, window_start timestamp, wi
 
 
 def stream_route_windows(spark: SparkSession, source_dir: str, size: str = "5 minutes",
-                         watermark: str = "5 seconds") -> DataFrame:
+                         watermark: str = "5 seconds", trigger: str = P.AVAILABLE_NOW) -> DataFrame:
     """Trips per route in tumbling drop-off windows, from the keyed table the
-    stream upserts into. Late-row counts go to the query's metrics table."""
+    stream upserts into. Late-row counts go to the query's metrics table.
+
+    With ``trigger="10 seconds"`` the query keeps running as a service,
+    committing every 10 seconds; the returned table is its current state.
+    """
     root = _root(spark, source_dir, "route_windows")
     trips = _landed_stream(spark, source_dir)
     with path_lock(f"{root}/_checkpoint"):
-        query = P.route_windows(trips, f"{root}/table", f"{root}/_checkpoint", size=size, watermark=watermark)
-    P.record_metrics(spark, f"{root}/_metrics", "route_windows", query)
+        query = P.route_windows(trips, f"{root}/table", f"{root}/_checkpoint", trigger=trigger, size=size,
+                                watermark=watermark)
+    if trigger == P.AVAILABLE_NOW:
+        P.record_metrics(spark, f"{root}/_metrics", "route_windows", query)
     return _read(spark, f"{root}/table", _ROUTE_SCHEMA).select(*_ROUTE_COLUMNS)
 
 
