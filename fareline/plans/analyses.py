@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions import diff_hours, diff_seconds, file_month, growth_ratio
+from ..functions import diff_hours, diff_seconds, growth_ratio
 from ..operators.broadcast import small_side
 from ..operators.ranking import nth_dense, top_k
 
@@ -346,6 +346,3 @@ def airport_trip_share(fact: DataFrame, zones: DataFrame, airport_label: str = "
         F.count(F.lit(1)).alias("trips"), F.count_if(touches).alias("airport_trips"))
     return agg.withColumn("share", F.col("airport_trips") / F.col("trips"))
 
-
-def file_month_start(filename: Column) -> Column:
-    return F.to_date(F.concat(file_month(filename), F.lit("-01")))

@@ -214,3 +214,15 @@ def test_like_with_prefix_equals_like(spark):
         plain = [r[0] for r in df.where(F.col("f").like(pattern)).collect()]
         fast = [r[0] for r in df.where(like_with_prefix("f", pattern)).collect()]
         assert plain == fast, pattern
+
+
+def test_month_file_names(spark):
+    from fareline.functions import file_month, file_service, month_file_name
+    df = spark.createDataFrame([("2019-01",), ("2020-12",)], "m string")
+    names = [r[0] for r in df.select(month_file_name("fhv", "m", "csv")).collect()]
+    assert names == ["fhv_tripdata_2019-01.csv", "fhv_tripdata_2020-12.csv"]
+    back = spark.createDataFrame([(n,) for n in names], "f string").select(file_service("f"), file_month("f")).collect()
+    assert [tuple(r) for r in back] == [("fhv", "2019-01"), ("fhv", "2020-12")]
+    assert analyses.month_files("green", "2020-11", "2021-02", "csv") == [
+        "green_tripdata_2020-11.csv", "green_tripdata_2020-12.csv", "green_tripdata_2021-01.csv",
+        "green_tripdata_2021-02.csv"]
