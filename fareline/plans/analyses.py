@@ -345,4 +345,3 @@ def airport_trip_share(fact: DataFrame, zones: DataFrame, airport_label: str = "
     agg = flagged.groupBy("service_type", "year", "month").agg(
         F.count(F.lit(1)).alias("trips"), F.count_if(touches).alias("airport_trips"))
     return agg.withColumn("share", F.col("airport_trips") / F.col("trips"))
-
