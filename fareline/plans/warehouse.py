@@ -9,6 +9,8 @@ covers the names, sizes and times of the raw files.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from .. import schemas as S
@@ -99,17 +101,34 @@ class Warehouse:
                                lambda: marts.route_travel_time_p90(self.fhv_trips_core(), collapse=True))
         return marts.route_travel_time_p90(self.fhv_trips_core(), collapse=False)
 
-    def build_all(self) -> dict[str, DataFrame]:
-        """Write every warehouse table (in dependency order) and return them."""
-        return {
-            "dim_zones": self.dim_zones(),
-            "stg_green_tripdata": self.stage_green(),
-            "stg_yellow_tripdata": self.stage_yellow(),
-            "stg_fhv_tripdata": self.stage_fhv(),
-            "fact_trips": self.fact_trips(),
-            "dim_fhv_trips": self.fhv_trips_core(),
-            "dm_monthly_zone_revenue": self.monthly_zone_revenue(),
-            "fct_quarterly_revenue": self.quarterly_revenue_yoy(),
-            "fct_monthly_fare_percentiles": self.monthly_fare_percentiles(collapse=True),
-            "fct_route_travel_time_p90": self.route_travel_time_p90(collapse=True),
+    def build_all(self, parallel: int = 4) -> dict[str, DataFrame]:
+        """Write every warehouse table and return them.
+
+        Tables are built level by level in dependency order; the tables of one
+        level do not depend on each other, so up to ``parallel`` of them run
+        as concurrent Spark jobs and share the cluster.
+        """
+        builders = {
+            "dim_zones": self.dim_zones,
+            "stg_green_tripdata": self.stage_green,
+            "stg_yellow_tripdata": self.stage_yellow,
+            "stg_fhv_tripdata": self.stage_fhv,
+            "fact_trips": self.fact_trips,
+            "dim_fhv_trips": self.fhv_trips_core,
+            "dm_monthly_zone_revenue": self.monthly_zone_revenue,
+            "fct_quarterly_revenue": self.quarterly_revenue_yoy,
+            "fct_monthly_fare_percentiles": lambda: self.monthly_fare_percentiles(collapse=True),
+            "fct_route_travel_time_p90": lambda: self.route_travel_time_p90(collapse=True),
         }
+        levels = [
+            ["dim_zones", "stg_green_tripdata", "stg_yellow_tripdata", "stg_fhv_tripdata"],
+            ["fact_trips", "dim_fhv_trips"],
+            ["dm_monthly_zone_revenue", "fct_quarterly_revenue", "fct_monthly_fare_percentiles",
+             "fct_route_travel_time_p90"],
+        ]
+        self.root  # fingerprint once, before the threads start
+        built: dict[str, DataFrame] = {}
+        with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+            for level in levels:
+                built.update(zip(level, pool.map(lambda name: builders[name](), level)))
+        return {name: built[name] for name in builders}
