@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -129,17 +130,21 @@ def trip_anomaly_quarantine(spark: SparkSession, source_dir: str, output_dir: st
     prepare(spark)
     root = output_dir or f"{source_lake_dir(spark, source_dir)}/trip_validation"
     zones = zone_lookup(spark, source_dir)
-    out = None
-    for service, name in (("yellow", S.YELLOW), ("green", S.GREEN)):
+
+    def validate(service: str, name: str) -> DataFrame:
         validated = loads.with_anomaly_reasons(_raw(spark, source_dir, name), zones)
         staged = validated.withColumn(
             "status", F.when(F.size("reasons") > 0, F.lit("quarantined")).otherwise(F.lit("clean")))
         path = f"{root}/{service}"
-        write_table(staged, path, mode="overwrite", partition_by=["status"])
+        write_table(staged, path, mode="overwrite", partition_by=["status"],
+                    options={"partitionOverwriteMode": "static"})
         back = read_table(spark, path).where(F.col("status") == "quarantined").drop("status")
-        view = loads.quarantine_view(back)
-        out = view if out is None else out.unionByName(view)
-    return out
+        return loads.quarantine_view(back)
+
+    # The two services are independent writes; run them as concurrent jobs.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        views = list(pool.map(lambda pair: validate(*pair), (("yellow", S.YELLOW), ("green", S.GREEN))))
+    return views[0].unionByName(views[1])
 
 
 # -- approximate aggregates ----------------------------------------------------------
