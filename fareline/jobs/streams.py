@@ -17,7 +17,7 @@ from ..operators.sessions import sessionize
 from ..session import path_lock, prepare, source_lake_dir
 from ..sources.storage import path_exists
 from ..sources.tables import green_as_loaded, read_source, stream_source
-from ..streaming import pipelines as P
+from ..streaming import queries as P
 from ..streaming.messages import QUARANTINE_COLUMNS, TRIP_COLUMNS, trip_message_values
 
 LANDED_SCHEMA = ("partition int, offset long, lpep_pickup_datetime timestamp, lpep_dropoff_datetime timestamp, "

@@ -17,7 +17,7 @@ import pyarrow.parquet as pq
 
 from fareline.jobs import streams
 from fareline.operators.upsert import upsert
-from fareline.streaming import pipelines as P
+from fareline.streaming import queries as P
 
 T0 = dt.datetime(2019, 10, 1, 0, 0)
 
