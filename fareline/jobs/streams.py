@@ -16,7 +16,7 @@ from ..operators.ranking import top_k
 from ..operators.sessions import sessionize
 from ..session import path_lock, prepare, source_lake_dir
 from ..sources.storage import path_exists
-from ..sources.tables import green_as_loaded, read_source, stream_source
+from ..sources.tables import green_as_loaded, read_source, stream_source, topic_stream
 from ..streaming import queries as P
 from ..streaming.messages import QUARANTINE_COLUMNS, TRIP_COLUMNS, trip_message_values
 
@@ -35,10 +35,16 @@ def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-def land_messages(spark: SparkSession, source_dir: str, trigger: str = P.AVAILABLE_NOW) -> tuple[str, str]:
-    """Run the landing stream of the trip topic; returns (landed, quarantine) paths."""
+def land_messages(spark: SparkSession, source_dir: str, trigger: str = P.AVAILABLE_NOW,
+                  bootstrap_servers: str | None = None, topic: str = "green-trips") -> tuple[str, str]:
+    """Run the landing stream of the trip topic; returns (landed, quarantine) paths.
+
+    Records come from the broker at ``bootstrap_servers`` (earliest offset
+    first) when given, else from the ``trip_messages`` files of the source.
+    """
     root = _root(spark, source_dir, "trip_messages")
-    records = stream_source(spark, source_dir, S.MESSAGES)
+    records = (topic_stream(spark, bootstrap_servers, topic) if bootstrap_servers
+               else stream_source(spark, source_dir, S.MESSAGES))
     with path_lock(f"{root}/_checkpoint"):
         P.land_trip_messages(records, f"{root}/landed", f"{root}/quarantine", f"{root}/_checkpoint", trigger)
     return f"{root}/landed", f"{root}/quarantine"

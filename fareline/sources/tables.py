@@ -69,6 +69,14 @@ def text_time_range(raw: DataFrame, column: str, start, end) -> DataFrame:
     return raw.where((F.col(column) >= lo) & (F.col(column) < hi))
 
 
+def topic_stream(spark: SparkSession, bootstrap_servers: str, topic: str) -> DataFrame:
+    """Records of a message-broker topic from the earliest offset, in the
+    same shape as the ``trip_messages`` table (needs the Kafka connector)."""
+    return (spark.readStream.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)
+            .option("subscribe", topic).option("startingOffsets", "earliest").load()
+            .select("key", "value", "topic", "partition", "offset", "timestamp", "timestampType"))
+
+
 def green_as_loaded(green_raw: DataFrame) -> DataFrame:
     """Raw green text as loaded into the relational store.
 

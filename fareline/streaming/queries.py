@@ -20,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..functions import nan_to_null
 from ..operators.upsert import append_new, upsert
+from ..sources.jdbc import merge_into
 from .messages import QUARANTINE_COLUMNS, TRIP_COLUMNS, parse_messages
 
 log = logging.getLogger(__name__)
@@ -99,11 +100,21 @@ def read_landed_stream(spark: SparkSession, landed_path: str) -> DataFrame:
 ROUTE_KEYS = ["PULocationID", "DOLocationID", "window_start"]
 
 
+def _keyed_sink(target: str, keys: list[str], partition_column: str, jdbc_url: str | None):
+    """foreachBatch writer: upsert into a Parquet table at ``target``, or,
+    with ``jdbc_url``, MERGE into the database table named ``target``."""
+    if jdbc_url:
+        return lambda batch, _: merge_into(batch.drop(partition_column), jdbc_url, target, keys)
+    return lambda batch, _: upsert(batch, target, keys, partition_column)
+
+
 def route_windows(trips: DataFrame, target: str, checkpoint: str, trigger: str = AVAILABLE_NOW,
-                  size: str = "5 minutes", watermark: str = "5 seconds") -> StreamingQuery:
+                  size: str = "5 minutes", watermark: str = "5 seconds",
+                  jdbc_url: str | None = None) -> StreamingQuery:
     """Trips per route and tumbling drop-off window, upserted by
     (route, window start) as counts change; rows later than the watermark
-    are dropped and counted in the query progress."""
+    are dropped and counted in the query progress. With ``jdbc_url`` the
+    keyed table lives in that database."""
     event = "lpep_dropoff_datetime"
     agg = (trips.withWatermark(event, watermark)
            .groupBy("PULocationID", "DOLocationID", F.window(event, size).alias("w"))
@@ -113,12 +124,13 @@ def route_windows(trips: DataFrame, target: str, checkpoint: str, trigger: str =
                      (F.unix_seconds("w.end") - F.unix_seconds("w.start")).cast("long").alias("session_duration"),
                      F.col("trip_count").cast("long"), F.to_date("w.start").alias("window_day"))
     writer = out.writeStream.outputMode("update").foreachBatch(
-        lambda batch, _: upsert(batch, target, ROUTE_KEYS, "window_day"))
+        _keyed_sink(target, ROUTE_KEYS, "window_day", jdbc_url))
     return _start(writer, trigger, checkpoint)
 
 
 def route_sessions(trips: DataFrame, target: str, checkpoint: str, trigger: str = AVAILABLE_NOW,
-                   gap: str = "5 minutes", watermark: str = "5 seconds") -> StreamingQuery:
+                   gap: str = "5 minutes", watermark: str = "5 seconds",
+                   jdbc_url: str | None = None) -> StreamingQuery:
     """Session windows of trips per route (gap ``gap``), written once each
     session closes (append mode) and upserted by (route, session start)."""
     event = "lpep_dropoff_datetime"
@@ -130,7 +142,7 @@ def route_sessions(trips: DataFrame, target: str, checkpoint: str, trigger: str
                      (F.unix_seconds("w.end") - F.unix_seconds("w.start")).cast("long").alias("session_duration"),
                      F.col("trip_count").cast("long"), F.to_date("w.start").alias("window_day"))
     writer = out.writeStream.outputMode("append").foreachBatch(
-        lambda batch, _: upsert(batch, target, ROUTE_KEYS, "window_day"))
+        _keyed_sink(target, ROUTE_KEYS, "window_day", jdbc_url))
     return _start(writer, trigger, checkpoint)
 
 

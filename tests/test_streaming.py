@@ -150,3 +150,19 @@ def test_published_messages_are_complete_json(spark):
         assert set(v) == keys
         assert v["PULocationID"] is None or isinstance(v["PULocationID"], int)
         assert len(v["lpep_pickup_datetime"]) == 19
+
+
+def test_window_counts_merge_into_a_database_table(spark):
+    from fareline.sources import jdbc
+    url = "jdbc:derby:memory:fareline_merge;create=true"
+    root = tempfile.mkdtemp(prefix="merge-")
+    src = os.path.join(root, "src")
+    _write_batches(src, [_landed_table([_trip(1), _trip(2)]), _landed_table([_trip(3), _trip(7, pu=4)])])
+    stream = spark.readStream.schema(streams.LANDED_SCHEMA).option("maxFilesPerTrigger", "1").parquet(src)
+    P.route_windows(stream, "ROUTE_WINDOWS", os.path.join(root, "ck"), jdbc_url=url)
+    got = sorted((r.PULocationID, r.trip_count) for r in jdbc.read_table(spark, url, "ROUTE_WINDOWS").collect())
+    assert got == [(1, 3), (4, 1)]
+    # Replaying the last batch's output changes nothing.
+    again = jdbc.read_table(spark, url, "ROUTE_WINDOWS")
+    jdbc.merge_into(again, url, "ROUTE_WINDOWS", P.ROUTE_KEYS)
+    assert sorted((r.PULocationID, r.trip_count) for r in jdbc.read_table(spark, url, "ROUTE_WINDOWS").collect()) == got
