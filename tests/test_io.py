@@ -110,3 +110,17 @@ def test_day_range_reads_only_matching_days(spark):
     plan = ingest.vendors_in_day_range(spark, source)._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(dropoff_day" in plan
     assert "ReadSchema: struct<VendorID:bigint,tpep_dropoff_datetime:timestamp_ntz>" in plan
+
+
+def test_stored_table_and_view_serve_sql(spark):
+    from fareline.sources.files import create_table_as, register_view
+    from fareline.sources.tables import zone_lookup
+    zones = zone_lookup(spark, data_dir("odd"))
+    location = os.path.join(tempfile.mkdtemp(prefix="ctas-"), "zones_copy")
+    stored = create_table_as(zones, "zones_copy_for_test", location)
+    assert stored.count() == zones.count() == 265
+    register_view(zones.where("borough = 'Unknown'"), "unknown_zones_for_test")
+    got = spark.sql("SELECT count(*) FROM zones_copy_for_test z JOIN unknown_zones_for_test u USING (locationid)").first()[0]
+    assert got == 2
+    # Replacing the stored table keeps one copy of the rows.
+    assert create_table_as(zones, "zones_copy_for_test", location).count() == 265
