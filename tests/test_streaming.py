@@ -166,3 +166,18 @@ def test_window_counts_merge_into_a_database_table(spark):
     again = jdbc.read_table(spark, url, "ROUTE_WINDOWS")
     jdbc.merge_into(again, url, "ROUTE_WINDOWS", P.ROUTE_KEYS)
     assert sorted((r.PULocationID, r.trip_count) for r in jdbc.read_table(spark, url, "ROUTE_WINDOWS").collect()) == got
+
+
+def test_sessions_close_in_order_and_late_rows_open_overlaps(spark):
+    root = tempfile.mkdtemp(prefix="sessions-")
+    src = os.path.join(root, "src")
+    _write_batches(src, [_landed_table([_trip(1), _trip(7)]), _landed_table([_trip(8)]),
+                         _landed_table([_trip(2), _trip(6)]), _landed_table([_trip(60)])])
+    stream = spark.readStream.schema(streams.LANDED_SCHEMA).option("maxFilesPerTrigger", "1").parquet(src)
+    P.route_sessions(stream, os.path.join(root, "table"), os.path.join(root, "ck"))
+    rows = spark.read.parquet(os.path.join(root, "table")).collect()
+    got = sorted(((r.window_start.replace(tzinfo=None) - T0).seconds // 60,
+                  (r.window_end.replace(tzinfo=None) - T0).seconds // 60, r.trip_count) for r in rows)
+    # The late 00:02 row starts a session overlapping the one emitted first;
+    # the 01:00 session is still open when the input ends.
+    assert got == [(1, 6, 1), (2, 13, 4)]
