@@ -3,7 +3,7 @@ percentiles and heavy hitters, all mergeable so they aggregate map-side."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import file_month
@@ -44,13 +44,12 @@ def approx_route_travel_p90(fhv_core: DataFrame, accuracy: int = 10_000) -> Data
 def hot_pickup_zones(yellow: DataFrame, min_share: float = 0.05) -> DataFrame:
     """Pickup ids holding at least ``min_share`` of all pickups, with counts.
 
-    Zone ids are a small domain, so counting every id is a partial aggregation
-    that leaves one row per id and task before the shuffle; the share test
-    then runs over those few rows.
+    Counting every id is a partial aggregation that leaves one row per id and
+    task before the shuffle, so a hot id costs nothing extra. The total is a
+    plain row count (answered from Parquet metadata), so no step gathers all
+    ids in one task.
     """
+    total = yellow.count()
     counts = yellow.groupBy(F.col("PULocationID").alias("pulocationid")).agg(
         F.count(F.lit(1)).alias("approx_count"))
-    total = F.sum("approx_count").over(Window.partitionBy())
-    return (counts.withColumn("__total", total)
-                  .where(F.col("approx_count") >= F.lit(min_share) * F.col("__total"))
-                  .select("pulocationid", "approx_count"))
+    return counts.where(F.col("approx_count") >= F.lit(min_share * total))
