@@ -186,18 +186,23 @@ def _file_filter(rows: DataFrame, files: Sequence[str] | None) -> DataFrame:
     return rows if files is None else rows.where(F.col("filename").isin(list(files)))
 
 
-def month_files(service: str, first: str, last: str, extension: str) -> list[str]:
-    """File names '<service>_tripdata_<yyyy-MM>.<extension>' for every month
-    from ``first`` to ``last`` ('yyyy-MM', inclusive)."""
+def month_range(first: str, last: str) -> list[str]:
+    """Every month from ``first`` to ``last`` ('yyyy-MM', inclusive)."""
     y, m = (int(x) for x in first.split("-"))
     ly, lm = (int(x) for x in last.split("-"))
     out = []
     while (y, m) <= (ly, lm):
-        out.append(f"{service}_tripdata_{y:04d}-{m:02d}.{extension}")
+        out.append(f"{y:04d}-{m:02d}")
         y, m = (y + 1, 1) if m == 12 else (y, m + 1)
     return out
 
 
+def month_files(service: str, first: str, last: str, extension: str) -> list[str]:
+    """File names '<service>_tripdata_<yyyy-MM>.<extension>' for every month
+    from ``first`` to ``last`` ('yyyy-MM', inclusive)."""
+    return [f"{service}_tripdata_{month}.{extension}" for month in month_range(first, last)]
+
+
 def zero_fare_trip_count(yellow: DataFrame, files: Sequence[str] | None = None) -> DataFrame:
     """Trips with a fare of exactly zero in the given monthly files."""
     if files is None:
