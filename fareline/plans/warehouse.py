@@ -3,8 +3,9 @@
 Each table is written once per version of its inputs and read back by
 whatever needs it, so the marts all read one stored fact table instead of
 re-deriving it. Table folders live under
-``<lake>/<source>-<hash>/warehouse-<fingerprint>/``, where the fingerprint
-covers the names, sizes and times of the raw files.
+``<lake>/<source>-<hash>/warehouse-<code>-<fingerprint>/``: the fingerprint
+covers the names, sizes and times of the raw files, and ``<code>`` the
+modules that define the tables, so new inputs or new logic get new tables.
 """
 
 from __future__ import annotations
@@ -25,6 +26,24 @@ _WAREHOUSE_INPUTS = (S.GREEN, S.YELLOW, S.FHV, S.ZONES)
 _fingerprints: dict[tuple[str, str], str] = {}
 
 
+def _code_fingerprint() -> str:
+    """Hash of the modules that define the stored tables, so a change to
+    their logic never reuses tables built by the old logic."""
+    import hashlib
+    import inspect
+
+    from .. import functions, schemas
+    from ..functions import columns
+    from ..operators import broadcast, dedup, percentiles
+    digest = hashlib.sha1()
+    for module in (schemas, functions, columns, broadcast, dedup, percentiles, staging, core, marts):
+        digest.update(inspect.getsource(module).encode("utf-8"))
+    return digest.hexdigest()[:8]
+
+
+_CODE = _code_fingerprint()
+
+
 class Warehouse:
     """Lazily built warehouse over one source folder."""
 
@@ -44,7 +63,7 @@ class Warehouse:
             if fp is None:
                 fp = source_fingerprint(self.spark, [table_path(self.source_dir, t) for t in _WAREHOUSE_INPUTS])
                 _fingerprints[key] = fp
-            self._root = f"{source_lake_dir(self.spark, self.source_dir)}/warehouse-{fp}"
+            self._root = f"{source_lake_dir(self.spark, self.source_dir)}/warehouse-{_CODE}-{fp}"
         return self._root
 
     def path(self, table: str) -> str:
