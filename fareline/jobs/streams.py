@@ -2,8 +2,9 @@
 
 Each job runs its streaming queries over what the source holds
 (``available_now``) and returns the resulting table. State, checkpoints and
-outputs live under ``<lake>/<source>/streams``; running a job again resumes
-from its checkpoints, so it neither loses nor repeats records.
+outputs live under ``<lake>/<source>/streams-<code>``; running a job again
+resumes from its checkpoints, so it neither loses nor repeats records, while
+a new version of the streaming logic starts from fresh checkpoints.
 """
 
 from __future__ import annotations
@@ -25,8 +26,25 @@ LANDED_SCHEMA = ("partition int, offset long, lpep_pickup_datetime timestamp, lp
 QUARANTINE_SCHEMA = "partition int, offset long, timestamp timestamp, raw_value string"
 
 
+def _code_fingerprint() -> str:
+    """Hash of the streaming logic: a new version starts fresh checkpoints
+    and tables instead of resuming state built by the old one."""
+    import hashlib
+    import inspect
+
+    from ..operators import upsert
+    from ..streaming import messages
+    digest = hashlib.sha1()
+    for module in (messages, P, upsert):
+        digest.update(inspect.getsource(module).encode("utf-8"))
+    return digest.hexdigest()[:8]
+
+
+_CODE = _code_fingerprint()
+
+
 def _root(spark: SparkSession, source_dir: str, *parts: str) -> str:
-    return "/".join([source_lake_dir(prepare(spark), source_dir), "streams", *parts])
+    return "/".join([source_lake_dir(prepare(spark), source_dir), f"streams-{_CODE}", *parts])
 
 
 def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
