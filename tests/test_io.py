@@ -124,3 +124,15 @@ def test_stored_table_and_view_serve_sql(spark):
     assert got == 2
     # Replacing the stored table keeps one copy of the rows.
     assert create_table_as(zones, "zones_copy_for_test", location).count() == 265
+
+
+def test_command_line_lists_and_runs_jobs(spark, tmp_path, capsys):
+    from fareline.__main__ import available_jobs, main
+    jobs = available_jobs()
+    assert {"monthly_zone_revenue", "distance_bands", "stream_route_windows", "zone_flow_rank"} <= set(jobs)
+    assert main(["list"]) == 0
+    assert "distance_bands:" in capsys.readouterr().out
+    out = str(tmp_path / "bands")
+    assert main(["run", "distance_bands", "--source", data_dir("sf0.01"), "--output", out,
+                 "--param", "start=2019-10-01 00:00:00", "--param", "end=2019-11-01 00:00:00"]) == 0
+    assert spark.read.parquet(out).count() == 5
