@@ -115,13 +115,17 @@ def stream_route_windows(spark: SparkSession, source_dir: str, size: str = "5 mi
 
 
 def stream_route_sessions(spark: SparkSession, source_dir: str, gap: str = "5 minutes",
-                          watermark: str = "5 seconds") -> DataFrame:
-    """Closed trip sessions per route (gap ``gap``) from the keyed table the
-    stream upserts into."""
+                          watermark: str = "5 seconds", include_open: bool = True) -> DataFrame:
+    """Trip sessions per route (gap ``gap``) from the keyed table the stream
+    upserts into. Sessions are emitted as they close; with ``include_open``
+    the sessions still open when the input is exhausted are written too, so
+    the table covers every record processed."""
     root = _root(spark, source_dir, "route_sessions")
     trips = _landed_stream(spark, source_dir)
     with path_lock(f"{root}/_checkpoint"):
         query = P.route_sessions(trips, f"{root}/table", f"{root}/_checkpoint", gap=gap, watermark=watermark)
+        if include_open:
+            P.flush_open_sessions(spark, f"{root}/_checkpoint", f"{root}/table")
     P.record_metrics(spark, f"{root}/_metrics", "route_sessions", query)
     return _read(spark, f"{root}/table", _ROUTE_SCHEMA).select(*_ROUTE_COLUMNS)
 

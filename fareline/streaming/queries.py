@@ -21,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ..functions import nan_to_null
 from ..operators.upsert import append_new, upsert
 from ..sources.jdbc import merge_into
+from ..sources.storage import path_exists
 from .messages import QUARANTINE_COLUMNS, TRIP_COLUMNS, parse_messages
 
 log = logging.getLogger(__name__)
@@ -146,6 +147,33 @@ def route_sessions(trips: DataFrame, target: str, checkpoint: str, trigger: str
     return _start(writer, trigger, checkpoint)
 
 
+def flush_open_sessions(spark: SparkSession, checkpoint: str, target: str,
+                        jdbc_url: str | None = None) -> int:
+    """Write the sessions still open in a stopped session query's state to its
+    keyed table, so a run over finite input leaves every session in it.
+
+    Open sessions are read from the committed state with the state data
+    source. When later input extends such a session, the stream emits it
+    again under the same key (route, session start) and the upsert replaces
+    the row. Returns the number of open sessions written.
+    """
+    if not path_exists(spark, f"{checkpoint.rstrip('/')}/state"):
+        return 0
+    state = spark.read.format("statestore").load(checkpoint)
+    v = F.col("value")
+    open_sessions = state.select(
+        v["PULocationID"].alias("PULocationID"), v["DOLocationID"].alias("DOLocationID"),
+        v["session_window"]["start"].alias("window_start"), v["session_window"]["end"].alias("window_end"),
+        (F.unix_seconds(v["session_window"]["end"]) - F.unix_seconds(v["session_window"]["start"]))
+        .cast("long").alias("session_duration"),
+        v["count"].cast("long").alias("trip_count"),
+        F.to_date(v["session_window"]["start"]).alias("window_day"))
+    n = open_sessions.count()
+    if n:
+        _keyed_sink(target, ROUTE_KEYS, "window_day", jdbc_url)(open_sessions, None)
+    return n
+
+
 def hourly_zone_pickups(trips: DataFrame, target: str, checkpoint: str, trigger: str = AVAILABLE_NOW,
                         watermark: str | None = None) -> StreamingQuery:
     """Running hourly trips, distance, tips and mean passengers per pickup
