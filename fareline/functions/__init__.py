@@ -26,6 +26,7 @@ from .columns import (
     trip_key,
     year_quarter,
 )
+from .python import map_values
 
 __all__ = [
     "PAYMENT_DESCRIPTIONS",
@@ -40,6 +41,7 @@ __all__ = [
     "growth_ratio",
     "integer_text",
     "like_with_prefix",
+    "map_values",
     "minute_boundaries",
     "month_file_name",
     "nan_to_null",

@@ -226,3 +226,13 @@ def test_month_file_names(spark):
     assert analyses.month_files("green", "2020-11", "2021-02", "csv") == [
         "green_tripdata_2020-11.csv", "green_tripdata_2020-12.csv", "green_tripdata_2021-01.csv",
         "green_tripdata_2021-02.csv"]
+
+
+def test_map_values_applies_python_in_batches(spark):
+    from fareline.functions import map_values
+    # A made-up collection: the integers 1 to 5 and a NULL.
+    df = spark.createDataFrame([(1,), (2,), (3,), (4,), (5,), (None,)], "n long")
+    got = [r[0] for r in df.select(map_values("n", lambda v: v * 2, "long")).collect()]
+    assert got == [2, 4, 6, 8, 10, None]
+    plan = df.select(map_values("n", lambda v: v * 2, "long"))._jdf.queryExecution().executedPlan().toString()
+    assert "ArrowEvalPython" in plan
