@@ -105,7 +105,7 @@ def fare_population(fact: DataFrame) -> DataFrame:
                    & (F.col("duration") > 0) & (F.col("duration") <= 3 * 3600))
 
 
-def fit_fare_model(train: DataFrame, seed: int = 11, max_iter: int = 15, max_depth: int = 6):
+def fit_fare_model(train: DataFrame, seed: int = 11, max_iter: int = 10, max_depth: int = 5):
     """Gradient-boosted trees (absolute loss) from distance, duration, rate
     code, both zone ids, hour and service to fare."""
     return _gbt(["trip_distance", "duration", "ratecode", "pu", "do", "hour"], "fare_amount",
