@@ -34,9 +34,14 @@ def _code_fingerprint() -> str:
 
     from ..operators import upsert
     from ..streaming import messages
+    from .. import __version__
     digest = hashlib.sha1()
-    for module in (messages, P, upsert):
-        digest.update(inspect.getsource(module).encode("utf-8"))
+    try:
+        for module in (messages, P, upsert):
+            digest.update(inspect.getsource(module).encode("utf-8"))
+    except (OSError, TypeError):
+        # Installed without sources: fall back to the package version.
+        digest.update(__version__.encode("utf-8"))
     return digest.hexdigest()[:8]
 
 

@@ -35,9 +35,14 @@ def _code_fingerprint() -> str:
     from .. import functions, schemas
     from ..functions import columns
     from ..operators import broadcast, dedup, percentiles
+    from .. import __version__
     digest = hashlib.sha1()
-    for module in (schemas, functions, columns, broadcast, dedup, percentiles, staging, core, marts):
-        digest.update(inspect.getsource(module).encode("utf-8"))
+    try:
+        for module in (schemas, functions, columns, broadcast, dedup, percentiles, staging, core, marts):
+            digest.update(inspect.getsource(module).encode("utf-8"))
+    except (OSError, TypeError):
+        # Installed without sources: fall back to the package version.
+        digest.update(__version__.encode("utf-8"))
     return digest.hexdigest()[:8]
 
 
