@@ -136,3 +136,16 @@ def test_command_line_lists_and_runs_jobs(spark, tmp_path, capsys):
     assert main(["run", "distance_bands", "--source", data_dir("sf0.01"), "--output", out,
                  "--param", "start=2019-10-01 00:00:00", "--param", "end=2019-11-01 00:00:00"]) == 0
     assert spark.read.parquet(out).count() == 5
+
+
+def test_warehouse_tables_are_written_once_and_reused(spark):
+    from fareline.plans.warehouse import Warehouse
+    source = data_dir("odd")
+    wh = Warehouse(spark, source)
+    first = wh.stage_fhv().count()
+    marker = os.path.join(wh.path("stg_fhv_tripdata").replace("file:", ""), "_SUCCESS")
+    stamp = os.path.getmtime(marker)
+    again = Warehouse(spark, source)
+    assert again.root == wh.root
+    assert again.stage_fhv().count() == first
+    assert os.path.getmtime(marker) == stamp
