@@ -44,3 +44,14 @@ def test_every_pickup_zone_gets_one_cluster(spark):
     assert {r.locationid for r in out} == zones
     assert {r.cluster for r in out} <= {0, 1, 2, 3}
     assert all(1 <= r.peak_weekday <= 7 and 0 <= r.peak_hour <= 23 for r in out)
+
+
+def test_demand_profiles_are_shares_of_each_zone(spark):
+    fact = Warehouse(spark, data_dir("odd")).fact_trips()
+    profiles = M.weekly_demand_profiles(fact).collect()
+    counts = {r[0]: r[1] for r in fact.where(F.col("pickup_datetime").isNotNull())
+              .groupBy("pickup_locationid").count().collect()}
+    assert {p.pickup_locationid for p in profiles} == set(counts)
+    for p in profiles:
+        assert len(p.shares) == M.SLOTS and abs(sum(p.shares) - 1.0) < 1e-9
+        assert p.trips == counts[p.pickup_locationid]
