@@ -149,3 +149,15 @@ def test_warehouse_tables_are_written_once_and_reused(spark):
     assert again.root == wh.root
     assert again.stage_fhv().count() == first
     assert os.path.getmtime(marker) == stamp
+
+
+def test_file_size_stats_match_the_file_system(spark, tmp_path):
+    from fareline.sources.files import file_size_stats
+    folder = str(tmp_path / "sized")
+    spark.range(0, 50_000).selectExpr("id", "cast(id * 7 as string) as s").repartition(3) \
+        .write.parquet(folder)
+    sizes = [os.path.getsize(os.path.join(folder, f)) for f in os.listdir(folder) if f.endswith(".parquet")]
+    row = file_size_stats(spark, folder).first()
+    assert row.files == len(sizes) == 3
+    assert row.mean_file_mib == round(sum(sizes) / len(sizes) / (1024 * 1024), 2)
+    assert row.total_mib == round(sum(sizes) / (1024 * 1024), 2)
