@@ -161,3 +161,12 @@ def test_file_size_stats_match_the_file_system(spark, tmp_path):
     assert row.files == len(sizes) == 3
     assert row.mean_file_mib == round(sum(sizes) / len(sizes) / (1024 * 1024), 2)
     assert row.total_mib == round(sum(sizes) / (1024 * 1024), 2)
+
+
+def test_ride_loads_append_and_return_their_own_rows(spark, tmp_path):
+    source = data_dir("sf0.01")
+    target = str(tmp_path / "rides")
+    first = ingest.load_api_rides(spark, source, target=target).count()
+    second = ingest.load_api_rides(spark, source, target=target).count()
+    assert first == second > 0
+    assert spark.read.parquet(target).count() == first + second
