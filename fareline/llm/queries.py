@@ -11,13 +11,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import checkpoint_dir, prepare
+from .hamming import nearest_codes, sign_code
+from .lattice_lm import score_documents
 from .mixing import mix_sizes
+from .ngram_join import link_documents
 from .packing import pack_documents
 from .quality import fit_quality
+from .substrings import remove_repeats
 from .url_rules import UrlRule, judge_urls
 from .warc import read_archives, write_archives
 
 TOKENIZER = "byte_bpe_50k.json"
+PIECES = "piece_bpe_32k.model"
 #: A score from which on a text counts as good.
 GOOD_SCORE = 0.3
 
@@ -39,6 +44,33 @@ def _fold(doc_id: Column, folds: int) -> Column:
     return F.crc32(doc_id.cast("string")) % folds
 
 
+def linked_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Groups of near-duplicate documents."""
+    return link_documents(_table(spark, source_dir, "documents"))
+
+
+def document_likelihoods(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Log probabilities of all documents, learnt from six of seven folds. Documents
+    without an id are neither learnt from nor in the held-out fold."""
+    docs, fold = _table(spark, source_dir, "documents"), _fold(F.col("doc_id"), 7)
+    held_out = F.coalesce(_fold(F.col("doc_id"), 7) == 2, F.lit(False)).alias("held_out")
+    scored = score_documents(docs, fold != 2, PIECES)
+    return scored.select("doc_id", held_out, "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten nearest sign codes for every hundredth vector, among all vectors."""
+    codes = (_table(spark, source_dir, "embeddings")
+             .select(F.col("vec_id").alias("id"), F.when(F.col("embedding").isNotNull(), sign_code(F.col("embedding"))).alias("code")))
+    return nearest_codes(codes.where("id % 100 = 0"), codes)
+
+
+def documents_without_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What is left of each document once passages of 20 words seen before are cut."""
+    return (remove_repeats(_table(spark, source_dir, "documents").select("doc_id", "text"))
+            .select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256")))
+
+
 def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """How likely each document is of good quality, learnt from four of five folds
     of the labels. Documents without an id count as held out."""
