@@ -9,6 +9,7 @@ frequent ones travel to the texts, the others meet their words in a join.
 
 from __future__ import annotations
 
+import math
 import os
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -26,35 +27,35 @@ FREQUENT = 200_000
 
 
 class Pieces(NamedTuple):
-    """Log probabilities (base 10) of pieces by their bytes; ``single`` of any one byte."""
+    """Log probabilities (base 10) of pieces by their bytes, None for mere beginnings of
+    pieces; ``single`` has those of any one byte."""
 
-    known: dict[bytes, float]
-    single: np.ndarray
-    longest: int
+    known: dict[bytes, float | None]
+    single: list[float]
 
     def word(self, word: bytes) -> float:
         """The sum over all segmentations, by forward recursion in log space."""
         text = START + word
-        ahead = [-np.inf] * (len(text) + 1)
+        size = len(text)
+        ahead = [-math.inf] * (size + 1)
         ahead[0] = 0.0
-        get, log, exp = self.known.get, np.log10, 10.0
-        for low in range(len(text)):
-            here = ahead[low]
-            if here == -np.inf:
+        known, single = self.known, self.single
+        for low in range(size):
+            here, high = ahead[low], low + 1
+            if here == -math.inf:
                 continue
-            for high in range(low + 1, min(len(text), low + self.longest) + 1):
-                score = get(text[low:high])
-                if score is None:
-                    if high > low + 1:
-                        continue
-                    score = self.single[text[low]]
-                score += here
-                old = ahead[high]
-                if old == -np.inf:
-                    ahead[high] = score
-                else:
-                    top, less = (old, score) if old > score else (score, old)
-                    ahead[high] = top + float(log(1 + exp ** (less - top))) if top - less < 12 else top
+            while high <= size:
+                piece = text[low:high]
+                score = known[piece] if piece in known else None
+                if high == low + 1 and score is None:
+                    score = single[text[low]]
+                if score is not None:
+                    score += here
+                    gap = ahead[high] - score
+                    ahead[high] = max(ahead[high], score) + (math.log10(1 + 10 ** -abs(gap)) if abs(gap) < 12 else 0)
+                if piece not in known:
+                    break
+                high += 1
         return ahead[-1]
 
 
@@ -119,7 +120,10 @@ def _learn_pieces(words: DataFrame, vocabulary: str) -> Pieces:
             single[int(coder.id_to_piece(i)[1:-1], 16)] = scores[i]
         elif i not in special:
             known[coder.id_to_piece(i).encode()] = float(scores[i])
-    return Pieces(known, single, max(map(len, known)))
+    for piece in list(known):
+        for end in range(1, len(piece)):
+            known.setdefault(piece[:end], None)
+    return Pieces(known, single.tolist())
 
 
 def score_documents(docs: DataFrame, learn: Column, vocabulary: str) -> DataFrame:

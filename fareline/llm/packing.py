@@ -9,6 +9,7 @@ best-fit. Spark then numbers the pieces of each length and looks their places up
 
 from __future__ import annotations
 
+import base64
 import os
 import zlib
 from collections.abc import Iterator
@@ -17,6 +18,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,6 +27,9 @@ REMEMBERED = 400_000
 #: Texts are tokenised in slices of about so many bytes, to bound a task's memory.
 SLICE_BYTES = 6 << 20
 SALTS = 4096
+#: How the vocabulary splits a text before it merges bytes.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+END_OF_TEXT = "<|endoftext|>"
 
 
 # Tokens ------------------------------------------------------------------
@@ -40,19 +45,18 @@ class WordTokenizer:
     """
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
-
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # one core per task
-        self.tokenizer = Tokenizer.from_file(path)
-        self.separator = self.tokenizer.encode("\r", add_special_tokens=False).ids
+        with open(path, "rb") as lines:
+            ranks = {base64.b64decode(word): int(rank) for word, rank in map(bytes.split, lines)}
+        self.coder = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
+        self.separator = ranks[b"\r"]
         self._forget()
 
     def _forget(self) -> None:
         self.known: dict[str, int] = {}
         self.ids, self.ends = [np.zeros(0, np.uint32)], [np.zeros(1, np.int64)]
 
-    def _encode(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _encode(self, text: str) -> np.ndarray:
+        return self.coder.encode_to_numpy(text, allowed_special="all")
 
     def _learn(self, words: list[str]) -> None:
         """Tokenise words in long runs with a carriage return between them, which
@@ -60,13 +64,12 @@ class WordTokenizer:
         space go one by one."""
         alone = [w for w in words if "\r" in w or w[-1:].isspace()]
         joined = [w for w in words if not ("\r" in w or w[-1:].isspace())]
-        lists = self._encode(alone)
-        ids = [np.array([i for x in lists for i in x], np.uint32)]
-        lengths = [np.array([len(x) for x in lists], np.int64)]
-        for at in range(0, len(joined), 5000):
-            run = np.array(self._encode(["\r".join(joined[at:at + 5000]) + "\r"])[0], np.uint32)
-            stops = np.flatnonzero(run == self.separator[0])
-            ids.append(run[run != self.separator[0]])
+        ids = [np.zeros(0, np.uint32), *map(self._encode, alone)]
+        lengths = [np.array([len(x) for x in ids[1:]], np.int64)]
+        for at in range(0, len(joined), 50_000):
+            run = self._encode("\r".join(joined[at:at + 50_000]) + "\r")
+            stops = np.flatnonzero(run == self.separator)
+            ids.append(run[run != self.separator])
             lengths.append(np.diff(stops, prepend=-1) - 1)
         for word in alone + joined:
             self.known[word] = len(self.known)
@@ -116,8 +119,9 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id:
 
     A document is its ids and then ``end_id``. One longer than ``capacity`` is cut into
     pieces of that length, of which the first takes the remainder. ``tokenizer`` is the
-    path of a ``tokenizers`` file that every executor can open, or a name for one in
-    the folder of the environment variable TOKENIZER_DIR.
+    path of a file of byte-pair ranks that every executor can open, or its name in the
+    folder of the environment variable TOKENIZER_DIR. The end-of-text mark in a text is
+    the id after the last rank.
     """
     id_field = docs.schema["doc_id"]
 

@@ -21,7 +21,7 @@ from .substrings import remove_repeats
 from .url_rules import UrlRule, judge_urls
 from .warc import read_archives, write_archives
 
-TOKENIZER = "byte_bpe_50k.json"
+TOKENIZER = "byte_bpe_50k.tiktoken"
 PIECES = "piece_bpe_32k.model"
 #: A score from which on a text counts as good.
 GOOD_SCORE = 0.3

@@ -77,7 +77,7 @@ def _packed(docs: DataFrame, window: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            batch = batch.sort_by([("doc_id", "ascending"), ("row_key", "ascending")])
+            batch = batch.select(["doc_id", "row_key", "text", "repeated"]).sort_by([("doc_id", "ascending"), ("row_key", "ascending")])
             keys, wanted = batch["row_key"].to_numpy(), batch["repeated"]
             first: dict[bytes, tuple[int, int]] = {}
             lists = np.repeat(np.arange(len(wanted)), wanted.value_lengths().fill_null(0).to_numpy())
@@ -137,11 +137,11 @@ def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
     id and text are one document, so they do not count as repeats of each other.
     """
     keyed = docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
-    texts = keyed.select("row_key", "doc_id", "text")
     alike = Window.partitionBy("minimiser")
-    repeated = (_minimisers(texts, window).withColumn("times", F.count(F.lit(1)).over(alike)).where("times > 1")
+    repeated = (_minimisers(keyed, window).withColumn("times", F.count(F.lit(1)).over(alike)).where("times > 1")
                 .groupBy("row_key").agg(F.collect_set("minimiser").alias("repeated")))
-    covered = (_repeats(_packed(texts.join(repeated, "row_key"), window), window)
+    # Both joins take the same columns of the documents, so one shuffle of the texts serves both.
+    covered = (_repeats(_packed(keyed.join(repeated, "row_key"), window), window)
                .groupBy("row_key").agg(F.collect_list(F.struct("low", "high")).alias("covered")))
 
     def cut(texts: pa.Array, covered: pa.Array) -> pa.Array:
