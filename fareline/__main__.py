@@ -72,6 +72,10 @@ def main(argv: list[str] | None = None) -> int:
         result.write.mode("overwrite").parquet(args.output)
     if args.show or not args.output:
         result.show(20, truncate=False)
+    # A report of checks fails the run, once it is written, if a check ended in error.
+    if "status" in result.columns:
+        report = spark.read.parquet(args.output) if args.output else result
+        return int(not report.where("status = 'error'").isEmpty())
     return 0
 
 

@@ -50,7 +50,7 @@ def fare_estimate_model(spark: SparkSession, source_dir: str, cutoff: str = TRAI
     median = train.agg(F.percentile_approx("fare_amount", 0.5, 10_000)).first()[0]
     mae = M.mean_absolute_error(scored, "actual_fare", "predicted_fare")
     base = scored.agg(F.avg(F.abs(F.col("actual_fare") - F.lit(median)))).first()[0]
-    _save(spark, wh, "fare_estimate", model, {"test_mae": mae or 0.0, "median_baseline_mae": base or 0.0})
+    _save(spark, wh, "fare_estimate", model, {"test_mae": mae, "median_baseline_mae": base})
     return scored
 
 
@@ -92,5 +92,5 @@ def trip_duration_model(spark: SparkSession, source_dir: str, cutoff: str = TRAI
     root = f"{wh.root}/models/trip_duration"
     medians.write.mode("overwrite").parquet(f"{root}/route_medians")
     _save(spark, wh, "trip_duration", correction,
-          {"test_mae": mae or 0.0, "pair_median_baseline_mae": base or 0.0, "correction_share": shrink})
+          {"test_mae": mae, "pair_median_baseline_mae": base, "correction_share": shrink})
     return scored.drop("pair_median")

@@ -30,7 +30,8 @@ def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-1
     with the (size-checked) rank vector and a per-destination sum that needs
     no shuffle. Steps are chained lazily and checkpointed every
     ``check_every`` steps, which cuts the lineage and measures the L1 change;
-    iteration stops once it is below ``tol``.
+    iteration stops once it is below ``tol`` and raises ``ArithmeticError``
+    if ``max_iter`` steps do not get there.
     """
     spark = edges.sparkSession
     e = edges.groupBy("src", "dst").agg(F.sum("weight").cast("double").alias("weight"))
@@ -68,5 +69,7 @@ def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-1
                       .agg(F.sum(F.abs(F.col("rank") - F.col("__prev")))).first()[0])
             if change is not None and change < tol:
                 break
+        else:
+            raise ArithmeticError(f"ranks still change by {change} after {max_iter} steps")
         total = x.agg(F.sum("rank")).first()[0]
     return x.select("id", (F.col("rank") / F.lit(total)).alias("rank"))

@@ -88,7 +88,7 @@ def duplicate_trip_keys(green: DataFrame, yellow: DataFrame) -> DataFrame:
         _duplicate_counts("Yellow", y, F.col("VendorID").cast("long"), F.col("tpep_pickup_datetime")))
 
 
-# Expected loaded row counts quoted for the course data: table, rows, file pattern.
+# Expected loaded row counts of the published trip files: table, rows, file pattern.
 DEFAULT_EXPECTED_COUNTS = (
     ("green_trips", 7_778_101, None),
     ("yellow_trips", 109_047_518, None),

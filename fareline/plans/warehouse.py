@@ -22,9 +22,6 @@ from . import core, marts, staging
 
 _WAREHOUSE_INPUTS = (S.GREEN, S.YELLOW, S.FHV, S.ZONES)
 
-# Input fingerprints computed in this application, by source folder.
-_fingerprints: dict[tuple[str, str], str] = {}
-
 
 def _code_fingerprint() -> str:
     """Hash of the modules that define the stored tables, so a change to
@@ -52,22 +49,17 @@ _CODE = _code_fingerprint()
 class Warehouse:
     """Lazily built warehouse over one source folder."""
 
-    def __init__(self, spark: SparkSession, source_dir: str, root: str | None = None, refresh: bool = False):
-        """``refresh`` re-lists the raw files; otherwise their fingerprint is
-        taken once per application and source folder."""
+    def __init__(self, spark: SparkSession, source_dir: str, root: str | None = None):
+        """The raw files are fingerprinted once per object, so a new one sees
+        what has changed since."""
         self.spark = prepare(spark)
         self.source_dir = source_dir.rstrip("/")
         self._root = root
-        self._refresh = refresh
 
     @property
     def root(self) -> str:
         if self._root is None:
-            key = (self.spark.sparkContext.applicationId, self.source_dir)
-            fp = None if self._refresh else _fingerprints.get(key)
-            if fp is None:
-                fp = source_fingerprint(self.spark, [table_path(self.source_dir, t) for t in _WAREHOUSE_INPUTS])
-                _fingerprints[key] = fp
+            fp = source_fingerprint(self.spark, [table_path(self.source_dir, t) for t in _WAREHOUSE_INPUTS])
             self._root = f"{source_lake_dir(self.spark, self.source_dir)}/warehouse-{_CODE}-{fp}"
         return self._root
 

@@ -13,6 +13,7 @@ import json
 import re
 import urllib.error
 import urllib.request
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -79,30 +80,20 @@ def _page_is_empty(url_template: str, page: int) -> bool:
         raise
 
 
-def last_page(url_template: str, base_page: int = 1) -> int:
-    """Number of the last non-empty page of the run starting at ``base_page``
-    (``base_page - 1`` when the run is empty).
+def last_page(url_template: str, base_page: int = 1, at_once: int = 16) -> int:
+    """Number of the page before the first empty one from ``base_page`` on
+    (``base_page - 1`` when that one is empty).
 
-    Probes pages at doubling distances until an empty one, then bisects, so a
-    run of n pages costs O(log n) fetches on the driver; the pages themselves
-    are fetched by the executors. Assumes no empty page inside the run.
+    Probes ``at_once`` pages in parallel and goes no further than the block
+    with the first empty page; the pages themselves are fetched by the executors.
     """
-    if _page_is_empty(url_template, base_page):
-        return base_page - 1
-    good, step = base_page, 1
-    while True:
-        probe = base_page + step
-        if _page_is_empty(url_template, probe):
-            bad = probe
-            break
-        good, step = probe, step * 2
-    while bad - good > 1:
-        mid = (good + bad) // 2
-        if _page_is_empty(url_template, mid):
-            bad = mid
-        else:
-            good = mid
-    return good
+    with ThreadPoolExecutor(max_workers=at_once) as pool:
+        first = base_page
+        while True:
+            empty = list(pool.map(lambda page: _page_is_empty(url_template, page), range(first, first + at_once)))
+            if any(empty):
+                return first + empty.index(True) - 1
+            first += at_once
 
 
 class _PageRange(InputPartition):

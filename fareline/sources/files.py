@@ -4,6 +4,8 @@ partitioned and clustered writes, pruned scans and data-file statistics."""
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,15 +20,28 @@ def scan_csv(spark: SparkSession, paths: str | Sequence[str], column_types: Mapp
              file_name_column: str | None = "filename") -> DataFrame:
     """Read CSV files with a header (gzip or plain), binding columns by name.
 
-    Every column is read as text, then the columns in ``column_types`` are
-    cast by name (malformed values become NULL), so extra or reordered
-    columns in a file cannot shift values.
+    Files with the same header are read together, and the reads are put
+    together by column name (in any case), so extra, missing or reordered
+    columns in a file cannot shift values. Every column is read as text, then
+    the columns in ``column_types`` are cast (malformed values become NULL).
     Gzip files do not split: each one is a single task. The source file name
     (without a compression suffix) is kept in ``file_name_column``.
     """
-    df = spark.read.option("header", "true").option("inferSchema", "false").csv(
-        list(paths) if not isinstance(paths, str) else paths)
-    cols = [F.col(c).try_cast(column_types[c]).alias(c) if column_types and c in column_types else F.col(c)
+    files = spark.read.text(list(paths) if not isinstance(paths, str) else paths).inputFiles()
+    with ThreadPoolExecutor(max_workers=8) as pool:  # reads one line of each file
+        headers = list(pool.map(lambda f: tuple(spark.read.option("header", "true").csv(f).columns), files))
+    groups: dict[tuple[str, ...], list[str]] = {}
+    for header, file in zip(headers, files, strict=True):
+        groups.setdefault(header, []).append(file)
+    parts = [_scan_same_header(spark, group, column_types or {}, file_name_column) for group in groups.values()]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+
+
+def _scan_same_header(spark: SparkSession, files: list[str], column_types: Mapping[str, str],
+                      file_name_column: str | None) -> DataFrame:
+    df = spark.read.option("header", "true").option("inferSchema", "false").csv(files)
+    types = {name.lower(): kind for name, kind in column_types.items()}
+    cols = [F.col(c).try_cast(types[c.lower()]).alias(c) if c.lower() in types else F.col(c)
             for c in df.columns]
     if file_name_column:
         cols.append(strip_compression_suffix(F.col("_metadata.file_name")).alias(file_name_column))
@@ -65,11 +80,11 @@ def write_partitioned_clustered(df: DataFrame, path: str, ts: str, cluster_by: s
     """Write ``df`` partitioned by the day of ``ts``, rows clustered by
     ``cluster_by`` within each day.
 
-    Range partitioning on (day, cluster key) keeps each day in few files and
-    splits a heavy day over several tasks instead of one.
+    Range partitioning on (day, cluster key, time) keeps each day in few files
+    and splits a heavy day, or one busy cluster key of it, over several tasks.
     """
     with_day = df.withColumn(day_column, F.to_date(F.col(ts)))
-    (with_day.repartitionByRange(F.col(day_column), F.col(cluster_by))
+    (with_day.repartitionByRange(F.col(day_column), F.col(cluster_by), F.col(ts))
      .sortWithinPartitions(day_column, cluster_by)
      .write.mode("overwrite").option("partitionOverwriteMode", "static")
      .partitionBy(day_column).parquet(path))

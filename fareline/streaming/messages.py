@@ -23,24 +23,30 @@ def parse_messages(records: DataFrame) -> DataFrame:
 
     A record is valid when its value is a JSON object whose pickup and
     drop-off times parse as 'yyyy-MM-dd HH:mm:ss'. Output columns: partition,
-    offset, timestamp, raw_value, the seven typed trip fields and ``valid``.
+    offset, timestamp, raw_value (invalid UTF-8 replaced), the seven typed trip
+    fields (NULL where the value has another type) and ``valid``.
     Works on batch and streaming frames alike.
     """
-    schema = T.StructType(TRIP_MESSAGE_FIELDS.fields + [T.StructField(_CORRUPT, T.StringType())])
-    raw_value = F.col("value").cast("string")
+    # Read as text, so that one badly typed field is NULL and does not spoil the record.
+    schema = T.StructType([T.StructField(f.name, T.StringType()) for f in TRIP_MESSAGE_FIELDS]
+                          + [T.StructField(_CORRUPT, T.StringType())])
+    raw_value = F.make_valid_utf8(F.col("value").cast("string"))
     parsed = records.select(
         "partition", "offset", F.col("timestamp").cast("timestamp").alias("timestamp"),
         raw_value.alias("raw_value"),
         F.from_json(raw_value, schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT,
                                         "allowNonNumericNumbers": "true"}).alias("j"))
+    # The bare token NaN arrives in quotes.
+    number = lambda name: F.btrim(F.col(f"j.{name}"), F.lit('"')).try_cast("double")
     pickup = parse_timestamp(F.col("j.lpep_pickup_datetime"))
     dropoff = parse_timestamp(F.col("j.lpep_dropoff_datetime"))
     out = parsed.select(
         "partition", "offset", "timestamp", "raw_value",
         pickup.alias("lpep_pickup_datetime"), dropoff.alias("lpep_dropoff_datetime"),
-        F.col("j.PULocationID").alias("PULocationID"), F.col("j.DOLocationID").alias("DOLocationID"),
-        _whole_number_to_int(F.col("j.passenger_count")).alias("passenger_count"),
-        F.col("j.trip_distance").alias("trip_distance"), F.col("j.tip_amount").alias("tip_amount"),
+        _whole_number_to_int(number("PULocationID")).alias("PULocationID"),
+        _whole_number_to_int(number("DOLocationID")).alias("DOLocationID"),
+        _whole_number_to_int(number("passenger_count")).alias("passenger_count"),
+        number("trip_distance").alias("trip_distance"), number("tip_amount").alias("tip_amount"),
         (F.col("j").isNotNull() & F.col(f"j.{_CORRUPT}").isNull() & pickup.isNotNull() & dropoff.isNotNull())
         .alias("valid"))
     return out
