@@ -14,7 +14,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 
-BITS = 22
+BITS = 21
 _BLOCKS = 64
 
 
