@@ -13,7 +13,7 @@ from fareline.llm.hamming import nearest_codes
 from fareline.llm.lattice_lm import Pieces, score_documents
 from fareline.llm.mixing import mix_documents, mix_sizes, source_targets
 from fareline.llm.ngram_join import link_documents
-from fareline.llm.order_minhash import fingerprints, likeness
+from fareline.llm.order_minhash import ENTRIES, fingerprint, likeness
 from fareline.llm.packing import pack_documents, plan_packing
 from fareline.llm.quality import fit_quality
 from fareline.llm.substrings import remove_repeats
@@ -204,17 +204,26 @@ def test_likelihoods_count_all_tokens(docs, rows, empty):
 
 
 def test_fingerprints_follow_the_order_of_words(spark, docs, rows, empty):
-    got = {r[0]: r[1] for r in fingerprints(docs, ["doc_id"]).collect()}
+    got = {r[0]: r[1] for r in docs.select("doc_id", fingerprint(F.col("text"))).collect()}
     texts = {}
     for key, text, _ in rows:
         assert texts.setdefault(text or "", got[key]) == got[key]
     long = " ".join(f"w{i}" for i in range(400))
     turned = " ".join(reversed(long.split()))
     part = long[:len(long) * 9 // 10]
-    prints = fingerprints(spark.createDataFrame(enumerate([long, turned, part]), "i int, text string"), ["i"]).orderBy("i").collect()
+    prints = (spark.createDataFrame(enumerate([long, turned, part]), "i int, text string")
+              .select("i", fingerprint(F.col("text"))).orderBy("i").collect())
     near = [spark.range(1).select(likeness(F.lit(prints[0][1]), F.lit(p[1]))).first()[0] for p in prints]
     assert near[0] == 1 and near[1] < 0.1 and near[2] > 0.6
-    assert fingerprints(empty, ["doc_id"]).count() == 0
+    assert empty.select(fingerprint(F.col("text"))).collect() == []
+
+
+def test_repeated_words_count_in_fingerprints(spark):
+    texts = ["a b " * n for n in (1, 5, 60)] + ["", None, " \n ", "one"]
+    got = [r[0] for r in spark.createDataFrame(enumerate(texts), "i int, text string").orderBy("i").select(fingerprint(F.col("text"))).collect()]
+    entries = [{i for i in range(ENTRIES) if p[i * 4:i * 4 + 4] != "...."} for p in got]
+    assert entries[0] < entries[1] < entries[2] and len(entries[2]) > ENTRIES // 2
+    assert not entries[3] and got[3] == got[4] == got[5] and len(entries[6]) == 1
 
 
 @pytest.mark.parametrize("k", [1, 5, 50])
