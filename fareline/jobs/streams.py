@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 
 from .. import schemas as S
 from ..operators.ranking import top_k
+from ..operators.upsert import read_keyed
 from ..operators.sessions import sessionize
 from ..session import path_lock, prepare, source_lake_dir
+from ..sources import jdbc
 from ..sources.storage import path_exists
 from ..sources.tables import green_as_loaded, read_source, stream_source, topic_stream
 from ..streaming import queries as P
@@ -89,50 +91,63 @@ def stream_message_quarantine(spark: SparkSession, source_dir: str) -> DataFrame
     return _read(spark, quarantine, QUARANTINE_SCHEMA).select(*QUARANTINE_COLUMNS)
 
 
-def _landed_stream(spark: SparkSession, source_dir: str):
-    landed, _ = land_messages(spark, source_dir)
+def _landed_stream(spark: SparkSession, source_dir: str, trigger: str = P.AVAILABLE_NOW,
+                   bootstrap_servers: str | None = None) -> DataFrame:
+    landed, _ = land_messages(spark, source_dir, trigger, bootstrap_servers)
     if not path_exists(spark, landed):
         spark.createDataFrame([], LANDED_SCHEMA).write.mode("append").partitionBy("partition").parquet(landed)
     return spark.readStream.schema(LANDED_SCHEMA).parquet(landed)
 
 
-_ROUTE_COLUMNS = ["PULocationID", "DOLocationID", "window_start", "window_end", "session_duration", "trip_count"]
 _ROUTE_SCHEMA = ("PULocationID int, DOLocationID int, window_start timestamp, window_end timestamp, "
-                 "session_duration long, trip_count long, window_day date")
+                 "session_duration long, trip_count long")
+
+
+def _keyed(spark: SparkSession, target: str, keys: list[str], schema: str, jdbc_url: str | None = None) -> DataFrame:
+    return jdbc.read_table(spark, jdbc_url, target) if jdbc_url else read_keyed(spark, target, keys, schema)
 
 
 def stream_route_windows(spark: SparkSession, source_dir: str, size: str = "5 minutes",
-                         watermark: str = "5 seconds", trigger: str = P.AVAILABLE_NOW) -> DataFrame:
+                         watermark: str = "5 seconds", trigger: str = P.AVAILABLE_NOW,
+                         bootstrap_servers: str | None = None, jdbc_url: str | None = None) -> DataFrame:
     """Trips per route in tumbling drop-off windows, from the keyed table the
     stream upserts into. Late-row counts go to the query's metrics table.
 
-    With ``trigger="10 seconds"`` the query keeps running as a service,
-    committing every 10 seconds; the returned table is its current state.
+    With ``trigger="10 seconds"`` landing and counting keep running as a service,
+    committing every 10 seconds and logging late rows; the returned table is its
+    current state. ``bootstrap_servers`` names a broker to read the topic from, and
+    ``jdbc_url`` a database that takes the table ``route_windows``.
     """
     root = _root(spark, source_dir, "route_windows")
-    trips = _landed_stream(spark, source_dir)
-    with path_lock(f"{root}/_checkpoint"):
-        query = P.route_windows(trips, f"{root}/table", f"{root}/_checkpoint", trigger=trigger, size=size,
-                                watermark=watermark)
+    trips = _landed_stream(spark, source_dir, trigger, bootstrap_servers)
+    target, checkpoint = ("route_windows", f"{root}/_checkpoint_jdbc") if jdbc_url else (f"{root}/table", f"{root}/_checkpoint")
+    with path_lock(checkpoint):
+        query = P.route_windows(trips, target, checkpoint, trigger=trigger, size=size, watermark=watermark, jdbc_url=jdbc_url)
     if trigger == P.AVAILABLE_NOW:
         P.record_metrics(spark, f"{root}/_metrics", "route_windows", query)
-    return _read(spark, f"{root}/table", _ROUTE_SCHEMA).select(*_ROUTE_COLUMNS)
+    return _keyed(spark, target, P.ROUTE_KEYS, _ROUTE_SCHEMA, jdbc_url)
 
 
 def stream_route_sessions(spark: SparkSession, source_dir: str, gap: str = "5 minutes",
-                          watermark: str = "5 seconds", include_open: bool = True) -> DataFrame:
-    """Trip sessions per route (gap ``gap``) from the keyed table the stream
-    upserts into. Sessions are emitted as they close; with ``include_open``
-    the sessions still open when the input is exhausted are written too, so
-    the table covers every record processed."""
+                          watermark: str = "5 seconds", include_open: bool = True,
+                          bootstrap_servers: str | None = None, jdbc_url: str | None = None) -> DataFrame:
+    """Trip sessions per route (gap ``gap``). Sessions are stored as they close; with
+    ``include_open`` those still open when the input is exhausted are returned too, so
+    the result covers every record processed. ``bootstrap_servers`` names a broker to
+    read the topic from, and ``jdbc_url`` a database that takes the tables
+    ``route_sessions`` and ``route_sessions_open``."""
     root = _root(spark, source_dir, "route_sessions")
-    trips = _landed_stream(spark, source_dir)
-    with path_lock(f"{root}/_checkpoint"):
-        query = P.route_sessions(trips, f"{root}/table", f"{root}/_checkpoint", gap=gap, watermark=watermark)
-        if include_open:
-            P.flush_open_sessions(spark, f"{root}/_checkpoint", f"{root}/table")
+    trips = _landed_stream(spark, source_dir, bootstrap_servers=bootstrap_servers)
+    target, checkpoint = ("route_sessions", f"{root}/_checkpoint_jdbc") if jdbc_url else (f"{root}/table", f"{root}/_checkpoint")
+    unfinished = f"{target}_open"
+    with path_lock(checkpoint):
+        query = P.route_sessions(trips, target, checkpoint, gap=gap, watermark=watermark, jdbc_url=jdbc_url)
+        P.store_open_sessions(spark, checkpoint, unfinished, jdbc_url)
     P.record_metrics(spark, f"{root}/_metrics", "route_sessions", query)
-    return _read(spark, f"{root}/table", _ROUTE_SCHEMA).select(*_ROUTE_COLUMNS)
+    closed = _keyed(spark, target, P.ROUTE_KEYS, _ROUTE_SCHEMA, jdbc_url)
+    if not include_open:
+        return closed
+    return closed.unionByName(jdbc.read_table(spark, jdbc_url, unfinished) if jdbc_url else _read(spark, unfinished, _ROUTE_SCHEMA))
 
 
 def stream_hourly_zone_pickups(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -142,8 +157,8 @@ def stream_hourly_zone_pickups(spark: SparkSession, source_dir: str) -> DataFram
     with path_lock(f"{root}/_checkpoint"):
         P.hourly_zone_pickups(trips, f"{root}/table", f"{root}/_checkpoint")
     schema = ("hour_start timestamp, PULocationID int, trips long, total_distance double, total_tip double, "
-              "avg_passengers double, hour_day date")
-    return _read(spark, f"{root}/table", schema).drop("hour_day")
+              "avg_passengers double")
+    return read_keyed(spark, f"{root}/table", P.ZONE_HOUR_KEYS, schema)
 
 
 def longest_route_streak(spark: SparkSession, source_dir: str, k: int = 1, gap_seconds: int = 300) -> DataFrame:
@@ -175,8 +190,7 @@ def stream_hourly_hits(spark: SparkSession, source_dir: str, watermark: str | No
     with path_lock(f"{root}/_checkpoint"):
         P.hourly_hits(stream_source(spark, source_dir, S.HITS), f"{root}/table", f"{root}/_checkpoint",
                       watermark=watermark)
-    return _read(spark, f"{root}/table", "event_hour timestamp, test_data int, num_hits int, hour_day date") \
-        .drop("hour_day")
+    return read_keyed(spark, f"{root}/table", P.HIT_KEYS, "event_hour timestamp, test_data int, num_hits int")
 
 
 def publish_trip_messages(spark: SparkSession, source_dir: str, filename: str = "green_tripdata_2019-10.csv",

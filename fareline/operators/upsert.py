@@ -1,48 +1,61 @@
-"""Keyed upserts into partitioned Parquet tables and idempotent appends.
+"""Keyed tables that keep every micro-batch in a folder of its own, and
+idempotent appends.
 
 Both are meant for ``foreachBatch``: replaying a micro-batch leaves the
-target unchanged. Only the partitions a batch touches are read and
-rewritten, so the cost follows the batch, not the table.
+table unchanged. A keyed table never rewrites what an earlier batch has
+stored, so a crash during a write loses nothing: the replay replaces the
+folder of that batch, and readers take the newest row of each key.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..sources.storage import path_exists
+from ..sources.storage import finished_folders, path_exists
 
+#: Every so many batches the newest rows of all keys are stored together, so that
+#: readers need not go further back. Folders before the last such one are unused.
+MERGE_EVERY = 100
+_BATCH = "__batch"
 
-def _null_safe_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]):
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond
 
+def upsert(batch: DataFrame, batch_id: int, path: str, keys: Sequence[str]) -> None:
+    """Store ``batch`` as change number ``batch_id`` of the keyed table at ``path``.
 
-def upsert(batch: DataFrame, path: str, keys: Sequence[str], partition_column: str) -> None:
-    """Insert or replace the rows of ``batch`` by ``keys`` (NULL-safe) in the
-    Parquet table at ``path``, partitioned by ``partition_column``.
-
-    The touched partitions are read, merged with the batch (batch wins) and
-    checkpointed to the shared checkpoint folder before being overwritten, so
-    the rewrite never reads the files it replaces.
+    The batch is computed and written once; it must hold a key at most once.
     """
-    spark = batch.sparkSession
-    columns = [c for c in batch.columns if c != partition_column] + [partition_column]
-    rows = batch.select(*columns)
-    if path_exists(spark, path):
-        touched = [r[0] for r in rows.select(partition_column).distinct().collect()]
-        existing = (spark.read.schema(rows.schema).option("basePath", path).parquet(path)
-                    .where(F.col(partition_column).isin(touched)))
-        keyset = rows.select(*keys)
-        kept = existing.join(keyset, _null_safe_keys(existing, keyset, keys), "left_anti")
-        rows = kept.unionByName(rows).checkpoint(eager=True)
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_column).parquet(path))
+    rows, kind = batch.withColumn(_BATCH, F.lit(batch_id).cast("long")), "changes"
+    if batch_id and batch_id % MERGE_EVERY == 0:
+        earlier = _stored(batch.sparkSession, path, batch_id)
+        rows, kind = (_newest(earlier.unionByName(rows), keys) if earlier else rows), "merged"
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(f"{path}/{kind}/{batch_id:012d}")
+
+
+def read_keyed(spark: SparkSession, path: str, keys: Sequence[str], schema: str) -> DataFrame:
+    """The newest row of each key (NULL-safe) in the keyed table at ``path``."""
+    rows = _stored(spark, path)
+    if rows is None:
+        return spark.createDataFrame([], schema)
+    return _newest(rows, keys).drop(_BATCH)
+
+
+def _stored(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
+    """Rows of the last merged folder and of all changes after it."""
+    earlier = lambda kind: [n for n in finished_folders(spark, f"{path}/{kind}") if before is None or int(n) < before]
+    merged = max(earlier("merged"), default="")
+    folders = [f"{path}/changes/{n}" for n in earlier("changes") if n > merged]
+    if merged:
+        folders.append(f"{path}/merged/{merged}")
+    return spark.read.parquet(*folders) if folders else None
+
+
+def _newest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    others = [c for c in rows.columns if c not in keys]
+    newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*others), _BATCH).alias("__row"))
+    return newest.select(*[F.col(c) if c in keys else F.col("__row")[c].alias(c) for c in rows.columns])
 
 
 def append_new(batch: DataFrame, path: str, keys: Sequence[str], partition_column: str,

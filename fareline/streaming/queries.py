@@ -10,17 +10,18 @@ or a processing-time interval such as ``"10 seconds"``.
 
 from __future__ import annotations
 
-import json
 import logging
+import threading
+import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 from ..functions import nan_to_null
 from ..operators.upsert import append_new, upsert
-from ..sources.jdbc import merge_into
+from ..sources.jdbc import merge_into, replace_table
 from ..sources.storage import path_exists
 from .messages import QUARANTINE_COLUMNS, TRIP_COLUMNS, parse_messages
 
@@ -29,31 +30,57 @@ log = logging.getLogger(__name__)
 AVAILABLE_NOW = "available_now"
 
 
+class LateRows(StreamingQueryListener):
+    """Adds up the rows that one query drops as late, over its whole run."""
+
+    def __init__(self, query_name: str):
+        self.query_name, self.dropped, self.ended = query_name, 0, threading.Event()
+        self._run_id = None
+
+    def onQueryStarted(self, event) -> None:
+        if event.name == self.query_name:
+            self._run_id = event.runId
+
+    def onQueryProgress(self, event) -> None:
+        if event.progress.runId == self._run_id:
+            late = sum(op.numRowsDroppedByWatermark for op in event.progress.stateOperators)
+            self.dropped += late
+            if late:
+                log.warning("%s: %d rows came too late, %d so far", self.query_name, late, self.dropped)
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryTerminated(self, event) -> None:
+        if event.runId == self._run_id:
+            self.ended.set()
+
+
 def _start(writer, trigger: str, checkpoint: str) -> StreamingQuery:
-    writer = writer.option("checkpointLocation", checkpoint)
+    """Start a query; if it is to process what is there, wait until it has.
+    ``late_rows`` of the returned query keeps count of its late rows."""
+    name = f"stream-{uuid.uuid4().hex}"
+    writer = writer.queryName(name).option("checkpointLocation", checkpoint)
     if trigger == AVAILABLE_NOW:
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=trigger)
+    streams, late = SparkSession.active().streams, LateRows(name)
+    streams.addListener(late)
     query = writer.start()
+    query.late_rows = late
     if trigger == AVAILABLE_NOW:
-        query.awaitTermination()
+        try:
+            query.awaitTermination()
+            late.ended.wait(60)  # the last progress is reported before the end
+        finally:
+            streams.removeListener(late)
     return query
 
 
-def _as_dict(progress) -> dict:
-    if isinstance(progress, dict):
-        return progress
-    return json.loads(progress.json) if hasattr(progress, "json") else {}
-
-
 def dropped_by_watermark(query: StreamingQuery) -> int:
-    """Rows the query's stateful operators dropped as late, over its recent progress."""
-    total = 0
-    for progress in query.recentProgress:
-        for op in _as_dict(progress).get("stateOperators", []):
-            total += int(op.get("numRowsDroppedByWatermark", 0))
-    return total
+    """Rows the query's stateful operators have dropped as late since it started."""
+    return query.late_rows.dropped
 
 
 def record_metrics(spark: SparkSession, path: str, name: str, query: StreamingQuery) -> int:
@@ -99,14 +126,16 @@ def read_landed_stream(spark: SparkSession, landed_path: str) -> DataFrame:
 
 
 ROUTE_KEYS = ["PULocationID", "DOLocationID", "window_start"]
+ZONE_HOUR_KEYS = ["hour_start", "PULocationID"]
+HIT_KEYS = ["event_hour", "test_data"]
 
 
-def _keyed_sink(target: str, keys: list[str], partition_column: str, jdbc_url: str | None):
-    """foreachBatch writer: upsert into a Parquet table at ``target``, or,
+def _keyed_sink(target: str, keys: list[str], jdbc_url: str | None = None):
+    """foreachBatch writer: upsert into the keyed table at ``target``, or,
     with ``jdbc_url``, MERGE into the database table named ``target``."""
     if jdbc_url:
-        return lambda batch, _: merge_into(batch.drop(partition_column), jdbc_url, target, keys)
-    return lambda batch, _: upsert(batch, target, keys, partition_column)
+        return lambda batch, _: merge_into(batch, jdbc_url, target, keys)
+    return lambda batch, batch_id: upsert(batch, batch_id, target, keys)
 
 
 def route_windows(trips: DataFrame, target: str, checkpoint: str, trigger: str = AVAILABLE_NOW,
@@ -123,9 +152,9 @@ def route_windows(trips: DataFrame, target: str, checkpoint: str, trigger: str =
     out = agg.select("PULocationID", "DOLocationID", F.col("w.start").alias("window_start"),
                      F.col("w.end").alias("window_end"),
                      (F.unix_seconds("w.end") - F.unix_seconds("w.start")).cast("long").alias("session_duration"),
-                     F.col("trip_count").cast("long"), F.to_date("w.start").alias("window_day"))
+                     F.col("trip_count").cast("long"))
     writer = out.writeStream.outputMode("update").foreachBatch(
-        _keyed_sink(target, ROUTE_KEYS, "window_day", jdbc_url))
+        _keyed_sink(target, ROUTE_KEYS, jdbc_url))
     return _start(writer, trigger, checkpoint)
 
 
@@ -141,37 +170,31 @@ def route_sessions(trips: DataFrame, target: str, checkpoint: str, trigger: str
     out = agg.select("PULocationID", "DOLocationID", F.col("w.start").alias("window_start"),
                      F.col("w.end").alias("window_end"),
                      (F.unix_seconds("w.end") - F.unix_seconds("w.start")).cast("long").alias("session_duration"),
-                     F.col("trip_count").cast("long"), F.to_date("w.start").alias("window_day"))
+                     F.col("trip_count").cast("long"))
     writer = out.writeStream.outputMode("append").foreachBatch(
-        _keyed_sink(target, ROUTE_KEYS, "window_day", jdbc_url))
+        _keyed_sink(target, ROUTE_KEYS, jdbc_url))
     return _start(writer, trigger, checkpoint)
 
 
-def flush_open_sessions(spark: SparkSession, checkpoint: str, target: str,
-                        jdbc_url: str | None = None) -> int:
-    """Write the sessions still open in a stopped session query's state to its
-    keyed table, so a run over finite input leaves every session in it.
+def store_open_sessions(spark: SparkSession, checkpoint: str, target: str, jdbc_url: str | None = None) -> None:
+    """Replace the table ``target`` by the sessions still open in the state of a
+    stopped session query.
 
-    Open sessions are read from the committed state with the state data
-    source. When later input extends such a session, the stream emits it
-    again under the same key (route, session start) and the upsert replaces
-    the row. Returns the number of open sessions written.
+    They have a table of their own because later input may extend such a session, or
+    move its start, before the stream emits it as closed. Together with the closed
+    ones they hold every trip once. The state is read with the state data source.
     """
     if not path_exists(spark, f"{checkpoint.rstrip('/')}/state"):
-        return 0
-    state = spark.read.format("statestore").load(checkpoint)
-    v = F.col("value")
-    open_sessions = state.select(
-        v["PULocationID"].alias("PULocationID"), v["DOLocationID"].alias("DOLocationID"),
-        v["session_window"]["start"].alias("window_start"), v["session_window"]["end"].alias("window_end"),
-        (F.unix_seconds(v["session_window"]["end"]) - F.unix_seconds(v["session_window"]["start"]))
-        .cast("long").alias("session_duration"),
-        v["count"].cast("long").alias("trip_count"),
-        F.to_date(v["session_window"]["start"]).alias("window_day"))
-    n = open_sessions.count()
-    if n:
-        _keyed_sink(target, ROUTE_KEYS, "window_day", jdbc_url)(open_sessions, None)
-    return n
+        return
+    session = F.col("value.session_window")
+    open_sessions = spark.read.format("statestore").load(checkpoint).select(
+        "value.PULocationID", "value.DOLocationID", session["start"].alias("window_start"), session["end"].alias("window_end"),
+        (F.unix_seconds(session["end"]) - F.unix_seconds(session["start"])).cast("long").alias("session_duration"),
+        F.col("value.count").cast("long").alias("trip_count"))
+    if jdbc_url:
+        replace_table(open_sessions, jdbc_url, target)
+    else:
+        open_sessions.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(target)
 
 
 def hourly_zone_pickups(trips: DataFrame, target: str, checkpoint: str, trigger: str = AVAILABLE_NOW,
@@ -184,9 +207,8 @@ def hourly_zone_pickups(trips: DataFrame, target: str, checkpoint: str, trigger:
     agg = src.groupBy(F.date_trunc("hour", F.col(event)).alias("hour_start"), "PULocationID").agg(
         F.count(F.lit(1)).alias("trips"), F.sum(nan_to_null("trip_distance")).alias("total_distance"),
         F.sum(nan_to_null("tip_amount")).alias("total_tip"), F.avg("passenger_count").alias("avg_passengers"))
-    out = agg.withColumn("hour_day", F.to_date("hour_start"))
-    writer = out.writeStream.outputMode("update").foreachBatch(
-        lambda batch, _: upsert(batch, target, ["hour_start", "PULocationID"], "hour_day"))
+    writer = agg.writeStream.outputMode("update").foreachBatch(
+        _keyed_sink(target, ZONE_HOUR_KEYS))
     return _start(writer, trigger, checkpoint)
 
 
@@ -210,9 +232,8 @@ def hourly_hits(events: DataFrame, target: str, checkpoint: str, trigger: str =
         src = src.withWatermark("event_timestamp", watermark)
     agg = src.groupBy(F.date_trunc("hour", "event_timestamp").alias("event_hour"), "test_data").agg(
         F.count(F.lit(1)).cast("int").alias("num_hits"))
-    out = agg.withColumn("hour_day", F.to_date("event_hour"))
-    writer = out.writeStream.outputMode("update").foreachBatch(
-        lambda batch, _: upsert(batch, target, ["event_hour", "test_data"], "hour_day"))
+    writer = agg.writeStream.outputMode("update").foreachBatch(
+        _keyed_sink(target, HIT_KEYS))
     return _start(writer, trigger, checkpoint)
 
 

@@ -16,7 +16,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from fareline.jobs import streams
-from fareline.operators.upsert import upsert
+from fareline.operators import upsert as keyed
+from fareline.operators.upsert import read_keyed, upsert
 from fareline.streaming import queries as P
 
 T0 = dt.datetime(2019, 10, 1, 0, 0)
@@ -62,24 +63,55 @@ def test_tumbling_windows_drop_only_late_rows(spark):
     stream = (spark.readStream.schema(streams.LANDED_SCHEMA).option("maxFilesPerTrigger", "1").parquet(src))
     query = P.route_windows(stream, os.path.join(root, "table"), os.path.join(root, "ck"))
     got = {(r.window_start.replace(tzinfo=None) - T0).seconds // 60: r.trip_count
-           for r in spark.read.parquet(os.path.join(root, "table")).collect()}
+           for r in read_keyed(spark, os.path.join(root, "table"), P.ROUTE_KEYS, "").collect()}
     # 00:02 arrives after the watermark passed its window; 00:06 still counts.
     assert got == {0: 1, 5: 3, 60: 1}
-    assert P.dropped_by_watermark(query) > 0
+    assert P.dropped_by_watermark(query) == 1
     spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
 
 
-def test_upsert_replay_leaves_table_unchanged(spark):
-    path = os.path.join(tempfile.mkdtemp(prefix="upsert-"), "t")
-    b1 = spark.createDataFrame([(1, None, 5, dt.date(2020, 1, 1)), (2, 3, 1, dt.date(2020, 1, 2))],
-                               "a int, b int, n long, day date")
-    upsert(b1, path, ["a", "b"], "day")
-    b2 = spark.createDataFrame([(1, None, 7, dt.date(2020, 1, 1))], "a int, b int, n long, day date")
-    upsert(b2, path, ["a", "b"], "day")
-    first = sorted(tuple(r) for r in spark.read.parquet(path).collect())
-    upsert(b2, path, ["a", "b"], "day")
-    second = sorted(tuple(r) for r in spark.read.parquet(path).collect())
-    assert first == second == sorted([(1, None, 7, dt.date(2020, 1, 1)), (2, 3, 1, dt.date(2020, 1, 2))])
+def test_late_rows_count_over_the_whole_run(spark, monkeypatch):
+    monkeypatch.setattr(keyed, "MERGE_EVERY", 2)
+    spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", "2")
+    root = tempfile.mkdtemp(prefix="late-")
+    src = os.path.join(root, "src")
+    _write_batches(src, [_landed_table([_trip(60)]), *[_landed_table([_trip(i), _trip(61 + i)]) for i in range(1, 7)]])
+    stream = spark.readStream.schema(streams.LANDED_SCHEMA).option("maxFilesPerTrigger", "1").parquet(src)
+    query = P.route_windows(stream, os.path.join(root, "table"), os.path.join(root, "ck"))
+    spark.conf.unset("spark.sql.streaming.numRecentProgressUpdates")
+    # The watermark follows a batch later, so the first early trip is still in time.
+    total = sum(r.trip_count for r in read_keyed(spark, os.path.join(root, "table"), P.ROUTE_KEYS, "").collect())
+    assert P.dropped_by_watermark(query) == 13 - total >= 5
+
+
+def test_upsert_replay_leaves_table_unchanged(spark, monkeypatch):
+    monkeypatch.setattr(keyed, "MERGE_EVERY", 2)
+    path, kind, keys = os.path.join(tempfile.mkdtemp(prefix="upsert-"), "t"), "a int, b int, n long", ["a", "b"]
+    assert read_keyed(spark, path, keys, kind).count() == 0
+    batches = [[(1, None, 5), (2, 3, 1)], [(1, None, 7)], [(4, 4, 4)], [(2, 3, None)]]
+    want = {}
+    for i, rows in enumerate(batches):
+        want |= {r[:2]: r for r in rows}
+        for _ in range(2):
+            upsert(spark.createDataFrame(rows, kind), i, path, keys)
+            assert {tuple(r) for r in read_keyed(spark, path, keys, kind).collect()} == set(want.values())
+    # A batch whose write broke off does not count, and its replay replaces it.
+    os.remove(os.path.join(path, "changes", f"{3:012d}", "_SUCCESS"))
+    assert (2, 3, 1) in {tuple(r) for r in read_keyed(spark, path, keys, kind).collect()}
+    upsert(spark.createDataFrame(batches[3], kind), 3, path, keys)
+    assert {tuple(r) for r in read_keyed(spark, path, keys, kind).collect()} == set(want.values())
+
+
+def test_sessions_hold_every_trip_once_after_several_runs(spark):
+    source = tempfile.mkdtemp(prefix="topic-")
+    folder = os.path.join(source, "trip_messages.parquet")
+    _write_batches(folder, [_messages_table([_message(0, 0, _trip_json(10)), _message(0, 1, _trip_json(12))])])
+    assert [r.trip_count for r in streams.stream_route_sessions(spark, source).collect()] == [2]
+    # An earlier trip in time moves the start of the open session.
+    for n, minute in enumerate((8, 40), 2):
+        pq.write_table(_messages_table([_message(0, n, _trip_json(minute))]), os.path.join(folder, f"part-90{n}.parquet"))
+        sessions = streams.stream_route_sessions(spark, source).collect()
+        assert sum(r.trip_count for r in sessions) == n + 1
 
 
 def _message(partition: int, offset: int, value: bytes) -> dict:
@@ -175,7 +207,7 @@ def test_sessions_close_in_order_and_late_rows_open_overlaps(spark):
                          _landed_table([_trip(2), _trip(6)]), _landed_table([_trip(60)])])
     stream = spark.readStream.schema(streams.LANDED_SCHEMA).option("maxFilesPerTrigger", "1").parquet(src)
     P.route_sessions(stream, os.path.join(root, "table"), os.path.join(root, "ck"))
-    rows = spark.read.parquet(os.path.join(root, "table")).collect()
+    rows = read_keyed(spark, os.path.join(root, "table"), P.ROUTE_KEYS, "").collect()
     got = sorted(((r.window_start.replace(tzinfo=None) - T0).seconds // 60,
                   (r.window_end.replace(tzinfo=None) - T0).seconds // 60, r.trip_count) for r in rows)
     # The late 00:02 row starts a session overlapping the one emitted first;
