@@ -123,9 +123,8 @@ def describe_dataset(spark: SparkSession, source_dir: str) -> DataFrame:
 def trip_anomaly_quarantine(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Validate raw yellow and green trips.
 
-    Each service is written once, partitioned by ``status`` ('clean' or
-    'quarantined'): clean rows keep their raw columns unchanged and
-    quarantined rows carry their reasons. Returns the quarantined rows.
+    Each service gets two tables: ``clean`` with the raw columns unchanged, and
+    ``quarantined`` with the reasons as well. Returns the quarantined rows.
     """
     prepare(spark)
     root = output_dir or f"{source_lake_dir(spark, source_dir)}/trip_validation"
@@ -133,13 +132,10 @@ def trip_anomaly_quarantine(spark: SparkSession, source_dir: str, output_dir: st
 
     def validate(service: str, name: str) -> DataFrame:
         validated = loads.with_anomaly_reasons(_raw(spark, source_dir, name), zones)
-        staged = validated.withColumn(
-            "status", F.when(F.size("reasons") > 0, F.lit("quarantined")).otherwise(F.lit("clean")))
         path = f"{root}/{service}"
-        write_table(staged, path, mode="overwrite", partition_by=["status"],
-                    options={"partitionOverwriteMode": "static"})
-        back = read_table(spark, path).where(F.col("status") == "quarantined").drop("status")
-        return loads.quarantine_view(back)
+        write_table(validated.where(F.size("reasons") == 0).drop("reasons"), f"{path}/clean", mode="overwrite")
+        write_table(validated.where(F.size("reasons") > 0), f"{path}/quarantined", mode="overwrite")
+        return loads.quarantine_view(read_table(spark, f"{path}/quarantined"))
 
     # The two services are independent writes; run them as concurrent jobs.
     with ThreadPoolExecutor(max_workers=2) as pool:

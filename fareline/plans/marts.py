@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from .. import schemas as S
 from ..functions import diff_seconds, growth_ratio, year_quarter
+from ..operators.broadcast import small_side
 from ..operators.percentiles import attach_to_rows, group_percentiles
 
 _REVENUE_SUMS = [(c, f"revenue_monthly_{c if c != 'fare_amount' else 'fare'}") for c in S.MONEY_COLUMNS]
@@ -61,19 +62,22 @@ def paid_fare_population(fact: DataFrame) -> DataFrame:
                       & F.lower(F.col("payment_type_description")).isin("cash", "credit card"))
 
 
-def monthly_fare_percentiles(fact: DataFrame, collapse: bool = False, exact: bool = True) -> DataFrame:
+def monthly_fare_percentiles(fact: DataFrame, collapse: bool = False, exact: bool = True,
+                             groups: DataFrame | None = None) -> DataFrame:
     """Fare p97, p95, p90 per service, year and month over paid trips.
 
     Percentiles are aggregated per group (never a window over a whole month)
-    and, unless ``collapse``, attached back to every population row.
+    and, unless ``collapse``, attached back to every population row. ``groups`` may
+    hold the collapsed result if it is stored already. It has a row per service and
+    month, and is broadcast once that is checked, so no fare row is shuffled for it.
     """
     population = paid_fare_population(fact)
-    groups = group_percentiles(population, F.col("fare_amount"), _FARE_KEYS,
+    groups = groups or group_percentiles(population, F.col("fare_amount"), _FARE_KEYS,
                                FARE_FRACTIONS, FARE_NAMES, exact=exact)
     if collapse:
         return groups.select(*_FARE_KEYS, *FARE_NAMES)
     rows = population.select(*_FARE_KEYS)
-    return attach_to_rows(rows, groups, _FARE_KEYS).select(*_FARE_KEYS, *FARE_NAMES)
+    return attach_to_rows(rows, small_side(groups), _FARE_KEYS).select(*_FARE_KEYS, *FARE_NAMES)
 
 
 _ROUTE_KEYS = ["year", "month", "pulocationid", "dolocationid"]

@@ -109,7 +109,7 @@ class Warehouse:
         if collapse:
             return self._table("fct_monthly_fare_percentiles",
                                lambda: marts.monthly_fare_percentiles(self.fact_trips(), collapse=True))
-        return marts.monthly_fare_percentiles(self.fact_trips(), collapse=False)
+        return marts.monthly_fare_percentiles(self.fact_trips(), groups=self.monthly_fare_percentiles(collapse=True))
 
     def route_travel_time_p90(self, collapse: bool = False) -> DataFrame:
         if collapse:

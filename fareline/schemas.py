@@ -14,6 +14,7 @@ ZONES = "taxi_zones"
 MESSAGES = "trip_messages"
 API_PAGES = "api_pages"
 HITS = "hit_events"
+CSV_FILES = "trip_csv_files"
 
 RAW_TABLES = (YELLOW, GREEN, FHV, ZONES, MESSAGES, API_PAGES, HITS)
 

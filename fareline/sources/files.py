@@ -3,10 +3,14 @@ partitioned and clustered writes, pruned scans and data-file statistics."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import os
+import uuid
+from collections.abc import Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -48,6 +52,27 @@ def _scan_same_header(spark: SparkSession, files: list[str], column_types: Mappi
     return df.select(*cols)
 
 
+def place_files(files: DataFrame, folder: str) -> int:
+    """Write each row's ``content`` to ``folder`` under its ``file_name``; returns the
+    number of files. Every task writes its own, each under another name until it is whole,
+    so ``folder`` must be on storage that all executors share."""
+    local = folder.startswith("file:") or "://" not in folder
+    where = os.path.abspath("/" + folder[5:].lstrip("/") if folder.startswith("file:") else folder) if local else folder
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        fs, root = FileSystem.from_uri(where)
+        fs.create_dir(root, recursive=True)
+        for batch in batches:
+            for name, content in zip(batch["file_name"].to_pylist(), batch["content"], strict=True):
+                part = f"{root}/_{uuid.uuid4().hex}"
+                with fs.open_output_stream(part, compression=None) as out:
+                    out.write(content.as_buffer())
+                fs.move(part, f"{root}/{name}")
+            yield pa.RecordBatch.from_arrays([batch["file_name"]], ["file_name"])
+
+    return files.select("file_name", "content").mapInArrow(place, "file_name string").count()
+
+
 def create_external_table(spark: SparkSession, name: str, location: str, fmt: str = "parquet",
                           partitioned: bool = False) -> DataFrame:
     """Create or replace a catalog table over files left in place (no copy).

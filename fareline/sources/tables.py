@@ -8,7 +8,7 @@ pushes filters into each scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import schemas as S
@@ -100,3 +100,25 @@ def zone_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
     z = read_source(spark, source_dir, S.ZONES)
     return z.select(F.col("LocationID").alias("locationid"), F.col("Borough").alias("borough"),
                     F.col("Zone").alias("zone"), F.col("service_zone"))
+
+
+#: Decimal numbers; Spark's cast would also take NaN, infinities and suffixes like 1d.
+_NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+
+
+def csv_trips(text: DataFrame) -> DataFrame:
+    """Green trips from text columns in any case and order: two timestamps, the flag as
+    text and all other columns as double; what is missing or unreadable is NULL."""
+    found = {c.lower(): c for c in text.columns}
+
+    def typed(name: str) -> Column:
+        value = F.col(found[name.lower()]) if name.lower() in found else F.lit(None).cast("string")
+        if name == "filename":
+            return value
+        if name == "store_and_fwd_flag":
+            return F.nullif(value, F.lit(""))
+        if name.endswith("datetime"):
+            return F.try_to_timestamp(value, F.lit("yyyy-MM-dd HH:mm:ss"))
+        return F.when(value.rlike(_NUMBER), value.try_cast("double"))
+
+    return text.select(*[typed(c).alias(c) for c in S.GREEN_RAW_COLUMNS])
