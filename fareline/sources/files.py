@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions import strip_compression_suffix
+from .storage import is_directory
 
 MIB = 1024 * 1024
 
@@ -37,13 +38,17 @@ def scan_csv(spark: SparkSession, paths: str | Sequence[str], column_types: Mapp
     groups: dict[tuple[str, ...], list[str]] = {}
     for header, file in zip(headers, files, strict=True):
         groups.setdefault(header, []).append(file)
-    parts = [_scan_same_header(spark, group, column_types or {}, file_name_column) for group in groups.values()]
+    base = paths if isinstance(paths, str) and is_directory(spark, paths) else None
+    parts = [_scan_same_header(spark, group, column_types or {}, file_name_column, base) for group in groups.values()]
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
 
 def _scan_same_header(spark: SparkSession, files: list[str], column_types: Mapping[str, str],
-                      file_name_column: str | None) -> DataFrame:
-    df = spark.read.option("header", "true").option("inferSchema", "false").csv(files)
+                      file_name_column: str | None, base: str | None) -> DataFrame:
+    reader = spark.read.option("header", "true").option("inferSchema", "false")
+    if base:  # so that folders named column=value below it give columns
+        reader = reader.option("basePath", base)
+    df = reader.csv(files)
     types = {name.lower(): kind for name, kind in column_types.items()}
     cols = [F.col(c).try_cast(types[c.lower()]).alias(c) if c.lower() in types else F.col(c)
             for c in df.columns]
