@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .steps import store_step
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``root``, the smallest node it can reach, for every node in
@@ -14,7 +16,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     neighbours, then its smaller ones, to the smallest it knows. Each halves the
     longest chains, and no step gathers the neighbours of a node.
     """
-    edges = links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
+    edges = store_step(links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     before = None
     while True:
         both = edges.union(edges.select("b", "a")).toDF("a", "b")
@@ -22,8 +24,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
         least = large.groupBy("a").agg(F.min("b").alias("least"))
         small = large.join(least, "a")
-        edges = (small.select(F.col("b").alias("a"), F.col("least").alias("b"))
-                 .union(small.select("a", "least")).where("a != b").distinct().checkpoint())
+        edges = store_step(small.select(F.col("b").alias("a"), F.col("least").alias("b"))
+                           .union(small.select("a", "least")).where("a != b").distinct())
         # The roots a node hangs on only ever get smaller, so an equal digest means an equal table.
         now = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == before:
