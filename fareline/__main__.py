@@ -22,6 +22,9 @@ from .jobs import checks, ingest, models, reports, streams, warehouse
 
 _MODULES = (warehouse, reports, checks, ingest, streams, models)
 
+#: Checks that belong to a job: any row they return fails its run.
+_CHECKS = {"monthly_zone_revenue": checks.check_not_null_revenue}
+
 
 def available_jobs() -> dict[str, Callable]:
     """Every public job: a function of (spark, source_dir, ...) returning a DataFrame."""
@@ -72,6 +75,9 @@ def main(argv: list[str] | None = None) -> int:
         result.write.mode("overwrite").parquet(args.output)
     if args.show or not args.output:
         result.show(20, truncate=False)
+    if args.job in _CHECKS and not (faults := _CHECKS[args.job](spark, args.source)).isEmpty():
+        print(f"{args.job}: {faults.count()} rows fail {_CHECKS[args.job].__name__}", file=sys.stderr)
+        return 1
     # A report of checks fails the run, once it is written, if a check ended in error.
     if "status" in result.columns:
         report = spark.read.parquet(args.output) if args.output else result

@@ -10,6 +10,7 @@ import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from .. import schemas as S
 from ..plans import analyses as A
@@ -175,3 +176,11 @@ def airport_trip_share(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly share of trips touching an airport zone, per service."""
     wh = Warehouse(spark, source_dir)
     return A.airport_trip_share(wh.fact_trips(), wh.dim_zones())
+
+
+def peak_trips_under_way(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per service and day, the most trips under way at once and when that was first so."""
+    fact = Warehouse(spark, source_dir).fact_trips().select("service_type", "pickup_datetime", "dropoff_datetime")
+    app = read_source(spark, source_dir, S.APP).select(
+        F.lit("App").alias("service_type"), *[F.col(c).cast("timestamp").alias(c) for c in ("pickup_datetime", "dropoff_datetime")])
+    return A.peak_trips_under_way(fact.unionByName(app))

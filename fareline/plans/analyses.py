@@ -120,7 +120,7 @@ def largest_tip_dropoff_zone(green: DataFrame, zones: DataFrame, pickup_zone: st
     else:
         origin_ids = z.where(F.col("zone") == F.lit(pickup_zone))
     origin_ids = origin_ids.select(F.col("locationid").alias("__origin"))
-    candidates = in_range.join(F.broadcast(origin_ids),
+    candidates = in_range.join(origin_ids,
                                in_range["PULocationID"] == origin_ids["__origin"], "left_semi")
     drop = z.select(F.col("locationid").alias("__do"), F.col("zone").alias("dropoff_zone"))
     with_names = candidates.join(drop, candidates["DOLocationID"] == drop["__do"], "left")
@@ -350,3 +350,33 @@ def airport_trip_share(fact: DataFrame, zones: DataFrame, airport_label: str = "
     agg = flagged.groupBy("service_type", "year", "month").agg(
         F.count(F.lit(1)).alias("trips"), F.count_if(touches).alias("airport_trips"))
     return agg.withColumn("share", F.col("airport_trips") / F.col("trips"))
+
+
+def peak_trips_under_way(trips: DataFrame) -> DataFrame:
+    """Per service and day, the largest number of trips under way at one instant and
+    the earliest such instant.
+
+    A trip is under way from its pickup until just before its drop-off, on every day
+    between them. Changes are summed per instant before they are sorted, and each day is
+    sorted on its own, starting from the number still under way at midnight; so the longest
+    sort has as many rows as a day has instants, however many trips there are.
+    """
+    changes = (trips.where("dropoff_datetime > pickup_datetime")
+               .selectExpr("service_type", "inline(array(struct(pickup_datetime AS at, 1L AS change), struct(dropoff_datetime AS at, -1L AS change)))")
+               .groupBy("service_type", "at").agg(F.sum("change").alias("change"))
+               .withColumn("day", F.to_date("at")))
+    by_day = Window.partitionBy("service_type").orderBy("day")  # one row a day
+    nights = (changes.groupBy("service_type", "day").agg(F.sum("change").alias("change"))
+              .withColumns({"left": F.sum("change").over(by_day), "next": F.lead("day").over(by_day)}))
+    # Days on which no trip begins or ends still have those that go on.
+    last = F.when(F.col("left") > 0, F.date_sub("next", 1)).otherwise(F.col("day"))
+    midnights = (nights.withColumn("on", F.explode(F.sequence("day", last)))
+                 .select("service_type", F.col("on").cast("timestamp").alias("at"),
+                         F.when(F.col("on") == F.col("day"), F.col("left") - F.col("change")).otherwise(F.col("left")).alias("change"),
+                         F.col("on").alias("day")))
+    # Rows of the same instant are peers in this window, so each has the number after all of them.
+    so_far = Window.partitionBy("service_type", "day").orderBy("at")
+    return (changes.unionByName(midnights).withColumn("trips", F.sum("change").over(so_far))
+            .groupBy("service_type", "day")
+            .agg(F.max("trips").alias("peak_trips"), F.max_by("at", F.struct("trips", -F.unix_micros("at"))).alias("peak_at"))
+            .where("peak_trips > 0"))

@@ -15,6 +15,7 @@ MESSAGES = "trip_messages"
 API_PAGES = "api_pages"
 HITS = "hit_events"
 CSV_FILES = "trip_csv_files"
+APP = "app_trips"
 
 RAW_TABLES = (YELLOW, GREEN, FHV, ZONES, MESSAGES, API_PAGES, HITS)
 

@@ -8,7 +8,7 @@ import math
 
 import duckdb
 
-from fareline.schemas import RAW_TABLES
+from fareline.schemas import APP, RAW_TABLES
 
 
 def _norm_value(v, places: int = 6):
@@ -45,7 +45,7 @@ def normalize(rows, places: int = 6):
 def duckdb_rows(source_dir: str, sql: str):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in RAW_TABLES:
+    for t in (*RAW_TABLES, APP):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{source_dir}/{t}.parquet')")
     rel = con.execute(sql)
     cols = [d[0] for d in rel.description]
