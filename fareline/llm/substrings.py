@@ -20,6 +20,8 @@ from .words import hash_words, mix, text_slices
 
 #: Words in the run that a minimiser is made of.
 RUN = 6
+#: Parts in which the stretches of a minimiser are counted first.
+PARTS = 64
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -66,6 +68,20 @@ def _minimisers(docs: DataFrame, window: int) -> DataFrame:
     return docs.select("row_key", "text").mapInArrow(run, "row_key long, minimiser long")
 
 
+def _repeated(minimisers: DataFrame) -> DataFrame:
+    """The rows of ``minimisers`` whose minimiser has others.
+
+    A minimiser may have a large share of all rows. They are counted in parts, after which
+    only the first row of each part can still be alone and has to meet those of other parts.
+    """
+    part = Window.partitionBy("minimiser", F.pmod("row_key", F.lit(PARTS)))
+    place = F.row_number().over(part.orderBy("row_key"))
+    counted = minimisers.select("row_key", "minimiser", (F.count(F.lit(1)).over(part) > 1).alias("again"),
+                                F.when(place > 1, F.col("row_key")).alias("later"))
+    firsts = Window.partitionBy("minimiser", "later")
+    return counted.withColumn("parts", F.count(F.lit(1)).over(firsts)).where("again OR parts > 1").select("row_key", "minimiser")
+
+
 def _packed(docs: DataFrame, window: int) -> DataFrame:
     """The stretches whose minimiser is among the document's ``repeated`` ones.
 
@@ -137,9 +153,7 @@ def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
     id and text are one document, so they do not count as repeats of each other.
     """
     keyed = docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
-    alike = Window.partitionBy("minimiser")
-    repeated = (_minimisers(keyed, window).withColumn("times", F.count(F.lit(1)).over(alike)).where("times > 1")
-                .groupBy("row_key").agg(F.collect_set("minimiser").alias("repeated")))
+    repeated = _repeated(_minimisers(keyed, window)).groupBy("row_key").agg(F.collect_set("minimiser").alias("repeated"))
     # Both joins take the same columns of the documents, so one shuffle of the texts serves both.
     covered = (_repeats(_packed(keyed.join(repeated, "row_key"), window), window)
                .groupBy("row_key").agg(F.collect_list(F.struct("low", "high")).alias("covered")))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from fareline.llm.ngram_join import link_documents
 from fareline.llm.order_minhash import ENTRIES, fingerprint, likeness
 from fareline.llm.packing import pack_documents, plan_packing
 from fareline.llm.quality import fit_quality
-from fareline.llm.substrings import remove_repeats
+from fareline.llm.substrings import _repeated, remove_repeats
 
 SPACES = re.compile(r"[\x20\x09-\x0D]+")
 
@@ -90,6 +91,16 @@ def test_repeats_equal_a_scan_in_order(docs, rows, empty):
     assert remove_repeats(empty).count() == 0
 
 
+def test_repeated_minimisers_are_found_across_parts(spark):
+    rng = random.Random(2)
+    # Number 0 has a third of the rows; most others are alone or in pairs.
+    rows = [(rng.randrange(-500, 500), 0 if rng.random() < 0.33 else rng.randrange(1, 900)) for _ in range(900)]
+    times = Counter(m for _, m in rows)
+    assert 1 in times.values() and 2 in times.values()
+    got = _repeated(spark.createDataFrame(rows, "row_key long, minimiser long")).collect()
+    assert sorted(map(tuple, got)) == sorted(r for r in rows if times[r[1]] > 1)
+
+
 def test_packing_places_every_piece_without_gaps(docs, rows, empty):
     from tokenizers import Tokenizer
 
