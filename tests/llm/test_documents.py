@@ -10,14 +10,16 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from fareline.llm.cells import BITS
 from fareline.llm.hamming import nearest_codes
 from fareline.llm.lattice_lm import Pieces, score_documents
 from fareline.llm.mixing import mix_documents, mix_sizes, source_targets
-from fareline.llm.ngram_join import link_documents
+from fareline.llm.ngram_join import _keys, link_documents
 from fareline.llm.order_minhash import ENTRIES, fingerprint, likeness
 from fareline.llm.packing import pack_documents, plan_packing
 from fareline.llm.quality import fit_quality
 from fareline.llm.substrings import _repeated, remove_repeats
+from fareline.llm.words import mix
 
 SPACES = re.compile(r"[\x20\x09-\x0D]+")
 
@@ -43,6 +45,7 @@ def rows():
             out.append(" ".join(copy))
     out += [f"{text(30)} {passage}\n{text(9)}" for _ in range(8)]
     out += [None, "", " \t\n", "One", "one", "A b", "a b", text(9000), out[0], out[0].upper(), " ".join(["la"] * 70)]
+    out += ["p q r s t u v w", "p q r s t u v w x", "P1 Q1 R1 S1 T1 U1 V1 W1", "O1 P1 Q1 R1 S1 T1 U1 V1 W1"]  # 4 of 5 runs in common
     return [(i * 7 % 1009, t, f"s{i % 4}" if i % 9 else None) for i, t in enumerate(out)]
 
 
@@ -75,6 +78,18 @@ def test_near_duplicates_equal_all_pairs(docs, rows, empty):
     assert link_documents(empty).count() == 0
 
 
+@pytest.mark.parametrize("percent", [30, 50, 80])
+@pytest.mark.parametrize("light", [1, 4, 20])
+def test_similar_small_sets_share_a_key(percent, light):
+    import numpy as np
+
+    elements, excess = mix(np.arange(12, dtype=np.uint64)), np.zeros(1 << BITS, np.uint8)
+    for small in range(1, 12):
+        for large in range(small + 1, min(12, 100 * small // percent) + 1):
+            a, b = (_keys(np.sort(elements[:n]), excess, percent, light) for n in (small, large))
+            assert set(a.tolist()) & set(b.tolist())
+
+
 def test_repeats_equal_a_scan_in_order(docs, rows, empty):
     seen, want = set(), {}
     for key, text, _ in sorted(rows, key=lambda r: r[0]):
