@@ -131,7 +131,7 @@ def _repeats(packed: DataFrame, window: int) -> DataFrame:
                 for i in range(windows):
                     if seen.setdefault(b" ".join(words[i:i + window]), (key, start + i)) != (key, start + i):
                         if out and out[-1][0] == key and out[-1][1] <= start + i <= out[-1][2]:
-                            out[-1] = (key, out[-1][1], start + i + window)
+                            out[-1] = (key, out[-1][1], max(out[-1][2], start + i + window))
                         else:
                             out.append((key, start + i, start + i + window))
             if out:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import os
 import random
 import re
@@ -18,7 +19,7 @@ from fareline.llm.ngram_join import _keys, link_documents
 from fareline.llm.order_minhash import ENTRIES, fingerprint, likeness
 from fareline.llm.packing import pack_documents, plan_packing
 from fareline.llm.quality import fit_quality
-from fareline.llm.substrings import _repeated, remove_repeats
+from fareline.llm.substrings import _repeated, _repeats, remove_repeats
 from fareline.llm.words import mix
 
 SPACES = re.compile(r"[\x20\x09-\x0D]+")
@@ -116,6 +117,19 @@ def test_repeated_minimisers_are_found_across_parts(spark):
     assert sorted(map(tuple, got)) == sorted(r for r in rows if times[r[1]] > 1)
 
 
+def test_repeats_are_covered_whatever_the_order_of_their_stretches(spark):
+    # Many passages of 60 words, each in two documents; their 41 windows come in four stretches, in every order.
+    rows = []
+    for p, order in enumerate(itertools.permutations(range(4))):
+        passage = [f"p{p}w{i}" for i in range(60)]
+        for place, (start, n) in zip(order, [(0, 10), (10, 10), (20, 10), (30, 11)]):
+            stretch = " ".join(passage[start:start + n + 19]).encode()
+            rows += [(4 * p + place, doc, doc, start, n, stretch) for doc in (2 * p, 2 * p + 1)]
+    packed = spark.createDataFrame(rows, "bucket long, doc_id long, row_key long, start long, windows long, words binary")
+    got = {(r["row_key"], i) for r in _repeats(packed, 20).collect() for i in range(r["low"], r["high"])}
+    assert got == {(2 * p + 1, i) for p in range(24) for i in range(60)}
+
+
 def test_packing_places_every_piece_without_gaps(docs, rows, empty):
     from tokenizers import Tokenizer
 
