@@ -9,7 +9,9 @@ done as soon as its k-th best verified distance is covered by what was looked up
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import combinations
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -18,28 +20,44 @@ from pyspark.sql import functions as F
 
 
 def sign_code(vector: Column, bits: int = 64) -> Column:
-    """The signs of the first ``bits`` (at most 64) components as one number; missing and NULL ones count as 0."""
+    """The signs of all components as one number, or as an array of 64-bit ones if ``bits``
+    is above 64. Missing and NULL components count as 0; a vector of more than ``bits``
+    components is an error."""
+    words = -(-bits // 64)
 
     def pack(vectors: pa.Array) -> pa.Array:
-        out = np.zeros(len(vectors), np.uint64)
+        signs = np.zeros((len(vectors), 64 * words), bool)
         for i, v in enumerate(vectors):
-            signs = np.array([x is not None and x > 0 for x in (v.as_py() or ())[:bits]], np.uint64)
-            out[i] = (signs << np.arange(len(signs), dtype=np.uint64)).sum()
-        return pa.array(out.view(np.int64))
+            values = v.as_py() or ()
+            if len(values) > bits:
+                raise ValueError(f"a vector has {len(values)} components, its code only {bits} bits")
+            signs[i, :len(values)] = [x is not None and x > 0 for x in values]
+        codes = pa.array(np.packbits(signs, axis=1, bitorder="little").ravel().view("<i8"))
+        return codes if words == 1 else pa.ListArray.from_arrays(pa.array(range(0, len(codes) + 1, words), pa.int32()), codes)
 
-    return F.arrow_udf(pack, "long")(vector)
+    return F.arrow_udf(pack, "long" if words == 1 else "array<long>")(vector)
+
+
+def _words(code: str, bits: int) -> list[Column]:
+    """The 64-bit numbers that a code consists of."""
+    return [F.col(code)] if bits <= 64 else [F.col(code)[i] for i in range(-(-bits // 64))]
 
 
 def _segments(code: str, bits: int, count: int) -> Column:
-    width = bits // count
-    return F.array(*[F.struct(F.lit(i).alias("segment"), F.shiftrightunsigned(code, i * width).bitwiseAND(F.lit((1 << width) - 1)).alias("value"))
-                     for i in range(count)])
+    width, words = bits // count, _words(code, bits)
+    return F.array(*[F.struct(F.lit(i).alias("segment"), F.shiftrightunsigned(words[i * width // 64], i * width % 64)
+                              .bitwiseAND(F.lit((1 << width) - 1)).alias("value")) for i in range(count)])
+
+
+def _distance(a: str, b: str, bits: int) -> Column:
+    return reduce(add, [F.bit_count(x.bitwiseXOR(y)) for x, y in zip(_words(a, bits), _words(b, bits), strict=True)])
 
 
 def nearest_codes(queries: DataFrame, codes: DataFrame, k: int = 10, bits: int = 64, segments: int = 4) -> DataFrame:
     """The ``k`` nearest ``codes`` of each query: ``query_id``, ``id``, ``distance``, ``rank``.
 
-    Both inputs have ``id`` and a 64-bit ``code``. Ties go to the smaller id, a query
+    Both inputs have ``id`` and a ``code`` of ``bits`` bits, a number or, above 64, an array
+    of 64-bit ones; a segment must not cross from one to the next. Ties go to the smaller id, a query
     finds itself if it is among the codes, and with fewer than ``k`` codes all are
     returned. Rows without a code are left out; rows that repeat an id count once for
     each different code. Equal codes are kept as one entry with its ``k`` smallest ids.
@@ -59,7 +77,7 @@ def nearest_codes(queries: DataFrame, codes: DataFrame, k: int = 10, bits: int =
         probes = (open_.select("code", F.explode(_segments("code", bits, segments)).alias("at")).select("code", "at.*")
                   .select("code", "segment", F.explode(F.transform(flips, lambda f: F.col("value").bitwiseXOR(f))).alias("value")))
         found = probes.join(index, ["segment", "value"]).select("code", "found").distinct()
-        new = found.withColumn("distance", F.bit_count(F.col("code").bitwiseXOR(F.col("found"))))
+        new = found.withColumn("distance", _distance("code", "found", bits))
         seen = new if best is None else new.union(best.join(open_, "code", "left_semi")).distinct()
         # No more than k different codes can hold the k nearest ids.
         near = Window.partitionBy("code").orderBy("distance", F.col("ids")[0], "found")

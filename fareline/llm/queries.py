@@ -60,9 +60,11 @@ def document_likelihoods(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten nearest sign codes for every hundredth vector, among all vectors."""
-    codes = (_table(spark, source_dir, "embeddings")
-             .select(F.col("vec_id").alias("id"), F.when(F.col("embedding").isNotNull(), sign_code(F.col("embedding"))).alias("code")))
-    return nearest_codes(codes.where("id % 100 = 0"), codes)
+    vectors = _table(spark, source_dir, "embeddings")
+    longest = vectors.agg(F.max(F.size("embedding"))).first()[0] or 0
+    bits = 64 * max(1, -(-longest // 64))
+    codes = vectors.select(F.col("vec_id").alias("id"), F.when(F.col("embedding").isNotNull(), sign_code(F.col("embedding"), bits)).alias("code"))
+    return nearest_codes(codes.where("id % 100 = 0"), codes, bits=bits, segments=bits // 16)
 
 
 def documents_without_repeats(spark: SparkSession, source_dir: str) -> DataFrame:

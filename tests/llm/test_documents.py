@@ -19,6 +19,7 @@ from fareline.llm.ngram_join import _keys, link_documents
 from fareline.llm.order_minhash import ENTRIES, fingerprint, likeness
 from fareline.llm.packing import pack_documents, plan_packing
 from fareline.llm.quality import fit_quality
+from fareline.llm.queries import nearest_vectors
 from fareline.llm.substrings import _repeated, _repeats, remove_repeats
 from fareline.llm.words import mix
 
@@ -279,3 +280,17 @@ def test_nearest_codes_equal_brute_force(spark, k):
         want = sorted(((codes[q] ^ c).bit_count(), i) for i, c in codes.items())[:k]
         assert sorted(got[q]) == [(n, *x) for n, x in enumerate(want, 1)]
     assert nearest_codes(frame.where("false"), frame, k).count() == 0
+
+
+def test_long_vectors_are_compared_in_all_components(spark, tmp_path):
+    rng = random.Random(3)
+    # 100 components, of which the first 64 are the same in all.
+    vectors = {i * 50: [1.0] * 64 + [rng.choice([-1.0, 1.0]) for _ in range(36)] for i in range(30)}
+    spark.createDataFrame([*vectors.items(), (7, None)], "vec_id long, embedding array<float>").write.parquet(f"{tmp_path}/embeddings.parquet")
+    got = {}
+    for r in nearest_vectors(spark, str(tmp_path)).collect():
+        got.setdefault(r["query_id"], []).append((r["rank"], r["distance"], r["id"]))
+    assert sorted(got) == [i for i in vectors if i % 100 == 0]
+    for q, found in got.items():
+        want = sorted((sum(a != b for a, b in zip(vectors[q], v)), i) for i, v in vectors.items())[:10]
+        assert sorted(found) == [(n, *x) for n, x in enumerate(want, 1)]
