@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import checkpoint_dir, prepare
+from .filter_audit import audit_filters
 from .hamming import nearest_codes, sign_code
 from .lattice_lm import score_documents
 from .mixing import mix_sizes
@@ -106,3 +107,8 @@ def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """The rule and verdict for every page's URL."""
     return judge_urls(_table(spark, source_dir, "pages"), URL_RULES)
+
+
+def filter_interactions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each document filter removes from each source, in every order of the filters."""
+    return audit_filters(_table(spark, source_dir, "documents"), _table(spark, source_dir, "labels"))
