@@ -3,8 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from .. import schemas as S
+from ..plans.monthly import MonthlyWarehouse
+from ..plans.summaries import trailing_summary
 from ..plans.warehouse import Warehouse
+from ..session import path_lock
 
 
 def stage_green(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -57,3 +62,34 @@ def route_travel_time_p90(spark: SparkSession, source_dir: str, collapse: bool =
     """Exact p90 of for-hire travel seconds per month and zone pair; one row
     per trip unless ``collapse``."""
     return Warehouse(spark, source_dir).route_travel_time_p90(collapse=collapse)
+
+
+REVENUE_CHANGE = ("revenue_zone string, revenue_month timestamp, service_type string, trips_before long, trips_after long, "
+                  "revenue_before decimal(38,9), revenue_after decimal(38,9)")
+
+
+def warehouse_add_month(spark: SparkSession, source_dir: str, month: str = "2021-07", target: str | None = None) -> DataFrame:
+    """Add the trip files of one month to the stored warehouse and report the revenue groups
+    whose trips or total revenue changed.
+
+    ``target`` is the folder of a warehouse that grows by months; it is first filled with
+    all other files if it is empty. Without it, the source has one for each month. Adding a
+    month again changes nothing and gives the same report.
+    """
+    wh = Warehouse(spark, source_dir)
+    root = target or f"{wh.root}/all_but_{month}"
+    ours = F.contains("filename", F.lit(month))
+    with path_lock(root):
+        stored = MonthlyWarehouse(spark, root)
+        for load, part in (("earlier files", ~ours), (month, ours)):
+            if not stored.now.number or (load == month and stored.revenue_changes(month) is None):
+                stored.add(wh.raw(S.GREEN).where(part), wh.raw(S.YELLOW).where(part), wh.zones(), load)
+    changes = stored.revenue_changes(month)
+    return spark.createDataFrame([], REVENUE_CHANGE) if changes is None else changes
+
+
+def trailing_30_day_summary(spark: SparkSession, source_dir: str, days_back: int = 30) -> DataFrame:
+    """Trips, pickup zones, routes and fare percentiles per service over the last 30 days,
+    for every day. Only the stored daily summaries are read."""
+    wh = Warehouse(spark, source_dir)
+    return trailing_summary(wh.daily_totals(), wh.daily_sets(), days_back)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .. import schemas as S
@@ -56,10 +56,15 @@ FARE_NAMES = ("p97", "p95", "p90")
 _FARE_KEYS = ["service_type", "year", "month"]
 
 
+def is_paid_fare() -> Column:
+    """Whether a trip has a positive fare and distance, and was paid in cash or by card."""
+    return ((F.col("fare_amount") > 0) & (F.col("trip_distance") > 0)
+            & F.lower(F.col("payment_type_description")).isin("cash", "credit card"))
+
+
 def paid_fare_population(fact: DataFrame) -> DataFrame:
     """Trips with a positive fare and distance, paid in cash or by card."""
-    return fact.where((F.col("fare_amount") > 0) & (F.col("trip_distance") > 0)
-                      & F.lower(F.col("payment_type_description")).isin("cash", "credit card"))
+    return fact.where(is_paid_fare())
 
 
 def monthly_fare_percentiles(fact: DataFrame, collapse: bool = False, exact: bool = True,

@@ -22,7 +22,10 @@ _SURVIVOR_FIRST = [
 ]
 
 
-def _survivor_order() -> list[Column]:
+TRIP_KEYS = ["vendorid", "pickup_datetime"]
+
+
+def survivor_order() -> list[Column]:
     rest = [c for c in S.STAGING_COLUMNS
             if c not in _SURVIVOR_FIRST
             and c not in ("tripid", "vendorid", "pickup_datetime", "payment_type_description")]
@@ -31,7 +34,7 @@ def _survivor_order() -> list[Column]:
 
 def _finish(typed: DataFrame, test_run: bool, test_rows: int) -> DataFrame:
     """Dedup, add the key and the payment description, order the columns."""
-    staged = keep_first(typed, ["vendorid", "pickup_datetime"], _survivor_order())
+    staged = keep_first(typed, TRIP_KEYS, survivor_order())
     staged = (staged.withColumn("tripid", trip_key("vendorid", "pickup_datetime"))
                     .withColumn("payment_type_description", payment_description("payment_type"))
                     .select(*S.STAGING_COLUMNS))

@@ -18,7 +18,7 @@ from .. import schemas as S
 from ..session import prepare, source_lake_dir
 from ..sources.storage import materialize, source_fingerprint
 from ..sources.tables import green_as_loaded, read_source, table_path, zone_lookup
-from . import core, marts, staging
+from . import core, marts, staging, summaries
 
 _WAREHOUSE_INPUTS = (S.GREEN, S.YELLOW, S.FHV, S.ZONES)
 
@@ -33,9 +33,10 @@ def _code_fingerprint() -> str:
     from ..functions import columns
     from ..operators import broadcast, dedup, percentiles
     from .. import __version__
+    from . import monthly
     digest = hashlib.sha1()
     try:
-        for module in (schemas, functions, columns, broadcast, dedup, percentiles, staging, core, marts):
+        for module in (schemas, functions, columns, broadcast, dedup, percentiles, staging, core, marts, summaries, monthly):
             digest.update(inspect.getsource(module).encode("utf-8"))
     except (OSError, TypeError):
         # Installed without sources: fall back to the package version.
@@ -117,6 +118,12 @@ class Warehouse:
                                lambda: marts.route_travel_time_p90(self.fhv_trips_core(), collapse=True))
         return marts.route_travel_time_p90(self.fhv_trips_core(), collapse=False)
 
+    def daily_totals(self) -> DataFrame:
+        return self._table("daily_totals", lambda: summaries.daily_totals(self.fact_trips()))
+
+    def daily_sets(self) -> DataFrame:
+        return self._table("daily_sets", lambda: summaries.daily_sets(self.fact_trips()))
+
     def build_all(self, parallel: int = 4) -> dict[str, DataFrame]:
         """Write every warehouse table and return them.
 

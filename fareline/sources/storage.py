@@ -36,11 +36,15 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, path.rstrip("/") + "/_SUCCESS")
 
 
+def names_in(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in ``path``, none if it doesn't exist."""
+    fs, p = _fs_and_path(spark, path)
+    return sorted(s.getPath().getName() for s in fs.listStatus(p)) if fs.exists(p) else []
+
+
 def finished_folders(spark: SparkSession, path: str) -> list[str]:
     """Names of the folders under ``path`` that a finished Spark write has filled."""
-    fs, p = _fs_and_path(spark, path)
-    names = [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []
-    return sorted(n for n in names if is_complete(spark, f"{path}/{n}"))
+    return [n for n in names_in(spark, path) if is_complete(spark, f"{path}/{n}")]
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite",

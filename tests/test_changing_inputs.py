@@ -20,11 +20,11 @@ def test_changed_source_files_change_the_next_result(spark, tmp_path):
     source = tmp_path / "source"
     source.mkdir()
     for name in ("fhv_trips", "green_trips", "yellow_trips", "taxi_zones"):
-        shutil.copy(f"{data_dir('sf0.001')}/{name}.parquet", source)
+        shutil.copyfile(f"{data_dir('sf0.001')}/{name}.parquet", source / f"{name}.parquet")
     before = warehouse.stage_fhv(spark, str(source)).count()
     spark.read.parquet(str(source / "fhv_trips.parquet")).limit(50).write.parquet(str(tmp_path / "half"))
     part = next((tmp_path / "half").glob("part-*.parquet"))
-    shutil.copy(part, source / "fhv_trips.parquet")
+    shutil.copyfile(part, source / "fhv_trips.parquet")
     assert warehouse.stage_fhv(spark, str(source)).count() <= 50 < before
 
 
