@@ -54,34 +54,31 @@ def quality_check_suite(spark: SparkSession, source_dir: str, fail_on_error: boo
 
     With ``fail_on_error`` the job raises when any 'error' check fails.
     """
-    wh = Warehouse(spark, source_dir)
-    statuses = quality.quality_check_suite(wh.stage_green(), wh.stage_yellow(), wh.monthly_zone_revenue(),
-                                           wh.zones())
+    statuses = _run_checks(Warehouse(spark, source_dir))
     return quality.enforce(statuses) if fail_on_error else statuses
 
 
+def _run_checks(wh: Warehouse) -> DataFrame:
+    green, yellow, _ = wh.stage_green(), wh.stage_yellow(), wh.monthly_zone_revenue()
+    tables = ("stg_green_tripdata", "stg_yellow_tripdata", "dm_monthly_zone_revenue")
+    return quality.quality_check_suite(green, yellow, {table: wh.measured(table) for table in tables})
+
+
 def warehouse_build(spark: SparkSession, source_dir: str, fail_on_error: bool = False) -> DataFrame:
     """Write every warehouse table, then run all checks.
 
     Returns one row per step: each table with its row count ('built') and each
-    check with its failure count and status. With ``fail_on_error`` the run
-    raises after the report is computed if any 'error' check failed.
+    check with its failure count and status. Row counts and row-level checks are
+    taken while the tables are written. With ``fail_on_error`` the run raises
+    after the report is computed if any 'error' check failed.
     """
     wh = Warehouse(spark, source_dir)
-    tables = wh.build_all()
-    built = None
-    for name, df in tables.items():
-        row = df.agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit("table").alias("step"), F.lit(name).alias("name"), "rows", F.lit("built").alias("status"))
-        built = row if built is None else built.unionByName(row)
-    statuses = quality.quality_check_suite(tables["stg_green_tripdata"], tables["stg_yellow_tripdata"],
-                                           tables["dm_monthly_zone_revenue"], wh.zones())
-    checks = statuses.select(F.lit("check").alias("step"), F.col("check_name").alias("name"),
-                             F.col("failures").alias("rows"), "status")
-    report = built.unionByName(checks)
+    built = spark.createDataFrame([("table", name, wh.measured(name)["rows"], "built") for name in wh.build_all()],
+                                  "step string, name string, rows long, status string")
+    statuses = _run_checks(wh)
     if fail_on_error:
         quality.enforce(statuses)
-    return report
+    return built.unionByName(statuses.select(F.lit("check").alias("step"), F.col("check_name").alias("name"), F.col("failures").alias("rows"), "status"))
 
 
 # -- load reports -------------------------------------------------------------------

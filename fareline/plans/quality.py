@@ -2,12 +2,12 @@
 
 Each single check returns its violations (empty means pass). The suite runs
 all configured checks with their severities and returns one status row per
-check; the row-level checks of one table share a single scan.
+check; its row-level checks are taken while the tables are written.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -86,54 +86,42 @@ def check_payment_type_accepted(staged: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def _status(failures: Column, severity: Column) -> Column:
-    return F.when(failures == 0, F.lit("pass")).otherwise(severity)
-
-
-def _staging_checks(table: str, df: DataFrame, zones: DataFrame, dropoff_severity: str) -> DataFrame:
-    """The five staging checks of one table: one aggregation over one scan for
-    the row-level checks, plus one grouped count for uniqueness."""
-    keys = small_side(zones.select(F.col("locationid").alias("__zone")).distinct())
-    pu = keys.select(F.col("__zone").alias("__pu"), F.lit(True).alias("__pu_ok"))
-    do = keys.select(F.col("__zone").alias("__do"), F.lit(True).alias("__do_ok"))
-    flagged = (df.select("tripid", "pickup_locationid", "dropoff_locationid", "payment_type")
-               .join(pu, F.col("pickup_locationid") == F.col("__pu"), "left")
-               .join(do, F.col("dropoff_locationid") == F.col("__do"), "left"))
-    row_level = flagged.agg(
-        F.count_if(F.col("tripid").isNull()).alias("not_null"),
-        F.count_if(F.col("pickup_locationid").isNotNull() & F.col("__pu_ok").isNull()).alias("pu"),
-        F.count_if(F.col("dropoff_locationid").isNotNull() & F.col("__do_ok").isNull()).alias("do"),
-        F.count_distinct(F.when(~F.col("payment_type").isin(list(ACCEPTED_PAYMENT_TYPES)),
-                                F.col("payment_type"))).alias("pay"),
-    )
-    unique = check_unique(df, "tripid").agg(F.count(F.lit(1)).alias("failures")).select(
-        F.lit("unique").alias("test"), F.lit("tripid").alias("column_name"), F.lit("warn").alias("severity"),
-        "failures")
-    rows = row_level.selectExpr(
-        "stack(4, "
-        "'not_null', 'tripid', 'warn', not_null, "
-        "'relationships', 'pickup_locationid', 'warn', pu, "
-        f"'relationships', 'dropoff_locationid', '{dropoff_severity}', do, "
-        "'accepted_values', 'payment_type', 'warn', pay"
-        ") as (test, column_name, severity, failures)").unionByName(unique)
-    return rows.select(F.concat_ws("_", "test", F.lit(table), "column_name").alias("check_name"),
-                       F.lit(table).alias("table_name"), "column_name", "severity",
-                       F.col("failures").cast("long").alias("failures"))
-
-
-def quality_check_suite(stage_green: DataFrame, stage_yellow: DataFrame, mart: DataFrame,
-                        zones: DataFrame, green_table: str = "stg_green_tripdata",
-                        yellow_table: str = "stg_yellow_tripdata",
+def staging_measures(zone_ids: Sequence[int]) -> dict[str, Column]:
+    """Rows of a staging table and those that fail each row-level check, as aggregates that
+    Spark can take while it writes the table."""
+    unknown = lambda column: F.count_if(F.col(column).isNotNull() & ~F.col(column).isin(list(zone_ids)))
+    other = F.when(~F.col("payment_type").isin(list(ACCEPTED_PAYMENT_TYPES)), F.col("payment_type"))
+    return {"rows": F.count(F.lit(1)), "not_null": F.count_if(F.col("tripid").isNull()), "pickup": unknown("pickup_locationid"),
+            "dropoff": unknown("dropoff_locationid"), "payment": F.size(F.collect_set(other))}
+
+
+def revenue_measures() -> dict[str, Column]:
+    """Rows of the revenue mart and those without a total."""
+    return {"rows": F.count(F.lit(1)), "not_null": F.count_if(F.col("revenue_monthly_total_amount").isNull())}
+
+
+def quality_check_suite(stage_green: DataFrame, stage_yellow: DataFrame, measures: Mapping[str, Mapping[str, int]],
+                        green_table: str = "stg_green_tripdata", yellow_table: str = "stg_yellow_tripdata",
                         mart_table: str = "dm_monthly_zone_revenue") -> DataFrame:
-    """Eleven checks with failure counts and pass / warn / error status."""
-    green = _staging_checks(green_table, stage_green, zones, "error")
-    yellow = _staging_checks(yellow_table, stage_yellow, zones, "warn")
-    mart_rows = mart.agg(F.count_if(F.col("revenue_monthly_total_amount").isNull()).alias("failures")).select(
-        F.lit(f"not_null_{mart_table}_revenue_monthly_total_amount").alias("check_name"),
-        F.lit(mart_table).alias("table_name"), F.lit("revenue_monthly_total_amount").alias("column_name"),
-        F.lit("error").alias("severity"), F.col("failures").cast("long"))
-    allc = green.unionByName(yellow).unionByName(mart_rows)
-    return allc.withColumn("status", _status(F.col("failures"), F.col("severity")))
+    """Eleven checks with failure counts and pass / warn / error status.
+
+    ``measures`` has what ``staging_measures`` and ``revenue_measures`` found in each table.
+    Only the check for repeated trip ids, which no single row can fail, reads the tables.
+    """
+    checks = [("not_null", mart_table, "revenue_monthly_total_amount", "error", measures[mart_table]["not_null"])]
+    for table, dropoff in ((green_table, "error"), (yellow_table, "warn")):
+        found = measures[table]
+        checks += [("not_null", table, "tripid", "warn", found["not_null"]), ("relationships", table, "pickup_locationid", "warn", found["pickup"]),
+                   ("relationships", table, "dropoff_locationid", dropoff, found["dropoff"]), ("accepted_values", table, "payment_type", "warn", found["payment"])]
+    spark = stage_green.sparkSession
+    rows = spark.createDataFrame(checks, "test string, table_name string, column_name string, severity string, failures long")
+    for table, df in ((green_table, stage_green), (yellow_table, stage_yellow)):
+        repeated = check_unique(df, "tripid").agg(F.count(F.lit(1)).alias("failures"))
+        rows = rows.unionByName(repeated.select(F.lit("unique").alias("test"), F.lit(table).alias("table_name"), F.lit("tripid").alias("column_name"),
+                                                F.lit("warn").alias("severity"), "failures"))
+    status = F.when(F.col("failures") == 0, F.lit("pass")).otherwise(F.col("severity"))
+    return rows.select(F.concat_ws("_", "test", "table_name", "column_name").alias("check_name"), "table_name", "column_name", "severity", "failures",
+                       status.alias("status"))
 
 
 def enforce(statuses: DataFrame) -> DataFrame:

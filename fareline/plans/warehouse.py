@@ -12,13 +12,17 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from .. import schemas as S
 from ..session import prepare, source_lake_dir
-from ..sources.storage import materialize, source_fingerprint
+from ..sources.storage import materialize, measured, source_fingerprint
 from ..sources.tables import green_as_loaded, read_source, table_path, zone_lookup
-from . import core, marts, staging, summaries
+from . import core, marts, quality, staging, summaries
+
+#: Zone ids are compared with a list that goes to every task.
+MAX_ZONES = 10_000
 
 _WAREHOUSE_INPUTS = (S.GREEN, S.YELLOW, S.FHV, S.ZONES)
 
@@ -36,7 +40,7 @@ def _code_fingerprint() -> str:
     from . import monthly
     digest = hashlib.sha1()
     try:
-        for module in (schemas, functions, columns, broadcast, dedup, percentiles, staging, core, marts, summaries, monthly):
+        for module in (schemas, functions, columns, broadcast, dedup, percentiles, staging, core, marts, summaries, monthly, quality):
             digest.update(inspect.getsource(module).encode("utf-8"))
     except (OSError, TypeError):
         # Installed without sources: fall back to the package version.
@@ -79,7 +83,23 @@ class Warehouse:
 
     # stored tables ------------------------------------------------------------
     def _table(self, name: str, build) -> DataFrame:
-        return materialize(self.spark, self.path(name), build)
+        return materialize(self.spark, self.path(name), build, measures=lambda: self._measures(name))
+
+    def _measures(self, name: str) -> dict[str, Column]:
+        if name in ("stg_green_tripdata", "stg_yellow_tripdata"):
+            return quality.staging_measures(self._zone_ids())
+        return quality.revenue_measures() if name == "dm_monthly_zone_revenue" else {"rows": F.count(F.lit(1))}
+
+    def _zone_ids(self) -> list[int]:
+        """Ids of the zone lookup, a table of a few hundred rows."""
+        ids = [r[0] for r in self.zones().where("locationid IS NOT NULL").select("locationid").distinct().limit(MAX_ZONES + 1).collect()]
+        if len(ids) > MAX_ZONES:
+            raise ValueError(f"the zone lookup has more than {MAX_ZONES} ids")
+        return ids
+
+    def measured(self, name: str) -> dict[str, int]:
+        """Row count and failed row-level checks of a stored table, taken as it was written."""
+        return measured(self.spark, self.path(name), lambda: self._measures(name))
 
     def dim_zones(self) -> DataFrame:
         return self._table("dim_zones", lambda: core.dim_zones(self.zones()))

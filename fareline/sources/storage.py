@@ -6,13 +6,16 @@ local disk, HDFS or an object store, and need no metastore.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+import json
+from collections.abc import Callable, Iterable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import path_lock
 
+_MEASURES = "-measures"
+
 
 def _fs_and_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -63,19 +66,33 @@ def read_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFram
 
 
 def materialize(spark: SparkSession, path: str, build: Callable[[], DataFrame],
-                partition_by: Iterable[str] | None = None) -> DataFrame:
+                partition_by: Iterable[str] | None = None, measures: Callable[[], Mapping[str, Column]] | None = None) -> DataFrame:
     """Write ``build()`` to ``path`` unless a finished write is already there,
     then read the table back.
 
     Callers put a fingerprint of the inputs into ``path``, so a finished table
-    at that path was built from the same inputs and can be reused.
+    at that path was built from the same inputs and can be reused. ``measures`` are
+    aggregates that Spark takes while it writes; ``measured`` returns them.
     """
     with path_lock(path):
         if not is_complete(spark, path):
-            write_table(build(), path, partition_by=partition_by)
+            rows, taken = build(), Observation()
+            if measures:
+                rows = rows.observe(taken, *[value.alias(name) for name, value in measures().items()])
+            write_table(rows, path, partition_by=partition_by)
+            if measures:
+                spark.createDataFrame([(json.dumps(taken.get),)], "value string").write.mode("overwrite").text(path + _MEASURES)
     return read_table(spark, path)
 
 
+def measured(spark: SparkSession, path: str, measures: Callable[[], Mapping[str, Column]]) -> dict[str, int]:
+    """The aggregates taken when the table at ``path`` was written. If that run ended before
+    it could store them, they are taken from the table."""
+    if is_complete(spark, path + _MEASURES):
+        return json.loads(spark.read.text(path + _MEASURES).first()["value"])
+    return read_table(spark, path).agg(*[value.alias(name) for name, value in measures().items()]).first().asDict()
+
+
 def source_fingerprint(spark: SparkSession, paths: list[str]) -> str:
     """A short fingerprint of the files under ``paths`` (names, sizes, times).
 
