@@ -7,6 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .. import schemas as S
 from ..plans import models as M
 from ..plans.warehouse import Warehouse
 
@@ -27,70 +28,86 @@ def zone_demand_clusters(spark: SparkSession, source_dir: str, k: int = 6) -> Da
     return M.zone_demand_clusters(wh.fact_trips(), wh.dim_zones(), k)
 
 
-def _save(spark: SparkSession, wh: Warehouse, name: str, model, metrics: dict) -> None:
-    root = f"{wh.root}/models/{name}"
-    model.write().overwrite().save(f"{root}/model")
-    spark.createDataFrame([tuple(metrics.values())], ", ".join(f"{k} double" for k in metrics)) \
+def _save_metrics(spark: SparkSession, root: str, metrics: dict[str, float]) -> None:
+    spark.createDataFrame([tuple(float(v) for v in metrics.values())], ", ".join(f"`{k}` double" for k in metrics)) \
         .write.mode("overwrite").json(f"{root}/metrics")
-    log.info("%s: %s", name, metrics)
+    log.info("%s: %s", root.rsplit("/", 1)[-1], metrics)
 
 
 def fare_estimate_model(spark: SparkSession, source_dir: str, cutoff: str = TRAIN_CUTOFF) -> DataFrame:
     """Fit the fare model on trips before ``cutoff`` and score later trips.
 
-    The fitted pipeline and the test mean absolute error (with the error of
+    The fitted pipeline, the scores and the test mean absolute error (with the error of
     always predicting the training median) are saved beside the warehouse.
     """
     wh = Warehouse(spark, source_dir)
+    root = f"{wh.root}/models/fare_estimate"
     train, test = M.split_by_time(M.fare_population(wh.fact_trips()), cutoff)
     model = M.fit_fare_model(train)
-    scored = model.transform(test).select(
+    model.write().overwrite().save(f"{root}/model")
+    model.transform(test).select(
         "service_type", "tripid", F.col("fare_amount").alias("actual_fare"),
-        F.col("prediction").cast("double").alias("predicted_fare"))
-    median = train.agg(F.percentile_approx("fare_amount", 0.5, 10_000)).first()[0]
-    mae = M.mean_absolute_error(scored, "actual_fare", "predicted_fare")
-    base = scored.agg(F.avg(F.abs(F.col("actual_fare") - F.lit(median)))).first()[0]
-    _save(spark, wh, "fare_estimate", model, {"test_mae": mae, "median_baseline_mae": base})
+        F.col("prediction").cast("double").alias("predicted_fare")).write.mode("overwrite").parquet(f"{root}/scores")
+    scored = spark.read.parquet(f"{root}/scores")
+    median = train.agg(F.percentile_approx("fare_amount", 0.5, 10_000)).first()[0] or 0.0
+    error = lambda guess: F.coalesce(F.avg(F.abs(F.col("actual_fare") - guess)), F.lit(0.0))
+    found = scored.agg(error(F.col("predicted_fare")).alias("test_mae"), error(F.lit(median)).alias("median_baseline_mae")).first()
+    _save_metrics(spark, root, found.asDict())
     return scored
 
 
 def trip_duration_model(spark: SparkSession, source_dir: str, cutoff: str = TRAIN_CUTOFF,
                         validation_months: int = 3) -> DataFrame:
-    """Expected trip seconds per route and time, scored on trips after ``cutoff``.
+    """Expected trip seconds of all services, apps included, learnt from trips before
+    ``cutoff`` and scored on later ones.
 
-    The prediction is the route's exact median duration from training plus a
-    learned correction (boosted trees on distance, weekday, hour and service)
-    scaled by a share chosen on the last ``validation_months`` of training;
-    a correction that does not help is scaled to zero. The fitted pipeline,
-    the route medians and the test errors are saved beside the warehouse.
+    There are two estimates: what trips of the same route take, and the distance at the pace
+    of that hour of the week. Each service uses the one that was closer in the last
+    ``validation_months`` of training. The fitted tables, the scores and the errors are saved
+    beside the warehouse.
     """
     wh = Warehouse(spark, source_dir)
-    train, test = M.split_by_time(M.duration_population(wh.fact_trips()), cutoff)
-    split = F.add_months(F.lit(cutoff).cast("date"), -validation_months).cast("timestamp")
-    fit_part = train.where(F.col("pickup_datetime") < split)
-    validation = train.where(F.col("pickup_datetime") >= split)
-
-    def overall(df):
-        return df.agg(F.percentile("duration", 0.5), F.percentile("trip_distance", 0.5)).first()
-
-    fit_overall = overall(fit_part)
-    fit_medians = M.route_medians(fit_part).checkpoint(eager=True)
-    correction = M.fit_duration_correction(
-        M.with_route_medians(fit_part, fit_medians, fit_overall[0] or 0.0, fit_overall[1] or 0.0))
-    shrink = M.choose_shrink(correction, M.with_route_medians(validation, fit_medians, fit_overall[0] or 0.0,
-                                                              fit_overall[1] or 0.0))
-
-    all_overall = overall(train)
-    medians = M.route_medians(train).checkpoint(eager=True)
-    scored = correction.transform(M.with_route_medians(test, medians, all_overall[0] or 0.0,
-                                                       all_overall[1] or 0.0)).select(
-        "service_type", "tripid", F.col("duration").alias("actual_seconds"),
-        (F.col("pair_median") + F.lit(shrink) * F.col("prediction")).cast("double").alias("predicted_seconds"),
-        "pair_median")
-    mae = M.mean_absolute_error(scored, "actual_seconds", "predicted_seconds")
-    base = M.mean_absolute_error(scored, "actual_seconds", "pair_median")
     root = f"{wh.root}/models/trip_duration"
-    medians.write.mode("overwrite").parquet(f"{root}/route_medians")
-    _save(spark, wh, "trip_duration", correction,
-          {"test_mae": mae, "pair_median_baseline_mae": base, "correction_share": shrink})
-    return scored.drop("pair_median")
+    train, test = M.split_by_time(M.timed_trips(wh.fact_trips(), wh.raw(S.APP)), cutoff)
+    earlier, validation = M.split_by_time(train, F.add_months(F.lit(cutoff).cast("date"), -validation_months))
+    errors = M.estimate_errors(M.fit_durations(earlier).predict(validation))
+    paced = [service for service, (by_route, by_pace) in errors.items() if by_pace < by_route]
+
+    model = M.fit_durations(train)
+    for name, table in model._asdict().items():
+        table.write.mode("overwrite").parquet(f"{root}/{name}")
+    guess = F.when(F.col("service_type").isin(paced), F.col("by_pace")).otherwise(F.col("by_route"))
+    model.predict(test).select("service_type", "tripid", F.col("duration").alias("actual_seconds"), guess.alias("predicted_seconds")) \
+        .write.mode("overwrite").parquet(f"{root}/scores")
+    scored = spark.read.parquet(f"{root}/scores")
+    found = scored.groupBy("service_type").agg(F.avg(F.abs(F.col("actual_seconds") - F.col("predicted_seconds")))).collect()  # three services
+    if found:
+        _save_metrics(spark, root, {f"{service}_test_mae": mae for service, mae in found})
+    return scored
+
+
+def zone_demand_forecast(spark: SparkSession, source_dir: str, start: str = "2021-07-05 00:00:00", weeks: int = 4) -> DataFrame:
+    """Hourly app pickups of every zone for the ``weeks`` from ``start`` on, learnt from the
+    year before, next to what they were.
+
+    Each zone has a rate per hour of the week. How much it leans on the pattern of all zones
+    is chosen by forecasting the last ``weeks`` before ``start``. The rates and the mean
+    squared error are saved beside the warehouse.
+    """
+    wh = Warehouse(spark, source_dir)
+    root = f"{wh.root}/models/zone_demand"
+    zones, ahead = wh.zones().select("locationid").checkpoint(), weeks * M.WEEK
+    hourly = M.hourly_pickups(wh.raw(S.APP), start).checkpoint()
+    oldest = hourly.where("hour < 0").agg(F.min("hour")).first()[0] or 0
+    first = max(-52, -(-oldest // M.WEEK)) * M.WEEK  # whole weeks, of a year at most
+
+    def tried(prior: float) -> float:
+        rates = M.weekly_rates(hourly, zones, first, -ahead, prior)
+        return M.squared_error(M.forecast_hours(rates, hourly, zones, -ahead, ahead))
+
+    prior = min(M.PRIORS, key=tried) if first < -ahead else M.PRIORS[0]
+    M.weekly_rates(hourly, zones, first, 0, prior).write.mode("overwrite").parquet(f"{root}/rates")
+    forecast = M.forecast_hours(spark.read.parquet(f"{root}/rates"), hourly, zones, 0, ahead).checkpoint()
+    _save_metrics(spark, root, {"test_mse": M.squared_error(forecast), "prior_weeks": prior})
+    moment = F.timestamp_seconds(F.unix_timestamp(F.lit(start).cast("timestamp")) + F.col("hour") * 3600)
+    return forecast.select("locationid", moment.alias("hour_start"), F.col("actual").alias("actual_trips"), F.col("predicted").alias("predicted_trips"))

@@ -3,15 +3,18 @@ trip graph, demand-profile clusters, and fare and duration models."""
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import Normalizer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import diff_seconds
+from ..operators.broadcast import small_side
 from ..operators.graph import weighted_pagerank
 
 
@@ -81,9 +84,9 @@ def trip_features(fact: DataFrame) -> DataFrame:
         ((F.dayofweek("pickup_datetime") + 5) % 7 + 1).cast("double").alias("weekday"))
 
 
-def split_by_time(df: DataFrame, cutoff: str):
-    ts = F.col("pickup_datetime")
-    return df.where(ts < F.lit(cutoff).cast("timestamp")), df.where(ts >= F.lit(cutoff).cast("timestamp"))
+def split_by_time(df: DataFrame, cutoff: str | Column):
+    ts, cutoff = F.col("pickup_datetime"), (F.lit(cutoff) if isinstance(cutoff, str) else cutoff).cast("timestamp")
+    return df.where(ts < cutoff), df.where(ts >= cutoff)
 
 
 def _gbt(features: list[str], label: str, seed: int, max_iter: int, max_depth: int) -> Pipeline:
@@ -95,10 +98,6 @@ def _gbt(features: list[str], label: str, seed: int, max_iter: int, max_depth: i
     return Pipeline(stages=[indexer, assembler, gbt])
 
 
-def mean_absolute_error(df: DataFrame, actual: str, predicted: str) -> float:
-    return df.agg(F.avg(F.abs(F.col(actual) - F.col(predicted)))).first()[0]
-
-
 def fare_population(fact: DataFrame) -> DataFrame:
     f = trip_features(fact)
     return f.where((F.col("fare_amount") > 0) & (F.col("trip_distance") > 0)
@@ -112,47 +111,109 @@ def fit_fare_model(train: DataFrame, seed: int = 11, max_iter: int = 10, max_dep
                 seed, max_iter, max_depth).fit(train)
 
 
-def duration_population(fact: DataFrame) -> DataFrame:
-    f = trip_features(fact)
-    return f.where((F.col("duration") > 0) & (F.col("duration") <= 3 * 3600))
+LONGEST = 3 * 3600  # seconds; longer trips are taken for errors
+APP = "App"
+_SLOT = ["service_type", "weekday", "hour"]
+_ROUTE = ["by_app", "pu", "do"]
+_BAND = ["service_type", "band"]
 
 
-def route_medians(train: DataFrame) -> DataFrame:
-    """Exact median duration and distance per (pickup, drop-off) pair.
+def timed_trips(fact: DataFrame, app: DataFrame) -> DataFrame:
+    """Trips of all services with a plausible duration, and what it may depend on. Trips
+    ordered through apps become the service 'App'."""
+    columns = ["service_type", "tripid", "pickup_datetime", "dropoff_datetime", "pickup_locationid", "dropoff_locationid"]
+    own = app.select(F.lit(APP), F.col("trip_id").cast("string"), F.col("pickup_datetime").cast("timestamp"), F.col("dropoff_datetime").cast("timestamp"),
+                     "PULocationID", "DOLocationID", "trip_miles").toDF(*columns, "miles")
+    trips = fact.select(*columns, F.col("trip_distance").cast("double").alias("miles")).unionByName(own)
+    # Meters report absurd distances now and then.
+    miles = F.when(F.col("miles") > 0, F.greatest(F.least("miles", F.lit(200.0)), F.lit(0.05)))
+    return trips.select(
+        "service_type", "tripid", "pickup_datetime", diff_seconds("pickup_datetime", "dropoff_datetime").cast("double").alias("duration"),
+        (F.col("service_type") == APP).alias("by_app"), F.col("pickup_locationid").alias("pu"), F.col("dropoff_locationid").alias("do"),
+        F.weekday("pickup_datetime").alias("weekday"), F.hour("pickup_datetime").alias("hour"), miles.alias("miles"),
+        F.floor(F.log2(miles) * 2).alias("band")).where(f"duration > 0 AND duration <= {LONGEST}")
 
-    Durations are capped at three hours, so each pair's buffer holds at most
-    10,800 distinct values however many trips it has.
+
+class DurationModel(NamedTuple):
+    """What trips of a route take, and how fast trips are by time of the week and distance.
+
+    ``routes`` has the median duration of each pair of zones and ``usual`` that of all; ``pace``
+    has seconds a mile by service, weekday and hour, and ``bend`` the factor for a distance.
     """
-    return train.groupBy("pu", "do").agg(F.percentile("duration", 0.5).alias("pair_median"),
-                                         F.percentile("trip_distance", 0.5).alias("pair_distance"))
 
+    routes: DataFrame
+    usual: DataFrame
+    pace: DataFrame
+    bend: DataFrame
+
+    def predict(self, trips: DataFrame) -> DataFrame:
+        """Adds ``by_route`` and ``by_pace``, two estimates of the duration."""
+        known = (trips.join(small_side(self.routes), _ROUTE, "left").join(F.broadcast(self.usual), "by_app", "left")
+                 .join(F.broadcast(self.pace), _SLOT, "left").join(F.broadcast(self.bend), _BAND, "left"))
+        by_route = F.coalesce("route_seconds", "usual_seconds", F.lit(0.0))
+        by_pace = F.col("miles") * F.col("pace") * F.coalesce("bend", F.lit(1.0))
+        return known.select(*trips.columns, by_route.alias("by_route"), F.coalesce(F.least(by_pace, F.lit(float(LONGEST))), by_route).alias("by_pace"))
 
-def with_route_medians(df: DataFrame, medians: DataFrame, overall_duration: float,
-                       overall_distance: float) -> DataFrame:
-    """Attach route medians; pairs unseen in training get the overall ones."""
-    return (df.join(medians, ["pu", "do"], "left")
-            .withColumn("pair_median", F.coalesce(F.col("pair_median"), F.lit(overall_duration)))
-            .withColumn("pair_distance", F.coalesce(F.col("pair_distance"), F.lit(overall_distance))))
 
+def fit_durations(trips: DataFrame) -> DurationModel:
+    """Fit both estimates. Durations have few distinct values, so their medians are exact;
+    those of ratios come from sketches. Either takes little memory for a busy group."""
+    routes = trips.groupBy(*_ROUTE).agg(F.percentile("duration", 0.5).alias("route_seconds")).checkpoint()
+    usual = trips.groupBy("by_app").agg(F.percentile("duration", 0.5).alias("usual_seconds")).checkpoint()
+    moving = trips.where("miles > 0").withColumn("ratio", F.col("duration") / F.col("miles"))
+    median = lambda by: F.percentile_approx(F.col("ratio") / by, 0.5, 10_000)
+    pace = moving.groupBy(*_SLOT).agg(median(F.lit(1.0)).alias("pace")).checkpoint()
+    # Long trips are faster at any hour, and some hours have more of them: one is taken out of the other.
+    bend = moving.join(F.broadcast(pace), _SLOT).groupBy(*_BAND).agg(median(F.col("pace")).alias("bend")).checkpoint()
+    pace = moving.join(F.broadcast(bend), _BAND).groupBy(*_SLOT).agg(median(F.col("bend")).alias("pace")).checkpoint()
+    return DurationModel(routes, usual, pace, bend)
 
-DURATION_FEATURES = ["trip_distance", "pair_distance", "pair_median", "weekday", "hour"]
-SHRINK_CHOICES = (0.0, 0.25, 0.5, 0.75, 1.0)
 
+def estimate_errors(predicted: DataFrame) -> dict[str, tuple[float, float]]:
+    """Mean absolute error of both estimates per service."""
+    error = lambda c: F.avg(F.abs(F.col("duration") - F.col(c)))
+    return {r[0]: (r[1], r[2]) for r in predicted.groupBy("service_type").agg(error("by_route"), error("by_pace")).collect()}  # three services
 
-def fit_duration_correction(train: DataFrame, seed: int = 13, max_iter: int = 15, max_depth: int = 4):
-    """Gradient-boosted trees (absolute loss) for the gap between a trip's
-    duration and its route median, from distance, route medians, weekday,
-    hour and service."""
-    labelled = train.withColumn("residual", F.col("duration") - F.col("pair_median"))
-    return _gbt(DURATION_FEATURES, "residual", seed, max_iter, max_depth).fit(labelled)
 
+# -- demand ------------------------------------------------------------------------------------
 
-def choose_shrink(model, validation: DataFrame) -> float:
-    """The share of the learned correction that minimises validation error
-    (0 falls back to the route median alone)."""
-    scored = model.transform(validation)
-    errors = scored.agg(*[F.avg(F.abs(F.col("duration") - F.col("pair_median") - F.lit(w) * F.col("prediction")))
-                          .alias(f"e{i}") for i, w in enumerate(SHRINK_CHOICES)]).first()
-    best = min(range(len(SHRINK_CHOICES)), key=lambda i: (errors[f"e{i}"] if errors[f"e{i}"] is not None
-                                                          else float("inf"), i))
-    return SHRINK_CHOICES[best]
+WEEK = 7 * 24
+#: Weeks of the overall pattern that count as much as one of the zone's own.
+PRIORS = (0.25, 1.0, 4.0, 16.0)
+
+
+def hourly_pickups(trips: DataFrame, start: str) -> DataFrame:
+    """``locationid``, ``hour`` (counted from ``start``, negative before it) and ``n`` pickups."""
+    hour = F.floor((F.unix_timestamp(F.col("pickup_datetime").cast("timestamp")) - F.unix_timestamp(F.lit(start).cast("timestamp"))) / 3600)
+    return trips.groupBy(F.col("PULocationID").alias("locationid"), hour.alias("hour")).agg(F.count(F.lit(1)).alias("n"))
+
+
+def weekly_rates(hourly: DataFrame, zones: DataFrame, first: int, last: int, prior: float) -> DataFrame:
+    """Expected pickups of every zone and hour of the week, from the hours ``first`` to
+    ``last`` (not included), a whole number of weeks.
+
+    A zone's own mean is drawn towards its share of the pattern of all zones, which counts as
+    ``prior`` weeks: quiet zones have too few pickups to show a pattern of their own.
+    """
+    weeks = max(1, (last - first) // WEEK)
+    past = hourly.where(F.col("hour").between(first, last - 1)).withColumn("slot", F.pmod("hour", F.lit(WEEK)))
+    own = past.groupBy("locationid", "slot").agg(F.sum("n").alias("own"))
+    level = past.groupBy("locationid").agg((F.sum("n") / weeks).alias("level"))
+    shape = past.groupBy("slot").agg(F.sum("n").alias("all")).select("slot", (F.col("all") / F.sum("all").over(Window.partitionBy())).alias("share"))  # 168 rows
+    grid = zones.select("locationid").distinct().withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(WEEK - 1))))
+    usual = F.coalesce(F.col("level") * F.col("share"), F.lit(0.0))
+    return (grid.join(own, ["locationid", "slot"], "left").join(level, "locationid", "left").join(shape, "slot", "left")
+            .select("locationid", "slot", ((F.coalesce("own", F.lit(0)) + prior * usual) / (weeks + prior)).alias("rate")))
+
+
+def forecast_hours(rates: DataFrame, hourly: DataFrame, zones: DataFrame, first: int, hours: int) -> DataFrame:
+    """``locationid``, ``hour``, ``actual`` and ``predicted`` pickups of ``hours`` hours from
+    ``first`` on, for every zone."""
+    grid = zones.select("locationid").withColumn("hour", F.explode(F.sequence(F.lit(first).cast("long"), F.lit(first + hours - 1).cast("long"))))
+    return (grid.withColumn("slot", F.pmod("hour", F.lit(WEEK))).join(rates, ["locationid", "slot"])
+            .join(hourly.where(F.col("hour").between(first, first + hours - 1)), ["locationid", "hour"], "left")
+            .select("locationid", "hour", F.coalesce("n", F.lit(0)).cast("long").alias("actual"), F.col("rate").alias("predicted")))
+
+
+def squared_error(forecast: DataFrame) -> float:
+    return forecast.agg(F.avg((F.col("actual") - F.col("predicted")) ** 2)).first()[0] or 0.0
