@@ -21,6 +21,8 @@ _SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Rows go to Python in batches of this size, so that long texts don't fill a worker's memory.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4194304b",
 }
 
 _locks: dict[str, threading.Lock] = {}
