@@ -76,7 +76,7 @@ def _count_words(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             learn = batch["learn"].to_numpy(zero_copy_only=False)
-            for low, raw, offsets in text_slices(batch["text"], 16 << 20):
+            for low, raw, offsets in text_slices(batch["text"]):
                 raw = _lower(raw)
                 codes, starts, ends = hash_words(raw, offsets)
                 used = np.repeat(learn[low:low + len(offsets) - 1], np.diff(np.searchsorted(starts, offsets)))
@@ -171,7 +171,7 @@ def score_documents(docs: DataFrame, learn: Column, vocabulary: str) -> DataFram
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for low, raw, offsets in text_slices(batch["text"], 4 << 20):
+            for low, raw, offsets in text_slices(batch["text"]):
                 found, starts, _ = hash_words(_lower(raw), offsets)
                 found = found.view(np.int64)
                 edges = np.searchsorted(starts, offsets)

@@ -49,8 +49,8 @@ def word_count(text: Column) -> Column:
     return F.arrow_udf(count, "long")(text)
 
 
-#: Texts are hashed in slices of about so many bytes, to bound a task's memory.
-HASHED_BYTES = 2 << 20
+#: Texts are hashed in parts of about so many bytes, to bound a task's memory.
+HASHED_BYTES = 15 << 17
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 _MIX = np.uint64(0xD6E8FEB86659FD93)
 
@@ -72,7 +72,24 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def hash_words(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hash, first byte and end of every word in texts that follow each other.
-    The hash depends on the word's bytes alone."""
+    The hash depends on the word's bytes alone, so a long text is hashed in parts."""
+    parts, low = [], 0
+    while low < len(raw) or not parts:
+        high = min(low + HASHED_BYTES, len(raw))
+        while high < len(raw):  # on to the next white space
+            ahead = raw[high:high + 4096]
+            spaces = np.flatnonzero((ahead == 0x20) | ((ahead >= 0x09) & (ahead <= 0x0D)))
+            high += int(spaces[0]) if len(spaces) else len(ahead)
+            if len(spaces):
+                break
+        inside = offsets[np.searchsorted(offsets, low, side="right"):np.searchsorted(offsets, high)]
+        hashes, starts, ends = _hash_part(raw[low:high], np.concatenate([[low], inside, [high]]) - low)
+        parts.append((hashes, starts + low, ends + low))
+        low = max(high, low + 1)
+    return tuple(np.concatenate(column) for column in zip(*parts, strict=True)) if len(parts) > 1 else parts[0]
+
+
+def _hash_part(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     starts = word_starts(raw, offsets)
     if not len(starts):
         return np.zeros(0, np.uint64), starts, starts
