@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -85,38 +86,53 @@ def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1e-3) -> np.ndarray:
     return w
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, per_label: int = 6000, label: str = "quality") -> CompressionClassifier:
+def _sample_pieces(rows: DataFrame, most: int) -> list[bytes]:
+    """At most ``most`` pieces of the texts in ``rows``, chosen by their hashes. Each task
+    already leaves out all but its own first ones."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for text in batch["text"]:
+                yield pa.RecordBatch.from_arrays([pa.array(_pieces(text.as_py()), pa.binary())], ["piece"])
+
+    pieces = rows.select("text").mapInArrow(cut, "piece binary")
+    return [bytes(r["piece"]) for r in pieces.orderBy(F.xxhash64("piece"), "piece").limit(most).collect()]
+
+
+def fit_quality(docs: DataFrame, labels: DataFrame, per_label: int = 6000, label: str = "quality", pieces: int = 20_000) -> CompressionClassifier:
     """Learn from the documents that ``labels`` (``doc_id`` and a 0/1 column) marks.
 
     At most ``per_label`` documents of each label are read, chosen by a hash of
-    their id. Every second one goes into the dictionaries and the others set the
-    curve, since texts inside a dictionary compress better than new ones. Labels that
-    are NULL or whose document is missing are ignored. Without enough texts of both
-    kinds for the dictionaries, every score is the share of good labels (0.5 if there are none).
+    their id. About half of them go into the dictionaries and the others set the
+    curve, since texts inside a dictionary compress better than new ones. A dictionary
+    is made from at most ``pieces`` pieces of 512 bytes, so what reaches the driver is
+    bounded, however long the texts. Labels that are NULL or whose document is missing
+    are ignored. Without enough texts of both kinds for the dictionaries, every score is
+    the share of good labels (0.5 if there are none).
     """
     marked = (labels.where(F.col("doc_id").isNotNull() & F.col(label).isin(0, 1))
               .select("doc_id", F.col(label).cast("int").alias("good")).distinct()
               .withColumn("pick", F.xxhash64(F.lit("quality"), "doc_id")))
     chosen = marked.where("good = 0").orderBy("pick", "doc_id").limit(per_label).union(
         marked.where("good = 1").orderBy("pick", "doc_id").limit(per_label))
-    # At most 2 * per_label ids travel to the scan of the documents.
-    rows = (docs.where("text IS NOT NULL").select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-            .select("text", "good", "pick").toPandas().sort_values(["pick", "text"]))
-    share = float(labels.where(F.col(label).isin(0, 1)).agg(F.avg(label)).first()[0] or 0.5) if rows.empty else None
-    texts, good = rows["text"].tolist(), rows["good"].to_numpy()
-    half = np.arange(len(good)) % 2 == 0
-    if len(set(good[half])) == 2:
-        rng, dictionaries = np.random.default_rng(0), []
-        for kind in (1, 0):
-            pieces = [p for t, g, h in zip(texts, good, half, strict=True) if h and g == kind for p in _pieces(t)]
-            picked = rng.permutation(len(pieces))[:20_000]
-            try:
-                dictionaries.append(zstandard.train_dictionary(DICTIONARY_BYTES, [pieces[i] for i in picked]).as_bytes())
-            except zstandard.ZstdError:  # too little text to build one
-                break
-        if len(dictionaries) == 2:
-            model = CompressionClassifier(*dictionaries, (0.0, 0.0, 0.0))
-            others = [t for t, h in zip(texts, half, strict=True) if not h]
-            weights = _logistic(model.evidence(others), good[~half].astype(float))
-            return CompressionClassifier(*dictionaries, tuple(map(float, weights)))
-    return CompressionClassifier(b"", b"", (float(np.mean(good)) if share is None else share,))
+    # At most 2 * per_label ids travel to the scan of the documents, and their texts are stored once.
+    rows = docs.where("text IS NOT NULL").select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "good", (F.col("pick") % 2 == 0).alias("read")).checkpoint()
+    dictionaries = []
+    for kind in (1, 0):
+        try:
+            dictionaries.append(zstandard.train_dictionary(DICTIONARY_BYTES, _sample_pieces(rows.where("read").where(F.col("good") == kind), pieces)).as_bytes())
+        except (zstandard.ZstdError, ValueError):  # too little text to build one
+            share = rows.agg(F.avg("good")).first()[0]
+            share = share if share is not None else labels.where(F.col(label).isin(0, 1)).agg(F.avg(label)).first()[0]
+            return CompressionClassifier(b"", b"", (0.5 if share is None else float(share),))
+    model = CompressionClassifier(*dictionaries, (0.0, 0.0, 0.0))
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = model.evidence(batch["text"].to_pylist())
+            yield pa.RecordBatch.from_arrays([batch["good"], pa.array(found[:, 0]), pa.array(found[:, 1])], ["good", "difference", "shortness"])
+
+    others = rows.where("NOT read").mapInArrow(weigh, "good int, difference double, shortness double").toPandas()  # 2 * per_label rows at most
+    others = others.sort_values(list(others.columns))
+    evidence = np.column_stack([others["difference"], others["shortness"], np.ones(len(others))])
+    return CompressionClassifier(*dictionaries, tuple(map(float, _logistic(evidence, others["good"].to_numpy(float)))))

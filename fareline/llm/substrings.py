@@ -152,6 +152,7 @@ def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
     NULL texts have no words. Documents without an id come after all others. Rows equal in
     id and text are one document, so they do not count as repeats of each other.
     """
+    docs = docs.withColumnsRenamed({c: f"given {c}" for c in docs.columns if c not in ("doc_id", "text")})
     keyed = docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
     repeated = _repeated(_minimisers(keyed, window)).groupBy("row_key").agg(F.collect_set("minimiser").alias("repeated"))
     # Both joins take the same columns of the documents, so one shuffle of the texts serves both.
@@ -173,4 +174,4 @@ def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
 
     cut = F.arrow_udf(cut, "n_words long, n_removed long, kept string")
     return (keyed.join(covered, "row_key", "left").withColumn("cut", cut("text", "covered"))
-            .select(*[F.col(f"`{c}`") for c in docs.columns], "cut.*"))
+            .select(*[F.col(f"`{c}`").alias(c.removeprefix("given ")) for c in docs.columns], "cut.*"))
