@@ -23,38 +23,50 @@ from fareline.session import checkpoint_dir, prepare
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Drop documents whose quality score is below ``GOOD_SCORE``."""
-    labels = spark.read.parquet(f"{source_dir.rstrip('/')}/labels.parquet")
+    """Drop documents whose quality score is below ``GOOD_SCORE``. A NULL text is scored as
+    an empty one."""
+    labels = prepare(spark).read.parquet(f"{source_dir.rstrip('/')}/labels.parquet")
     return docs.where(fit_quality(docs, labels).score(F.col("text")) >= GOOD_SCORE)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Keep the first document of each group of near-duplicates: the one with the
     smallest id. Rows equal in id and text are one document; those without an id stay
-    unless their text is a near-duplicate of another's."""
+    unless their text is a near-duplicate of another's, and so do NULL and blank texts."""
+    prepare(spark)
     # The row's own hash tells rows apart that share an id, and orders those without one.
-    keyed = docs.withColumn("row_key", F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64("text").alias("hash")))
-    first = (link_documents(keyed.select("row_key", "text"), key="row_key").where("row_key = component_id")
-             .select("row_key").distinct())
-    return keyed.join(first, "row_key", "left_semi").dropDuplicates(["row_key"]).select(*docs.columns)
+    key = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64("text").alias("hash"))
+    first = (link_documents(docs.select(key.alias("key"), "text"), key="key").where("key = component_id")
+             .select(F.col("key").alias("first")).distinct())
+    keyed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), key.alias("key"))
+    return keyed.join(first, F.col("key") == F.col("first"), "left_semi").dropDuplicates(["key"]).select("row.*")
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Cut passages of 20 words that an earlier document or place has. Texts without any
-    stay as they are; documents of which nothing is left go."""
-    cut = remove_repeats(docs)
-    text = F.when(F.col("n_removed") > 0, F.col("kept")).otherwise(F.col("text"))
-    changed = {"text": text, "n_chars": F.when(F.col("n_removed") > 0, F.length("kept").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars"))}
-    return cut.where("n_removed = 0 OR n_removed < n_words").select(*[changed.get(c, F.col(c)).alias(c) for c in docs.columns])
+    stay as they are, also NULL and empty ones; documents of which nothing is left go.
+    ``n_chars``, where there is one, is that of the new text."""
+    prepare(spark)
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    given = F.struct(*[F.col(f"`{c}`") for c in others]) if others else F.lit(None)
+    cut = remove_repeats(docs.select("doc_id", "text", given.alias("given")))
+    when_cut = lambda new, old: F.when(F.col("n_removed") > 0, new).otherwise(old)
+    columns = {c: F.col(f"given.`{c}`") for c in others} | {"doc_id": F.col("doc_id"), "text": when_cut(F.col("kept"), F.col("text"))}
+    if "n_chars" in others:
+        columns["n_chars"] = when_cut(F.length("kept").cast(docs.schema["n_chars"].dataType), columns["n_chars"])
+    return cut.where("n_removed = 0 OR n_removed < n_words").select(*[columns[c].alias(c) for c in docs.columns])
 
 
 def mix(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Take documents so that the sources' words are as 1 : 2 : 3; some come up to three times."""
+    """Take documents so that the sources' words are as 1 : 2 : 3; some come up to three
+    times. Texts without a word have no share and go."""
+    prepare(spark)
     return mix_documents(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Pack the documents into sequences of 2048 tokens."""
+    """Pack the documents into sequences of 2048 tokens. A NULL text is an empty one."""
+    prepare(spark)
     return pack_documents(docs, TOKENIZER)
 
 
