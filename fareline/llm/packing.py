@@ -23,9 +23,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Distinct words whose ids a task remembers between batches.
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 #: Texts are tokenised in slices of about so many bytes, to bound a task's memory.
-SLICE_BYTES = 6 << 20
+SLICE_BYTES = 2 << 20
 SALTS = 4096
 #: How the vocabulary splits a text before it merges bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
