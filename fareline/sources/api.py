@@ -1,10 +1,10 @@
 """The paged ride API: fetching pages and turning page bodies into rides.
 
 Pages are numbered from 1; each holds a JSON array of ride records and a run
-of pages ends at the first empty page. :class:`PagedJsonDataSource` fetches a
-run of pages in parallel (one input partition per page range) as
-``(page_number, body)`` rows; :func:`ride_records` turns landed pages into one
-typed row per record with snake_case names.
+of pages ends at the first empty page. :func:`land_new_pages` stores the pages
+that are new since its last run, fetched by the executors;
+:func:`ride_records` turns stored pages into one typed row per record with
+snake_case names, and :func:`load_new_rides` does both.
 """
 
 from __future__ import annotations
@@ -13,15 +13,17 @@ import json
 import re
 import urllib.error
 import urllib.request
-from concurrent.futures import ThreadPoolExecutor
+import uuid
+from collections.abc import Callable, Iterator, Sequence
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from ..functions import parse_timestamp
 from ..schemas import API_RIDE_FIELDS
+from .versions import Version
 
 _CAPITAL_AFTER_LOWER = re.compile(r"(?<=[a-z0-9])([A-Z])")
 _REPEATED_UNDERSCORES = re.compile(r"_+")
@@ -37,14 +39,14 @@ def snake_case(name: str) -> str:
 _TIME_FIELDS = ("Trip_Pickup_DateTime", "Trip_Dropoff_DateTime")
 
 
-def ride_records(pages: DataFrame, body: str = "body", page: str = "page_number") -> DataFrame:
+def ride_records(pages: DataFrame, body: str = "body", page: str = "page_number", keep: Sequence[str] = ()) -> DataFrame:
     """One row per record of every page (a record repeated on two pages gives
-    two rows), with snake_case names, timestamps for the trip times and the
-    source page number."""
-    records = pages.select(F.col(page).cast("long").alias("page_number"),
+    two rows), with snake_case names, timestamps for the trip times, the
+    source page number and the page's columns ``keep``."""
+    records = pages.select(F.col(page).cast("long").alias("page_number"), *keep,
                            F.explode(F.from_json(F.col(body), T.ArrayType(API_RIDE_FIELDS)))
                            .alias("r"))
-    cols = [F.col("page_number")]
+    cols = [F.col("page_number"), *map(F.col, keep)]
     for field in API_RIDE_FIELDS.fields:
         value = F.col(f"r.{field.name}")
         if field.name in _TIME_FIELDS:
@@ -53,97 +55,106 @@ def ride_records(pages: DataFrame, body: str = "body", page: str = "page_number"
     return records.select(*cols)
 
 
-# -- fetching pages over HTTP (or file:// for tests) ----------------------------------
+# -- fetching pages --------------------------------------------------------------------
 
-def fetch_page(url_template: str, page: int, timeout: float = 30.0) -> str:
-    """Body text of one page; ``url_template`` holds ``{page}``."""
-    with urllib.request.urlopen(url_template.format(page=page), timeout=timeout) as resp:
-        return resp.read().decode("utf-8")
+#: Pages that one task fetches in turn, and tasks at once when a long run is read.
+PAGES_PER_TASK = 16
+MAX_TASKS = 256
+_END = "end"
+_PAGES = "page_number long, body string, records long, block string"
 
 
-def _is_empty(body: str) -> bool:
-    data = json.loads(body)
-    return not data
-
-
-def _page_is_empty(url_template: str, page: int) -> bool:
-    """True for an empty page; a page that does not exist ends the run too."""
+def fetch_page(url: str, timeout: float = 30.0) -> str | None:
+    """Body text at ``url`` (http or file), None if there is no such page."""
     try:
-        return _is_empty(fetch_page(url_template, page))
+        with urllib.request.urlopen(url, timeout=timeout) as response:
+            return response.read().decode("utf-8")
     except urllib.error.HTTPError as e:
         if e.code == 404:
-            return True
+            return None
         raise
     except urllib.error.URLError as e:
         if isinstance(e.reason, FileNotFoundError):
-            return True
+            return None
         raise
 
 
-def last_page(url_template: str, base_page: int = 1, at_once: int = 16) -> int:
-    """Number of the page before the first empty one from ``base_page`` on
-    (``base_page - 1`` when that one is empty).
-
-    Probes ``at_once`` pages in parallel and goes no further than the block
-    with the first empty page; the pages themselves are fetched by the executors.
+def _fetch_blocks(url: str, fetch: Callable[[str], str | None], grown_page: int, seen: int, load: str):
+    """Rows of the pages whose numbers come in, one at a time, up to the first empty one, which
+    gets a row with no body in a block marked as the end. Of ``grown_page`` only the records
+    after the first ``seen`` count."""
+    schema = pa.schema([("page_number", pa.int64()), ("body", pa.string()), ("records", pa.int64()), ("block", pa.string())])
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, ended = None, False
+        for page in (number for batch in batches for number in batch["id"].to_pylist()):
+            block = block or f"{page:012d}-{load}"
+            if ended:
+                continue
+            body = fetch(url.format(page=page))
+            records = json.loads(body) if body else []
+            if not isinstance(records, list):
+                raise ValueError(f"page {page} of {url} is no list of records")
+            row = {"page_number": page, "body": body, "records": len(records), "block": block}
+            if page == grown_page:
+                if len(records) <= seen:
+                    continue
+                row["body"] = json.dumps(records[seen:])
+            elif not records:
+                row |= {"body": None, "block": f"{page:012d}-{_END}"}
+                ended = True
+            yield pa.RecordBatch.from_pylist([row], schema)
+
+    return rows
+
+
+def land_new_pages(spark: SparkSession, url: str, root: str, base_page: int = 1, page_size: int = 1000,
+                   pages_per_task: int = PAGES_PER_TASK, fetch: Callable[[str], str | None] = fetch_page) -> Version:
+    """Store the pages of ``url`` (which holds ``{page}``) that ``root`` doesn't have yet.
+
+    Tasks fetch blocks of pages, and each stops at its first empty page. While none is found,
+    the next step takes twice as many blocks. What lies behind the first empty page is not
+    kept. Every step is stored before the next, so a run that breaks off goes on from there,
+    and no page is fetched twice, except the last one if it had fewer than ``page_size``
+    records: those added to it since are stored as a row of their own.
+
+    ``fetch`` returns the body of a URL, or None if there is no such page. Give your own for an
+    API that wants a key or a pause between calls.
     """
-    with ThreadPoolExecutor(max_workers=at_once) as pool:
-        first = base_page
-        while True:
-            empty = list(pool.map(lambda page: _page_is_empty(url_template, page), range(first, first + at_once)))
-            if any(empty):
-                return first + empty.index(True) - 1
-            first += at_once
-
-
-class _PageRange(InputPartition):
-    def __init__(self, first: int, last: int):
-        super().__init__((first, last))
-        self.first = first
-        self.last = last
-
-
-class _PagedReader(DataSourceReader):
-    def __init__(self, options: dict[str, str]):
-        self.url = options["url"]
-        self.base_page = int(options.get("base_page", "1"))
-        self.pages_per_partition = int(options.get("pages_per_partition", "16"))
-
-    def partitions(self):
-        last = last_page(self.url, self.base_page)
-        out = []
-        first = self.base_page
-        while first <= last:
-            end = min(last, first + self.pages_per_partition - 1)
-            out.append(_PageRange(first, end))
-            first = end + 1
-        return out or [_PageRange(self.base_page, self.base_page - 1)]
-
-    def read(self, partition):
-        for page in range(partition.first, partition.last + 1):
-            yield (page, fetch_page(self.url, page))
-
-
-class PagedJsonDataSource(DataSource):
-    """``spark.read.format("paged_json").option("url", ".../rides?page={page}")``
-
-    Options: ``url`` (with ``{page}``), ``base_page`` (default 1) and
-    ``pages_per_partition`` (default 16). Rows are (page_number, body).
-    """
-
-    @classmethod
-    def name(cls) -> str:
-        return "paged_json"
-
-    def schema(self) -> str:
-        return "page_number long, body string"
-
-    def reader(self, schema):
-        return _PagedReader(dict(self.options))
-
-
-def read_paged_json(spark, url: str, base_page: int = 1, pages_per_partition: int = 16) -> DataFrame:
-    """Fetch a run of pages in parallel; rows are (page_number, body)."""
-    spark.dataSource.register(PagedJsonDataSource)
-    return (spark.read.format("paged_json").option("url", url).option("base_page", str(base_page))
-            .option("pages_per_partition", str(pages_per_partition)).load())
+    stored, tasks = Version(spark, root), 1
+    pages = stored.read("pages")
+    last = pages.agg(F.max(F.struct("page_number", "records")).alias("last")).first()["last"] if pages else None
+    grown, seen = (last["page_number"], last["records"]) if last and last["records"] < page_size else (base_page - 1, 0)
+    first = grown if seen else last["page_number"] + 1 if last else base_page
+    while True:
+        load, after = uuid.uuid4().hex, first + tasks * pages_per_task
+        rows = spark.range(first, after, 1, tasks).mapInArrow(_fetch_blocks(url, fetch, grown, seen, load), _PAGES)
+        earlier = stored.parts("pages")
+        stored.replace("pages", rows, F.col("block"), [])
+        blocks = {block: int(block.split("-")[0]) for block in stored.parts("pages") - earlier}
+        end = min((page for block, page in blocks.items() if block.endswith(_END)), default=None)
+        if end is not None:
+            stored.drop("pages", [block for block, page in blocks.items() if page >= end])
+        if stored.parts("pages") != earlier:
+            stored = stored.commit(load)
+        if end is not None:
+            return stored
+        first, tasks = after, min(2 * tasks, MAX_TASKS)
+
+
+def load_new_rides(spark: SparkSession, url: str, root: str, **options) -> DataFrame:
+    """Fetch what is new at ``url``, append its rides to the table ``rides`` under ``root`` and
+    return them. Takes the options of :func:`land_new_pages`. Rides of pages that an earlier
+    run stored, but had no time to load, are loaded now."""
+    stored = land_new_pages(spark, url, root, **options)
+    blocks = stored.parts("pages") - stored.parts("rides")
+    if not blocks:
+        return ride_records(spark.createDataFrame([], _PAGES))
+    stored.replace("rides", ride_records(stored.read("pages", blocks), keep=["block"]), F.col("block"), [])
+    return stored.commit(uuid.uuid4().hex).read("rides", blocks).drop("block")
+
+
+def read_rides(spark: SparkSession, root: str) -> DataFrame:
+    """All rides that :func:`load_new_rides` has loaded under ``root``."""
+    rides = Version(spark, root).read("rides")
+    return rides.drop("block") if rides else ride_records(spark.createDataFrame([], _PAGES))

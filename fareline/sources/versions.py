@@ -47,12 +47,16 @@ class Version:
         """Let ``rows`` be all there is in ``parts`` of the table; ``part`` tells where each belongs."""
         folder = f"{name}/{uuid.uuid4().hex}"
         rows.withColumn(_PART, part).hint("rebalance", _PART).write.partitionBy(_PART).parquet(f"{self.root}/{folder}")
-        for old in parts:
-            self.folders.pop((name, old), None)
+        self.drop(name, parts)
         for found in names_in(self.spark, f"{self.root}/{folder}"):
             if found.startswith(f"{_PART}="):
                 self.folders[name, found[len(_PART) + 1:]] = f"{folder}/{found}"
 
+    def drop(self, name: str, parts: Iterable[str]) -> None:
+        """Leave ``parts`` of the table out. Their files stay for readers of earlier versions."""
+        for old in parts:
+            self.folders.pop((name, old), None)
+
     def commit(self, load: str) -> Version:
         """Make this the next version. Fails if another run has made one meanwhile."""
         rows = [(name, part, folder, load) for (name, part), folder in sorted(self.folders.items())]

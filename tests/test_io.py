@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from fareline.jobs import ingest
-from fareline.sources.api import read_paged_json, ride_records, snake_case
+from fareline.sources.api import fetch_page, load_new_rides, read_rides, snake_case
 
 from .conftest import data_dir
 
@@ -73,18 +73,46 @@ def test_land_yellow_reports_missing_months(spark):
     assert got == {"2021-03": ("landed", 1, 1), "2021-04": ("missing", 0, 0)}
 
 
-def test_paged_source_reads_every_page_of_the_run(spark):
+def test_api_pages_are_fetched_once_and_only_new_ones_later(spark):
     folder = tempfile.mkdtemp(prefix="pages-")
-    # Made-up ride records: pages of 2, 2 and 1 records, then an empty page.
-    pages = [[{"Trip_Pickup_DateTime": "2009-06-01 10:00:00", "Fare_Amt": float(p * 10 + i)} for i in range(n)]
-             for p, n in enumerate([2, 2, 1])] + [[]]
-    for number, records in enumerate(pages, start=1):
-        with open(os.path.join(folder, f"page-{number}.json"), "w") as fh:
-            json.dump(records, fh)
-    fetched = read_paged_json(spark, "file://" + folder + "/page-{page}.json", pages_per_partition=2)
-    rides = ride_records(fetched)
-    assert rides.count() == 5
-    assert sorted(r.page_number for r in rides.collect()) == [1, 1, 2, 2, 3]
+    log = os.path.join(folder, "log")
+
+    def put(page: int, fares: list[int]) -> None:  # made-up ride records
+        with open(os.path.join(folder, f"page-{page}.json"), "w") as fh:
+            json.dump([{"Trip_Pickup_DateTime": "2009-06-01 10:00:00", "Fare_Amt": float(f)} for f in fares], fh)
+
+    def fetch(url: str) -> str | None:
+        with open(log, "a") as fh:
+            fh.write(url.rsplit("-", 1)[1].split(".")[0] + "\n")
+        return fetch_page(url)
+
+    def run() -> tuple[list[tuple[int, float]], list[int]]:
+        open(log, "w").close()
+        rides = load_new_rides(spark, f"file://{folder}/page-{{page}}.json", f"{folder}/store", page_size=2, pages_per_task=2, fetch=fetch)
+        found = sorted((r.page_number, r.fare_amt) for r in rides.collect())
+        with open(log) as fh:
+            return found, sorted(map(int, fh))
+
+    assert run() == ([], [1])
+    for page in range(1, 6):
+        put(page, [2 * page, 2 * page + 1] if page < 5 else [10])
+    put(6, [])
+    put(7, [99])  # behind the end of the run
+    first = [(n // 2, float(n)) for n in range(2, 11)]
+    # Blocks of two pages: 1-2, then 3-4 and 5-6.
+    assert run() == (first, [1, 2, 3, 4, 5, 6])
+    # Only the last page, which was not full, can have grown.
+    assert run() == ([], [5, 6])
+    put(5, [10, 11])
+    put(6, [12, 13])
+    os.remove(os.path.join(folder, "page-7.json"))
+    # After blocks 5-6 come two at once, 7-8 and 9-10, which both end at their first page.
+    assert run() == ([(5, 11.0), (6, 12.0), (6, 13.0)], [5, 6, 7, 9])
+    assert run() == ([], [7])
+    assert sorted(r.fare_amt for r in read_rides(spark, f"{folder}/store").collect()) == [float(n) for n in range(2, 14)]
+
+
+def test_names_of_ride_fields():
     assert snake_case("Trip_Pickup_DateTime") == "trip_pickup_date_time"
     assert snake_case("End_Lat") == "end_lat" and snake_case("vendor_name") == "vendor_name"
 
