@@ -2,54 +2,87 @@
 idempotent appends.
 
 Both are meant for ``foreachBatch``: replaying a micro-batch leaves the
-table unchanged. A keyed table never rewrites what an earlier batch has
-stored, so a crash during a write loses nothing: the replay replaces the
-folder of that batch, and readers take the newest row of each key.
+table unchanged. A keyed table never rewrites what is stored: each batch
+writes a new folder and then, in one step, a list of the folders that are
+valid from now on. Readers go by the newest list, so they see the table as of
+one batch, also while others write or merge, and a write that breaks off
+changes nothing.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..sources.storage import finished_folders, path_exists
+from ..sources.storage import names_in, path_exists, read_note, remove, write_note
 
 #: Every so many batches the newest rows of all keys are stored together, so that
-#: readers need not go further back. Folders before the last such one are unused.
+#: readers need not go further back.
 MERGE_EVERY = 100
+#: Seconds for which folders and lists stay after newer ones have replaced them, so that
+#: queries that read them can end.
+KEEP_REPLACED = 3600.0
 _BATCH = "__batch"
 
+# What this run has written, and since when it has been replaced (None: still valid).
+_written: dict[str, float | None] = {}
+
 
 def upsert(batch: DataFrame, batch_id: int, path: str, keys: Sequence[str]) -> None:
     """Store ``batch`` as change number ``batch_id`` of the keyed table at ``path``.
 
-    The batch is computed and written once; it must hold a key at most once.
+    The batch is computed and written once; it must hold a key at most once. Folders that
+    this run has written are deleted some time after they were replaced
+    (``KEEP_REPLACED``); those of earlier runs are left alone.
     """
-    rows, kind = batch.withColumn(_BATCH, F.lit(batch_id).cast("long")), "changes"
-    if batch_id and batch_id % MERGE_EVERY == 0:
-        earlier = _stored(batch.sparkSession, path, batch_id)
-        rows, kind = (_newest(earlier.unionByName(rows), keys) if earlier else rows), "merged"
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(f"{path}/{kind}/{batch_id:012d}")
+    spark = batch.sparkSession
+    lists = names_in(spark, f"{path}/versions")
+    earlier = _folders(spark, path, [n for n in lists if int(n.split("-")[0]) < batch_id])
+    rows, folder = batch.withColumn(_BATCH, F.lit(batch_id).cast("long")), f"{path}/rows/{batch_id:012d}-{uuid.uuid4().hex}"
+    kept = earlier
+    if batch_id and batch_id % MERGE_EVERY == 0 and earlier:
+        rows, kept = _newest(_read(spark, path, earlier).unionByName(rows), keys), []
+    rows.write.parquet(folder)
+    # A replayed batch gets a list that sorts behind that of its first run.
+    attempt = sum(n.startswith(f"{batch_id:012d}-") for n in lists)
+    version = f"{path}/versions/{batch_id:012d}-{attempt:06d}"
+    valid = [*kept, folder.removeprefix(f"{path}/")]
+    write_note(spark, version, "\n".join(valid))
+    _written.update({folder: None, version: None})
+    _clean_up(spark, path, {version, *[f"{path}/{name}" for name in valid]})
+
+
+def _clean_up(spark: SparkSession, path: str, valid: set[str]) -> None:
+    """Delete what this run has written to the table at ``path`` and has been replaced for long enough."""
+    now = time.monotonic()
+    for name, since in [(n, s) for n, s in _written.items() if n.startswith(f"{path}/") and n not in valid]:
+        if since is None:
+            _written[name] = since = now
+        if now - since >= KEEP_REPLACED:
+            remove(spark, name)
+            del _written[name]
 
 
 def read_keyed(spark: SparkSession, path: str, keys: Sequence[str], schema: str) -> DataFrame:
     """The newest row of each key (NULL-safe) in the keyed table at ``path``."""
-    rows = _stored(spark, path)
-    if rows is None:
+    folders = _folders(spark, path, names_in(spark, f"{path}/versions"))
+    if not folders:
         return spark.createDataFrame([], schema)
-    return _newest(rows, keys).drop(_BATCH)
+    return _newest(_read(spark, path, folders), keys).drop(_BATCH)
+
+
+def _folders(spark: SparkSession, path: str, lists: Sequence[str]) -> list[str]:
+    """Folders that are valid by the newest of ``lists``."""
+    finished = [n for n in lists if not n.endswith(".draft")]
+    return read_note(spark, f"{path}/versions/{max(finished)}").split("\n") if finished else []
 
 
-def _stored(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
-    """Rows of the last merged folder and of all changes after it."""
-    earlier = lambda kind: [n for n in finished_folders(spark, f"{path}/{kind}") if before is None or int(n) < before]
-    merged = max(earlier("merged"), default="")
-    folders = [f"{path}/changes/{n}" for n in earlier("changes") if n > merged]
-    if merged:
-        folders.append(f"{path}/merged/{merged}")
-    return spark.read.parquet(*folders) if folders else None
+def _read(spark: SparkSession, path: str, folders: Sequence[str]) -> DataFrame:
+    return spark.read.parquet(*[f"{path}/{name}" for name in folders])
 
 
 def _newest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

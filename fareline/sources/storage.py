@@ -50,6 +50,34 @@ def finished_folders(spark: SparkSession, path: str) -> list[str]:
     return [n for n in names_in(spark, path) if is_complete(spark, f"{path}/{n}")]
 
 
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file that is seen whole or not at all; ``path`` must be new."""
+    fs, target = _fs_and_path(spark, path)
+    draft = target.suffix(".draft")
+    out = fs.create(draft, True)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+    if not fs.rename(draft, target):
+        raise FileExistsError(path)
+
+
+def read_note(spark: SparkSession, path: str) -> str:
+    fs, p = _fs_and_path(spark, path)
+    stream = fs.open(p)
+    try:
+        return bytes(stream.readAllBytes()).decode("utf-8")
+    finally:
+        stream.close()
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a file or folder. Only for what the caller itself has written."""
+    fs, p = _fs_and_path(spark, path)
+    fs.delete(p, True)
+
+
 def write_table(df: DataFrame, path: str, mode: str = "overwrite",
                 partition_by: Iterable[str] | None = None, fmt: str = "parquet",
                 options: dict[str, str] | None = None) -> None:

@@ -95,13 +95,32 @@ def test_upsert_replay_leaves_table_unchanged(spark, monkeypatch):
         for _ in range(2):
             upsert(spark.createDataFrame(rows, kind), i, path, keys)
             assert {tuple(r) for r in read_keyed(spark, path, keys, kind).collect()} == set(want.values())
-    # A batch whose write broke off does not count, and its replay replaces it.
-    os.remove(os.path.join(path, "changes", f"{3:012d}", "_SUCCESS"))
+    # A batch whose write broke off before it was listed does not count, and its replay replaces it.
+    for name in os.listdir(os.path.join(path, "versions")):
+        if f"{3:012d}" in name:
+            os.remove(os.path.join(path, "versions", name))
     assert (2, 3, 1) in {tuple(r) for r in read_keyed(spark, path, keys, kind).collect()}
     upsert(spark.createDataFrame(batches[3], kind), 3, path, keys)
     assert {tuple(r) for r in read_keyed(spark, path, keys, kind).collect()} == set(want.values())
 
 
+def test_readers_of_a_keyed_table_keep_their_version_until_it_is_cleaned_up(spark, monkeypatch):
+    monkeypatch.setattr(keyed, "MERGE_EVERY", 2)
+    path, kind = os.path.join(tempfile.mkdtemp(prefix="versions-"), "t"), "a int, n long"
+    folders = lambda: len(os.listdir(os.path.join(path, "rows")))
+    put = lambda number: upsert(spark.createDataFrame([(1, number), (number + 2, number)], kind), number, path, ["a"])
+    put(0), put(1)
+    before = read_keyed(spark, path, ["a"], kind)
+    put(2)  # merges all rows into one folder
+    assert sorted(map(tuple, before.collect())) == [(1, 1), (2, 0), (3, 1)]
+    want = [(1, 2), (2, 0), (3, 1), (4, 2)]
+    assert sorted(map(tuple, read_keyed(spark, path, ["a"], kind).collect())) == want and folders() == 3
+    monkeypatch.setattr(keyed, "KEEP_REPLACED", 0.0)
+    put(3)
+    assert folders() == 2 and len([n for n in os.listdir(os.path.join(path, "versions")) if not n.startswith(".")]) == 1
+    assert sorted(map(tuple, read_keyed(spark, path, ["a"], kind).collect())) == [(1, 3), *want[1:], (5, 3)]
+
+
 def test_sessions_hold_every_trip_once_after_several_runs(spark):
     source = tempfile.mkdtemp(prefix="topic-")
     folder = os.path.join(source, "trip_messages.parquet")
