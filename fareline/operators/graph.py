@@ -12,7 +12,7 @@ from ..session import session_settings
 MAX_BROADCAST_NODES = 2_000_000
 
 
-def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12,
+def weighted_pagerank(edges: DataFrame, damping: float = 0.85, rel_error: float = 1e-6,
                       max_iter: int = 400, check_every: int = 10) -> DataFrame:
     """Stationary ranks of the random surfer over weighted directed edges.
 
@@ -29,9 +29,12 @@ def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-1
     are stored hash-partitioned by destination, so a step is a broadcast join
     with the (size-checked) rank vector and a per-destination sum that needs
     no shuffle. Steps are chained lazily and checkpointed every
-    ``check_every`` steps, which cuts the lineage and measures the L1 change;
-    iteration stops once it is below ``tol`` and raises ``ArithmeticError``
-    if ``max_iter`` steps do not get there.
+    ``check_every`` steps, which cuts the lineage and measures the L1 change.
+    ``k`` steps shrink the distance to the solution by ``damping ** k`` at
+    least, so the change over them bounds what is left; as no rank is below
+    the teleport, iteration stops once every rank is within ``rel_error`` of
+    its value, and raises ``ArithmeticError`` if ``max_iter`` steps do not
+    get there.
     """
     spark = edges.sparkSession
     e = edges.groupBy("src", "dst").agg(F.sum("weight").cast("double").alias("weight"))
@@ -56,6 +59,9 @@ def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-1
 
     x = nodes.select("id", F.lit(1.0 / n).alias("rank"))
     done = 0
+    shrunk = damping ** check_every
+    # Half of the error is left for the division by the sum of ranks.
+    enough = rel_error / 2 * teleport * (1 - shrunk) / shrunk if shrunk else float("inf")
     # The iterated data keep one fixed size, so run-time re-planning only
     # adds latency to every step.
     with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
@@ -67,7 +73,7 @@ def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-1
             x = x.checkpoint(eager=True)
             change = (x.join(previous.withColumnRenamed("rank", "__prev"), "id")
                       .agg(F.sum(F.abs(F.col("rank") - F.col("__prev")))).first()[0])
-            if change is not None and change < tol:
+            if change is not None and change < enough:
                 break
         else:
             raise ArithmeticError(f"ranks still change by {change} after {max_iter} steps")

@@ -64,9 +64,13 @@ def off_month_file_rows(yellow: DataFrame, green: DataFrame, fhv: DataFrame) ->
 
 def _duplicate_counts(service: str, rows: DataFrame, vendor, pickup) -> DataFrame:
     """raw rows, distinct (vendor, pickup) and distinct whole rows, in two
-    grouped passes: copies collapse map-side in the first."""
-    whole = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("__n"))
-    keyed = whole.select(vendor.alias("__v"), pickup.alias("__p"), "__n")
+    grouped passes: copies collapse map-side in the first. Only the key and a
+    128-bit hash of each row are shuffled."""
+    # The hash passes over NULLs, so it needs to be told where they are.
+    columns = [rows[c] for c in rows.columns]
+    row = [F.concat(*[F.when(c.isNull(), "1").otherwise("0") for c in columns]), *columns]
+    keyed = (rows.select(vendor.alias("__v"), pickup.alias("__p"), F.xxhash64(*row).alias("__h1"), F.xxhash64(F.lit(1), *row).alias("__h2"))
+             .groupBy("__v", "__p", "__h1", "__h2").agg(F.count(F.lit(1)).alias("__n")))
     per_key = keyed.groupBy("__v", "__p").agg(F.sum("__n").alias("__rows"), F.count(F.lit(1)).alias("__whole"))
     return per_key.agg(
         F.sum("__rows").alias("raw_rows"), F.count(F.lit(1)).alias("staged_rows"),

@@ -92,22 +92,21 @@ def route_durations(fhv_core: DataFrame) -> DataFrame:
     return fhv_core.withColumn("trip_duration", diff_seconds("pickup_datetime", "dropoff_datetime"))
 
 
-def route_travel_time_p90(fhv_core: DataFrame, collapse: bool = False, exact: bool = True) -> DataFrame:
+def route_travel_time_p90(fhv_core: DataFrame, collapse: bool = False, exact: bool = True,
+                          groups: DataFrame | None = None) -> DataFrame:
     """p90 of for-hire travel seconds per year, month and zone-id pair.
 
     No duration is filtered out; a NULL drop-off gives a NULL duration that the
     percentile ignores. Unless ``collapse``, every trip row carries its group's
-    value and the zone names of its pair.
+    value and the zone names of its pair. ``groups`` may hold the collapsed result
+    if it is stored already.
     """
-    d = route_durations(fhv_core)
-    if collapse:
-        # Zone names depend only on the ids, so grouping by them too keeps
-        # the groups and carries the names without a second pass.
-        keys = _ROUTE_KEYS + ["pickup_zone", "dropoff_zone"]
-        out = group_percentiles(d, F.col("trip_duration"), keys, (0.9,), ("p90",), exact=exact)
-    else:
-        groups = group_percentiles(d, F.col("trip_duration"), _ROUTE_KEYS, (0.9,), ("p90",), exact=exact)
-        out = attach_to_rows(d.select(*_ROUTE_KEYS, "pickup_zone", "dropoff_zone"), groups, _ROUTE_KEYS)
+    # Zone names depend only on the ids, so grouping by them too keeps
+    # the groups and carries the names without a second pass.
+    keys = _ROUTE_KEYS + ["pickup_zone", "dropoff_zone"]
+    out = groups or group_percentiles(route_durations(fhv_core), F.col("trip_duration"), keys, (0.9,), ("p90",), exact=exact)
+    if not collapse:
+        out = attach_to_rows(fhv_core.select(*keys), out, keys)
     return out.select(*_ROUTE_KEYS, "pickup_zone", "dropoff_zone", "p90")
 
 

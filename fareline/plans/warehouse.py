@@ -136,7 +136,7 @@ class Warehouse:
         if collapse:
             return self._table("fct_route_travel_time_p90",
                                lambda: marts.route_travel_time_p90(self.fhv_trips_core(), collapse=True))
-        return marts.route_travel_time_p90(self.fhv_trips_core(), collapse=False)
+        return marts.route_travel_time_p90(self.fhv_trips_core(), groups=self.route_travel_time_p90(collapse=True))
 
     def daily_totals(self) -> DataFrame:
         return self._table("daily_totals", lambda: summaries.daily_totals(self.fact_trips()))

@@ -6,8 +6,8 @@ from __future__ import annotations
 import os
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions import strip_compression_suffix
+from ..session import session_settings
 from .storage import is_directory
 
 MIB = 1024 * 1024
@@ -32,17 +33,32 @@ def scan_csv(spark: SparkSession, paths: str | Sequence[str], column_types: Mapp
     Gzip files do not split: each one is a single task. The source file name
     (without a compression suffix) is kept in ``file_name_column``.
     """
-    files = spark.read.text(list(paths) if not isinstance(paths, str) else paths).inputFiles()
-    with ThreadPoolExecutor(max_workers=8) as pool:  # reads one line of each file
-        headers = list(pool.map(lambda f: tuple(spark.read.option("header", "true").csv(f).columns), files))
-    groups: dict[tuple[str, ...], list[str]] = {}
-    for header, file in zip(headers, files, strict=True):
+    groups: dict[str, list[str]] = {}
+    for file, header in _first_lines(spark, paths).items():
         groups.setdefault(header, []).append(file)
     base = paths if isinstance(paths, str) and is_directory(spark, paths) else None
     parts = [_scan_same_header(spark, group, column_types or {}, file_name_column, base) for group in groups.values()]
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
 
+def _first_lines(spark: SparkSession, paths: str | Sequence[str]) -> dict[str, str]:
+    """The first line of every file ('' if it has none), read in one job: each task opens one
+    piece of a file and stops after its first rows."""
+    def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                yield batch.slice(0, 1)
+                return
+
+    whole = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    with session_settings(spark, {"spark.sql.files.openCostInBytes": whole}):  # so that no task gets two files
+        text = spark.read.text(list(paths) if not isinstance(paths, str) else paths)
+        lines = (text.select(F.input_file_name().alias("file"), F.col("_metadata.file_block_start").alias("start"), "value")
+                 .mapInArrow(first, "file string, start long, value string").where("start = 0").collect())
+    found = dict.fromkeys(text.inputFiles(), "") | {r["file"]: r["value"] for r in lines}
+    return {unquote(file): line for file, line in found.items()}
+
+
 def _scan_same_header(spark: SparkSession, files: list[str], column_types: Mapping[str, str],
                       file_name_column: str | None, base: str | None) -> DataFrame:
     reader = spark.read.option("header", "true").option("inferSchema", "false")
