@@ -35,11 +35,11 @@ def _code_fingerprint() -> str:
     import inspect
 
     from ..operators import upsert
-    from ..streaming import messages
+    from ..streaming import messages, sessions
     from .. import __version__
     digest = hashlib.sha1()
     try:
-        for module in (messages, P, upsert):
+        for module in (messages, sessions, P, upsert):
             digest.update(inspect.getsource(module).encode("utf-8"))
     except (OSError, TypeError):
         # Installed without sources: fall back to the package version.
@@ -129,25 +129,20 @@ def stream_route_windows(spark: SparkSession, source_dir: str, size: str = "5 mi
 
 
 def stream_route_sessions(spark: SparkSession, source_dir: str, gap: str = "5 minutes",
-                          watermark: str = "5 seconds", include_open: bool = True,
+                          watermark: str = "5 seconds", trigger: str = P.AVAILABLE_NOW,
                           bootstrap_servers: str | None = None, jdbc_url: str | None = None) -> DataFrame:
-    """Trip sessions per route (gap ``gap``). Sessions are stored as they close; with
-    ``include_open`` those still open when the input is exhausted are returned too, so
-    the result covers every record processed. ``bootstrap_servers`` names a broker to
-    read the topic from, and ``jdbc_url`` a database that takes the tables
-    ``route_sessions`` and ``route_sessions_open``."""
+    """Trip sessions per route (gap ``gap``), those still open included. They never
+    overlap: a trip that comes late, but within the watermark, corrects the stored
+    sessions. ``trigger``, ``bootstrap_servers`` and ``jdbc_url`` are as for
+    :func:`stream_route_windows`; the database table is ``route_sessions``."""
     root = _root(spark, source_dir, "route_sessions")
-    trips = _landed_stream(spark, source_dir, bootstrap_servers=bootstrap_servers)
+    trips = _landed_stream(spark, source_dir, trigger, bootstrap_servers)
     target, checkpoint = ("route_sessions", f"{root}/_checkpoint_jdbc") if jdbc_url else (f"{root}/table", f"{root}/_checkpoint")
-    unfinished = f"{target}_open"
     with path_lock(checkpoint):
-        query = P.route_sessions(trips, target, checkpoint, gap=gap, watermark=watermark, jdbc_url=jdbc_url)
-        P.store_open_sessions(spark, checkpoint, unfinished, jdbc_url)
-    P.record_metrics(spark, f"{root}/_metrics", "route_sessions", query)
-    closed = _keyed(spark, target, P.ROUTE_KEYS, _ROUTE_SCHEMA, jdbc_url)
-    if not include_open:
-        return closed
-    return closed.unionByName(jdbc.read_table(spark, jdbc_url, unfinished) if jdbc_url else _read(spark, unfinished, _ROUTE_SCHEMA))
+        query = P.route_sessions(trips, target, checkpoint, trigger=trigger, gap=gap, watermark=watermark, jdbc_url=jdbc_url)
+    if trigger == P.AVAILABLE_NOW:
+        P.record_metrics(spark, f"{root}/_metrics", "route_sessions", query)
+    return _keyed(spark, target, P.ROUTE_KEYS, _ROUTE_SCHEMA, jdbc_url).where("trip_count > 0")
 
 
 def stream_hourly_zone_pickups(spark: SparkSession, source_dir: str) -> DataFrame:

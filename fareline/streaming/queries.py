@@ -21,9 +21,10 @@ from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 from ..functions import nan_to_null
 from ..operators.upsert import append_new, upsert
-from ..sources.jdbc import merge_into, replace_table
-from ..sources.storage import path_exists
+from ..session import session_settings
+from ..sources.jdbc import merge_into
 from .messages import QUARANTINE_COLUMNS, TRIP_COLUMNS, parse_messages
+from .sessions import STATE_SETTINGS, corrected_sessions
 
 log = logging.getLogger(__name__)
 
@@ -161,40 +162,19 @@ def route_windows(trips: DataFrame, target: str, checkpoint: str, trigger: str =
 def route_sessions(trips: DataFrame, target: str, checkpoint: str, trigger: str = AVAILABLE_NOW,
                    gap: str = "5 minutes", watermark: str = "5 seconds",
                    jdbc_url: str | None = None) -> StreamingQuery:
-    """Session windows of trips per route (gap ``gap``), written once each
-    session closes (append mode) and upserted by (route, session start)."""
+    """Sessions of trips per route (drop-offs at most ``gap`` apart), upserted by
+    (route, session start) as they change. A trip is late if a session of it alone
+    would have ended before the watermark. A session that has become part of an
+    earlier one stays as a row with a ``trip_count`` of 0, for readers to leave out."""
     event = "lpep_dropoff_datetime"
-    agg = (trips.withWatermark(event, watermark)
-           .groupBy("PULocationID", "DOLocationID", F.session_window(event, gap).alias("w"))
-           .agg(F.count(F.lit(1)).alias("trip_count")))
-    out = agg.select("PULocationID", "DOLocationID", F.col("w.start").alias("window_start"),
-                     F.col("w.end").alias("window_end"),
-                     (F.unix_seconds("w.end") - F.unix_seconds("w.start")).cast("long").alias("session_duration"),
-                     F.col("trip_count").cast("long"))
-    writer = out.writeStream.outputMode("append").foreachBatch(
+    changes = corrected_sessions(trips.withWatermark(event, f"{watermark} {gap}"), ["PULocationID", "DOLocationID"], event, F.expr(f"INTERVAL {gap}"))
+    out = changes.select("PULocationID", "DOLocationID", "window_start", "window_end",
+                         (F.unix_seconds("window_end") - F.unix_seconds("window_start")).cast("long").alias("session_duration"),
+                         F.col("events").alias("trip_count"))
+    writer = out.writeStream.outputMode("update").foreachBatch(
         _keyed_sink(target, ROUTE_KEYS, jdbc_url))
-    return _start(writer, trigger, checkpoint)
-
-
-def store_open_sessions(spark: SparkSession, checkpoint: str, target: str, jdbc_url: str | None = None) -> None:
-    """Replace the table ``target`` by the sessions still open in the state of a
-    stopped session query.
-
-    They have a table of their own because later input may extend such a session, or
-    move its start, before the stream emits it as closed. Together with the closed
-    ones they hold every trip once. The state is read with the state data source.
-    """
-    if not path_exists(spark, f"{checkpoint.rstrip('/')}/state"):
-        return
-    session = F.col("value.session_window")
-    open_sessions = spark.read.format("statestore").load(checkpoint).select(
-        "value.PULocationID", "value.DOLocationID", session["start"].alias("window_start"), session["end"].alias("window_end"),
-        (F.unix_seconds(session["end"]) - F.unix_seconds(session["start"])).cast("long").alias("session_duration"),
-        F.col("value.count").cast("long").alias("trip_count"))
-    if jdbc_url:
-        replace_table(open_sessions, jdbc_url, target)
-    else:
-        open_sessions.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(target)
+    with session_settings(trips.sparkSession, STATE_SETTINGS):
+        return _start(writer, trigger, checkpoint)
 
 
 def hourly_zone_pickups(trips: DataFrame, target: str, checkpoint: str, trigger: str = AVAILABLE_NOW,

@@ -14,11 +14,14 @@ import time
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from hypothesis import given
+from hypothesis import strategies as st
 
 from fareline.jobs import streams
 from fareline.operators import upsert as keyed
 from fareline.operators.upsert import read_keyed, upsert
 from fareline.streaming import queries as P
+from fareline.streaming.sessions import add_to_sessions
 
 T0 = dt.datetime(2019, 10, 1, 0, 0)
 
@@ -219,16 +222,30 @@ def test_window_counts_merge_into_a_database_table(spark):
     assert sorted((r.PULocationID, r.trip_count) for r in jdbc.read_table(spark, url, "ROUTE_WINDOWS").collect()) == got
 
 
-def test_sessions_close_in_order_and_late_rows_open_overlaps(spark):
+def test_late_trips_correct_sessions_in_place(spark):
     root = tempfile.mkdtemp(prefix="sessions-")
     src = os.path.join(root, "src")
-    _write_batches(src, [_landed_table([_trip(1), _trip(7)]), _landed_table([_trip(8)]),
-                         _landed_table([_trip(2), _trip(6)]), _landed_table([_trip(60)])])
+    _write_batches(src, [_landed_table([_trip(1), _trip(10), _trip(30)]), _landed_table([_trip(12), _trip(35), _trip(20, pu=5)]),
+                         _landed_table([_trip(6), _trip(26), _trip(15, pu=5)]), _landed_table([_trip(60)]), _landed_table([_trip(61)])])
     stream = spark.readStream.schema(streams.LANDED_SCHEMA).option("maxFilesPerTrigger", "1").parquet(src)
-    P.route_sessions(stream, os.path.join(root, "table"), os.path.join(root, "ck"))
-    rows = read_keyed(spark, os.path.join(root, "table"), P.ROUTE_KEYS, "").collect()
-    got = sorted(((r.window_start.replace(tzinfo=None) - T0).seconds // 60,
-                  (r.window_end.replace(tzinfo=None) - T0).seconds // 60, r.trip_count) for r in rows)
-    # The late 00:02 row starts a session overlapping the one emitted first;
-    # the 01:00 session is still open when the input ends.
-    assert got == [(1, 6, 1), (2, 13, 4)]
+    query = P.route_sessions(stream, os.path.join(root, "table"), os.path.join(root, "ck"), watermark="16 minutes")
+    rows = read_keyed(spark, os.path.join(root, "table"), P.ROUTE_KEYS, "").where("trip_count > 0").collect()
+    minute = lambda time: (time.replace(tzinfo=None) - T0).seconds // 60
+    got = sorted((r.PULocationID, minute(r.window_start), minute(r.window_end), r.trip_count) for r in rows)
+    # 00:06 comes too late to join the sessions of 00:01 and 00:10, 00:26 moves the start of one,
+    # and 00:15 that of the other route's.
+    assert got == [(1, 1, 6, 1), (1, 10, 17, 2), (1, 26, 40, 3), (1, 60, 66, 2), (5, 15, 25, 2)]
+    assert P.dropped_by_watermark(query) == 1
+
+
+@given(st.lists(st.integers(0, 60), min_size=1, max_size=40), st.integers(0, 6))
+def test_sessions_do_not_depend_on_the_order_of_events(times, gap):
+    sessions, want = [], []
+    for at in times:
+        add_to_sessions(sessions, at, gap)
+    for at in sorted(times):
+        if want and at - want[-1][1] <= gap:
+            want[-1] = (want[-1][0], at, want[-1][2] + 1)
+        else:
+            want.append((at, at, 1))
+    assert sessions == want
