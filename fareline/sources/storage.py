@@ -6,6 +6,7 @@ local disk, HDFS or an object store, and need no metastore.
 
 from __future__ import annotations
 
+import hashlib
 import json
 from collections.abc import Callable, Iterable, Mapping
 
@@ -124,15 +125,19 @@ def measured(spark: SparkSession, path: str, measures: Callable[[], Mapping[str,
 def source_fingerprint(spark: SparkSession, paths: list[str]) -> str:
     """A short fingerprint of the files under ``paths`` (names, sizes, times).
 
-    The listing runs as a Spark job over file metadata only; no file content
-    is read.
+    Only file metadata is read. Folders, which may hold any number of files,
+    are listed by a Spark job; single files need none.
     """
-    listing = (spark.read.format("binaryFile")
-               .option("recursiveFileLookup", "true")
-               .load(paths)
-               .select("path", "length", "modificationTime"))
-    row = listing.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum(F.xxhash64("path", "length", "modificationTime") % F.lit(1_000_000_007)).alias("h"),
-    ).first()
-    return f"{row['n']}-{row['h'] or 0}"
+    found, folders = [], []
+    for path in paths:
+        fs, p = _fs_and_path(spark, path)
+        status = fs.getFileStatus(p)
+        if status.isDirectory():
+            folders.append(path)
+        else:
+            found.append((path, status.getLen(), status.getModificationTime()))
+    if folders:
+        listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folders)
+        hashed = F.xxhash64("path", "length", "modificationTime") % F.lit(1_000_000_007)
+        found.append(tuple(listing.agg(F.count(F.lit(1)), F.sum(hashed)).first()))
+    return hashlib.sha1(repr(found).encode("utf-8")).hexdigest()[:16]

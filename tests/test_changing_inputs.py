@@ -35,10 +35,11 @@ def test_csv_columns_are_bound_by_name_across_files(spark, tmp_path):
     assert [(r["VendorID"], r["fare_amount"], r["extra"], r["filename"]) for r in rows] == [(1, 2.5, None, "a.csv"), (2, 3.5, "x", "b.csv")]
 
 
-def test_an_empty_page_ends_the_run(tmp_path):
+def test_an_empty_page_ends_the_run(spark, tmp_path):
     for page in range(1, 40):
         (tmp_path / f"{page}.json").write_text(json.dumps([] if page in (20, 30) else [{"a": page}]))
-    assert api.last_page(f"file://{tmp_path}/{{page}}.json") == 19
+    pages = api.land_new_pages(spark, f"file://{tmp_path}/{{page}}.json", f"{tmp_path}/store", pages_per_task=4).read("pages")
+    assert sorted(r.page_number for r in pages.collect()) == list(range(1, 20))
 
 
 @pytest.mark.parametrize(("field", "want"), [("74.0", 74), ('"x"', None), ("74", 74)])
