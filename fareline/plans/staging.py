@@ -6,6 +6,8 @@ Green and yellow staging share one 21-column shape. A staged trip is keyed by
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,17 +27,17 @@ _SURVIVOR_FIRST = [
 TRIP_KEYS = ["vendorid", "pickup_datetime"]
 
 
-def survivor_order() -> list[Column]:
+def survivor_order(constant: Collection[str] = ()) -> list[Column]:
+    """The order of rows that share a key; columns that are ``constant`` don't matter."""
     rest = [c for c in S.STAGING_COLUMNS
-            if c not in _SURVIVOR_FIRST
+            if c not in _SURVIVOR_FIRST and c not in constant
             and c not in ("tripid", "vendorid", "pickup_datetime", "payment_type_description")]
     return [F.col(c).asc_nulls_last() for c in _SURVIVOR_FIRST + rest]
 
 
-def _finish(typed: DataFrame, test_run: bool, test_rows: int) -> DataFrame:
-    """Dedup, add the key and the payment description, order the columns."""
-    staged = keep_first(typed, TRIP_KEYS, survivor_order())
-    staged = (staged.withColumn("tripid", trip_key("vendorid", "pickup_datetime"))
+def _finish(kept: DataFrame, test_run: bool, test_rows: int) -> DataFrame:
+    """Add the key and the payment description, order the columns."""
+    staged = (kept.withColumn("tripid", trip_key("vendorid", "pickup_datetime"))
                     .withColumn("payment_type_description", payment_description("payment_type"))
                     .select(*S.STAGING_COLUMNS))
     if test_run:
@@ -66,7 +68,7 @@ def stage_green(raw: DataFrame, test_run: bool = False, test_rows: int = 100) ->
         *[decimal_text(c).alias(c) for c in S.MONEY_COLUMNS],
         F.coalesce(integer_text("payment_type"), F.lit(0).cast("long")).alias("payment_type"),
     ).where(F.col("vendorid").isNotNull())
-    return _finish(typed, test_run, test_rows)
+    return _finish(keep_first(typed, TRIP_KEYS, survivor_order()), test_run, test_rows)
 
 
 def stage_yellow(raw: DataFrame, test_run: bool = False, test_rows: int = 100) -> DataFrame:
@@ -77,6 +79,7 @@ def stage_yellow(raw: DataFrame, test_run: bool = False, test_rows: int = 100) -
     amounts are the stored doubles rounded to 9 places; a missing payment type
     becomes 0.
     """
+    amounts = ["trip_distance", *[c for c in S.MONEY_COLUMNS if c != "ehail_fee"]]
     typed = raw.select(
         F.col("VendorID").cast("long").alias("vendorid"),
         round_to_long("RatecodeID").alias("ratecodeid"),
@@ -86,13 +89,13 @@ def stage_yellow(raw: DataFrame, test_run: bool = False, test_rows: int = 100) -
         as_timestamp("tpep_dropoff_datetime").alias("dropoff_datetime"),
         F.col("store_and_fwd_flag"),
         round_to_long("passenger_count").alias("passenger_count"),
-        double_to_money("trip_distance").alias("trip_distance"),
-        F.lit(1).cast("long").alias("trip_type"),
-        *[(F.lit(0).cast(S.MONEY) if c == "ehail_fee" else double_to_money(c)).alias(c)
-          for c in S.MONEY_COLUMNS],
+        # As doubles these values keep their order and take a third of the room in the sort and shuffle.
+        *[double_to_money(c).cast("double").alias(c) for c in amounts],
         F.coalesce(F.col("payment_type").cast("long"), F.lit(0).cast("long")).alias("payment_type"),
     ).where(F.col("vendorid").isNotNull())
-    return _finish(typed, test_run, test_rows)
+    kept = keep_first(typed, TRIP_KEYS, survivor_order(constant=("trip_type", "ehail_fee")))
+    return _finish(kept.withColumns({
+        **{c: double_to_money(c) for c in amounts}, "trip_type": F.lit(1).cast("long"), "ehail_fee": F.lit(0).cast(S.MONEY)}), test_run, test_rows)
 
 
 def stage_fhv(raw: DataFrame) -> DataFrame:

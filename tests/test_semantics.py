@@ -13,13 +13,13 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from fareline.functions import (integer_text, minute_boundaries, number_text, payment_description,
+from fareline.functions import (double_to_money, integer_text, minute_boundaries, number_text, payment_description,
                                 register_sql_functions)
 from fareline.operators.graph import weighted_pagerank
 from fareline.operators.ranking import top_k
 from fareline.operators.sessions import sessionize
 from fareline.plans import analyses, marts, quality, staging
-from fareline.schemas import GREEN_RAW_COLUMNS
+from fareline.schemas import GREEN_RAW_COLUMNS, MONEY_COLUMNS
 
 
 def green_rows(spark, rows):
@@ -236,3 +236,17 @@ def test_map_values_applies_python_in_batches(spark):
     assert got == [2, 4, 6, 8, 10, None]
     plan = df.select(map_values("n", lambda v: v * 2, "long"))._jdf.queryExecution().executedPlan().toString()
     assert "ArrowEvalPython" in plan
+
+
+def test_yellow_amounts_are_deduplicated_as_doubles_and_stay_exact(spark, monkeypatch):
+    amounts = [0.1 + 0.2, -0.0, 1.0000000004, 8388607.123456789, 8388609.1234567891, 123456789.12345679, 1e15 / 3, 1e40, math.nan, None]
+    rows = spark.createDataFrame([(i, a) for i, a in enumerate(amounts)], "VendorID long, amount double")
+    codes = ["RatecodeID", "PULocationID", "DOLocationID", "passenger_count", "payment_type"]
+    raw = rows.select("VendorID", *[F.lit(1.0).alias(c) for c in codes], F.lit("N").alias("store_and_fwd_flag"),
+                      *[F.lit("2020-01-01").cast("timestamp").alias(f"tpep_{end}_datetime") for end in ("pickup", "dropoff")],
+                      *[F.col("amount").alias(c) for c in ["trip_distance", *MONEY_COLUMNS] if c != "ehail_fee"])
+    kinds, keep_first = [], staging.keep_first
+    monkeypatch.setattr(staging, "keep_first", lambda df, *args: kinds.extend(k for _, k in df.dtypes) or keep_first(df, *args))
+    staged = {r.vendorid: (r.trip_distance, r.fare_amount, r.total_amount) for r in staging.stage_yellow(raw).collect()}
+    assert staged == {r[0]: (r[1],) * 3 for r in rows.select("VendorID", double_to_money("amount")).collect()}
+    assert kinds and not any(k.startswith("decimal") for k in kinds)
