@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..operators.broadcast import small_side
+
 
 def row_hashes(columns: Sequence[str]) -> tuple[Column, Column]:
     """Two 64-bit hashes of a row. NULLs equal each other, and so do NaNs."""
@@ -37,7 +39,8 @@ def compare_files(source: DataFrame, copy: DataFrame, file: str = "filename") ->
     of_source, of_copy = (file_digests(df, columns, file) for df in (source, copy))
     files = of_source.join(of_copy.toDF(file, "copied", "copy_digest"), file, "left").select(
         file, "rows", F.coalesce("copied", F.lit(0)).alias("copied"), F.col("digest").eqNullSafe(F.col("copy_digest")).alias("same")).checkpoint()
-    doubtful = files.where("NOT same AND copied > 0").select(file)
+    # A list of files is short; a join that deals out rows by file would give a whole file to one task.
+    doubtful = small_side(files.where("NOT same AND copied > 0").select(file))
 
     def counted(df: DataFrame, sign: int) -> DataFrame:
         one, two = row_hashes(columns)

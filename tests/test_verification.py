@@ -59,3 +59,13 @@ def test_figures_taken_while_writing_equal_those_of_the_stored_tables(spark, tmp
 def test_the_build_report_lists_every_table_and_check(spark):
     report = checks.warehouse_build(spark, data_dir("odd")).collect()
     assert Counter(r["step"] for r in report) == {"table": 10, "check": 11}
+
+
+def test_rows_of_a_file_are_not_gathered_to_compare_them(spark, monkeypatch):
+    source = spark.createDataFrame([("a", 1), ("a", 2), ("b", 3)], "filename string, x long")
+    plans, checkpoint = [], type(source).checkpoint
+    monkeypatch.setattr(type(source), "checkpoint", lambda df: plans.append(df._jdf.queryExecution().optimizedPlan().toString()) or checkpoint(df))
+    found = compare_files(source, source.where("x != 2"))
+    assert {r.filename: r.status for r in found.collect()} == {"a": "mismatch", "b": "landed"}
+    joins = [line for plan in plans for line in plan.splitlines() if "Join LeftSemi" in line]
+    assert joins and all("strategy=broadcast" in line for line in joins)
