@@ -6,8 +6,10 @@ import itertools
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -21,7 +23,7 @@ from fareline.llm.packing import pack_documents, plan_packing
 from fareline.llm.quality import fit_quality
 from fareline.llm.queries import nearest_vectors
 from fareline.llm.substrings import _repeated, _repeats, remove_repeats
-from fareline.llm.words import mix
+from fareline.llm.words import mix, shingle_sets
 
 SPACES = re.compile(r"[\x20\x09-\x0D]+")
 
@@ -294,3 +296,14 @@ def test_long_vectors_are_compared_in_all_components(spark, tmp_path):
     for q, found in got.items():
         want = sorted((sum(a != b for a, b in zip(vectors[q], v)), i) for i, v in vectors.items())[:10]
         assert sorted(found) == [(n, *x) for n, x in enumerate(want, 1)]
+
+
+def test_hashing_many_texts_takes_little_memory():
+    texts = pa.array([" ".join(f"w{i * j % 997}" for j in range(250)) for i in range(4000)])  # 5 MB
+    tracemalloc.start()
+    try:
+        for _ in shingle_sets(texts):
+            pass
+        assert tracemalloc.get_traced_memory()[1] < 30e6
+    finally:
+        tracemalloc.stop()
