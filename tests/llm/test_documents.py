@@ -13,6 +13,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from fareline.llm import ngram_join
 from fareline.llm.cells import BITS
 from fareline.llm.hamming import nearest_codes
 from fareline.llm.lattice_lm import Pieces, score_documents
@@ -82,6 +83,32 @@ def test_near_duplicates_equal_all_pairs(docs, rows, empty):
     assert link_documents(empty).count() == 0
 
 
+def test_sets_of_a_large_group_travel_in_blocks(spark, monkeypatch):
+    rng, pairs = random.Random(3), []
+    base = [f"w{i}" for i in range(300)]
+    texts = []
+    for _ in range(160):  # made-up near copies, about as far from each other as a link allows
+        copy = list(base)
+        for _ in range(rng.randint(3, 9)):
+            copy[rng.randrange(300)] = f"x{rng.random()}"
+        texts.append(" ".join(copy))
+    monkeypatch.setattr(ngram_join, "BLOCK_ELEMENTS", 16_000)  # some thirty sets
+    likely = ngram_join._likely_pairs
+    monkeypatch.setattr(ngram_join, "_likely_pairs", lambda *given: pairs.append(likely(*given)) or pairs[0])
+
+    got = {r[0]: r[2] for r in link_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    sets = [{tuple(w[i:i + 5]) for i in range(296)} for w in map(str.split, texts)]
+    root = list(range(160))
+    for a, b in itertools.combinations(range(160), 2):
+        if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]) and root[a] != root[b]:
+            low, high = sorted((root[a], root[b]))
+            root = [low if r == high else r for r in root]
+    assert got == dict(enumerate(root))
+    sent = [(r["a"], r["b"], len(r["left"])) for r in pairs[0].collect()]
+    assert len({s[:2] for s in sent}) == len(sent) > 1  # once for two blocks, not for each pair
+    assert sum(s[2] for s in sent) > 10 * len(sent)
+
+
 @pytest.mark.parametrize("percent", [30, 50, 80])
 @pytest.mark.parametrize("light", [1, 4, 20])
 def test_similar_small_sets_share_a_key(percent, light):
