@@ -13,11 +13,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fareline.llm.cells import among_marked
 from fareline.llm.mixing import mix_documents
 from fareline.llm.ngram_join import link_documents
 from fareline.llm.packing import pack_documents
 from fareline.llm.quality import fit_quality
 from fareline.llm.queries import GOOD_SCORE, TOKENIZER
+from fareline.llm.steps import store_step
 from fareline.llm.substrings import remove_repeats
 from fareline.session import checkpoint_dir, prepare
 
@@ -36,10 +38,15 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, source_dir: str) -> D
     prepare(spark)
     # The row's own hash tells rows apart that share an id, and orders those without one.
     key = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64("text").alias("hash"))
-    first = (link_documents(docs.select(key.alias("key"), "text"), key="key").where("key = component_id")
-             .select(F.col("key").alias("first")).distinct())
+    linked = link_documents(docs.select(key.alias("key"), "text"), key="key")
+    shared = store_step(linked.groupBy("key").agg(F.count(F.lit(1)).alias("rows"), F.bool_or(F.expr("key = component_id")).alias("first"))
+                        .where("rows > 1 OR NOT first"))
+    # Most documents are the first of their group and come once. They stay where they are; only the others' texts are shuffled.
+    in_question = among_marked(shared.select(F.xxhash64("key").alias("hash")), "hash")(F.xxhash64("key"))
     keyed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), key.alias("key"))
-    return keyed.join(first, F.col("key") == F.col("first"), "left_semi").dropDuplicates(["key"]).select("row.*")
+    later = shared.where("NOT first").select(F.col("key").alias("later"))
+    chosen = keyed.where(in_question).join(later, F.col("key") == F.col("later"), "left_anti").dropDuplicates(["key"])
+    return keyed.where(~in_question).union(chosen).select("row.*")
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

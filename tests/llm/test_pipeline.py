@@ -53,3 +53,15 @@ def test_stages_keep_columns_and_do_their_work(spark, source):
 
 def test_all_stages_run_one_after_the_other(spark, source):
     assert pipeline.run(spark, source[0]).where("sequence_id IS NULL").isEmpty()
+
+
+def test_documents_without_copies_are_not_shuffled(spark, tmp_path):
+    """Made-up documents of random words, of which one in twenty has a copy. Only rows that
+    come straight from a scan know the file they are from."""
+    rng = random.Random(5)
+    rows = [(i, " ".join("".join(rng.choices("abcdefghij", k=9)) for _ in range(40))) for i in range(400)]
+    copies = [(1000 + i, rows[i][1]) for i in range(0, 400, 20)] + [rows[7], (None, rows[8][1])]
+    spark.createDataFrame(rows + copies, "doc_id long, text string").write.parquet(str(tmp_path / "docs"))
+    out = pipeline.keep_one_of_each(spark, spark.read.parquet(str(tmp_path / "docs")), "").withColumn("file", F.input_file_name()).collect()
+    assert sorted((r["doc_id"], r["text"]) for r in out) == rows
+    assert sum(r["file"] != "" for r in out) > 390
