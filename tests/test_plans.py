@@ -3,8 +3,12 @@ the dedup shuffle, filters and column pruning at the scans, no Python UDFs."""
 
 from __future__ import annotations
 
+import pyarrow.parquet as pq
+from pyspark.sql import functions as F
+
 from fareline.jobs import checks, reports, warehouse
 from fareline.plans import staging
+from fareline.sources.storage import materialize
 from fareline.sources.tables import read_source
 
 from .conftest import data_dir
@@ -53,3 +57,9 @@ def test_no_python_in_hot_plans(spark):
                checks.duplicate_trip_keys(spark, source), checks.trip_anomaly_quarantine(spark, source)):
         plan = plan_of(df)
         assert "PythonUDF" not in plan and "EvalPython" not in plan
+
+
+def test_stored_tables_are_packed(spark, tmp_path):
+    materialize(spark, str(tmp_path / "t"), lambda: spark.range(100).select(F.md5(F.col("id").cast("string")).alias("tripid")))
+    files = list((tmp_path / "t").glob("*.parquet"))
+    assert files and {pq.ParquetFile(f).metadata.row_group(0).column(0).compression for f in files} == {"ZSTD"}
