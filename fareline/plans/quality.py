@@ -116,7 +116,7 @@ def quality_check_suite(stage_green: DataFrame, stage_yellow: DataFrame, measure
     spark = stage_green.sparkSession
     rows = spark.createDataFrame(checks, "test string, table_name string, column_name string, severity string, failures long")
     for table, df in ((green_table, stage_green), (yellow_table, stage_yellow)):
-        repeated = check_unique(df, "tripid").agg(F.count(F.lit(1)).alias("failures"))
+        repeated = check_unique(df.select(F.unhex("tripid").alias("tripid")), "tripid").agg(F.count(F.lit(1)).alias("failures"))
         rows = rows.unionByName(repeated.select(F.lit("unique").alias("test"), F.lit(table).alias("table_name"), F.lit("tripid").alias("column_name"),
                                                 F.lit("warn").alias("severity"), "failures"))
     status = F.when(F.col("failures") == 0, F.lit("pass")).otherwise(F.col("severity"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from fareline.jobs import checks, reports, warehouse
 from fareline.plans import staging
+from fareline.plans.quality import quality_check_suite
 from fareline.sources.storage import materialize
 from fareline.sources.tables import read_source
 
@@ -63,3 +64,13 @@ def test_stored_tables_are_packed(spark, tmp_path):
     materialize(spark, str(tmp_path / "t"), lambda: spark.range(100).select(F.md5(F.col("id").cast("string")).alias("tripid")))
     files = list((tmp_path / "t").glob("*.parquet"))
     assert files and {pq.ParquetFile(f).metadata.row_group(0).column(0).compression for f in files} == {"ZSTD"}
+
+
+def test_repeated_trip_ids_are_found_by_their_bytes(spark):
+    """Made-up ids: one comes twice, one is NULL."""
+    staged = spark.createDataFrame([("ab" * 16,), ("ab" * 16,), ("cd" * 16,), (None,), (None,)], "tripid string")
+    measures = {t: dict.fromkeys(("rows", "not_null", "pickup", "dropoff", "payment"), 0)
+                for t in ("stg_green_tripdata", "stg_yellow_tripdata", "dm_monthly_zone_revenue")}
+    suite = quality_check_suite(staged, staged.where("false"), measures)
+    assert {r["table_name"]: r["failures"] for r in suite.where("check_name LIKE 'unique%'").collect()} == {"stg_green_tripdata": 1, "stg_yellow_tripdata": 0}
+    assert "unhex(tripid" in suite._jdf.queryExecution().optimizedPlan().toString()
