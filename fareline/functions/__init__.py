@@ -14,6 +14,7 @@ from .columns import (
     integer_text,
     like_with_prefix,
     minute_boundaries,
+    money_as_double,
     month_file_name,
     nan_to_null,
     number_text,
@@ -43,6 +44,7 @@ __all__ = [
     "like_with_prefix",
     "map_values",
     "minute_boundaries",
+    "money_as_double",
     "month_file_name",
     "nan_to_null",
     "number_text",

@@ -68,6 +68,14 @@ def double_to_money(c: Column | str) -> Column:
     return F.when(~F.isnan(x), x.try_cast(MONEY))
 
 
+def money_as_double(c: Column | str) -> Column:
+    """``double_to_money`` as a double. Most amounts are whole cents, which stay as they are;
+    making a decimal takes much longer than the test for that."""
+    x = col_of(c)
+    cents = F.rint(x * 100) / 100
+    return F.when((F.abs(x) < 1_000_000) & (x == cents), cents + F.lit(0.0)).otherwise(double_to_money(x).cast("double"))
+
+
 def round_to_long(c: Column | str) -> Column:
     """A double rounded half away from zero to long; NaN and NULL give NULL."""
     x = col_of(c)

@@ -57,13 +57,8 @@ class MonthlyWarehouse:
         next_ = Version(self.spark, self.now.root, self.now.number)
         months: set[str] = set()
         for table, new in ((GREEN, staging.stage_green(green)), (YELLOW, staging.stage_yellow(yellow))):
-            new = new.checkpoint()
-            touched = {r[0] for r in new.select(_month("pickup_datetime")).distinct().collect()}
-            if touched:
-                stored = next_.read(table, touched)
-                rows = new if stored is None else merge_first(stored, new, staging.TRIP_KEYS, staging.survivor_order())
-                next_.replace(table, rows, _month("pickup_datetime"), touched)
-                months |= touched
+            months |= next_.merge(table, new, _month("pickup_datetime"),
+                                  lambda stored, added: merge_first(stored, added, staging.TRIP_KEYS, staging.survivor_order()))
         dimension, known = core.dim_zones(zones), next_.read(ZONES)
         if not months and known is None:
             return False

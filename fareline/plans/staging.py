@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from .. import schemas as S
 from ..functions import (as_timestamp, decimal_text, double_to_money, integer_text,
-                         parse_timestamp, payment_description, round_to_long, trip_key)
+                         money_as_double, parse_timestamp, payment_description, round_to_long, trip_key)
 from ..operators.dedup import keep_first
 
 # Survivor order among rows sharing (vendorid, pickup_datetime): the listed
@@ -90,7 +90,7 @@ def stage_yellow(raw: DataFrame, test_run: bool = False, test_rows: int = 100) -
         F.col("store_and_fwd_flag"),
         round_to_long("passenger_count").alias("passenger_count"),
         # As doubles these values keep their order and take a third of the room in the sort and shuffle.
-        *[double_to_money(c).cast("double").alias(c) for c in amounts],
+        *[money_as_double(c).alias(c) for c in amounts],
         F.coalesce(F.col("payment_type").cast("long"), F.lit(0).cast("long")).alias("payment_type"),
     ).where(F.col("vendorid").isNotNull())
     kept = keep_first(typed, TRIP_KEYS, survivor_order(constant=("trip_type", "ehail_fee")))

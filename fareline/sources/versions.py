@@ -8,12 +8,12 @@ change or after it, and a run that stops half way has changed nothing.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .storage import finished_folders, names_in
+from .storage import PACKED, finished_folders, names_in, remove
 
 _PART = "__part"
 
@@ -45,12 +45,28 @@ class Version:
 
     def replace(self, name: str, rows: DataFrame, part: Column, parts: Iterable[str]) -> None:
         """Let ``rows`` be all there is in ``parts`` of the table; ``part`` tells where each belongs."""
-        folder = f"{name}/{uuid.uuid4().hex}"
-        rows.withColumn(_PART, part).hint("rebalance", _PART).write.partitionBy(_PART).parquet(f"{self.root}/{folder}")
+        written = self._write(name, rows, part)
         self.drop(name, parts)
-        for found in names_in(self.spark, f"{self.root}/{folder}"):
-            if found.startswith(f"{_PART}="):
-                self.folders[name, found[len(_PART) + 1:]] = f"{folder}/{found}"
+        self.folders |= written
+
+    def merge(self, name: str, rows: DataFrame, part: Column, merged: Callable[[DataFrame, DataFrame], DataFrame]) -> set[str]:
+        """Add ``rows`` to the table and return the parts that they are in. In parts that are
+        there already, ``merged`` makes the new rows from the stored and the added ones."""
+        added = self._write(name, rows, part)
+        both = added.keys() & self.folders.keys()
+        if both:
+            stored, new = (self.spark.read.parquet(*sorted(f"{self.root}/{folders[k]}" for k in both)) for folders in (self.folders, added))
+            self.replace(name, merged(stored, new), part, [p for _, p in both])
+        self.folders |= {k: folder for k, folder in added.items() if k not in both}
+        for k in both:  # written above, and now part of the merged rows
+            remove(self.spark, f"{self.root}/{added[k]}")
+        return {p for _, p in added}
+
+    def _write(self, name: str, rows: DataFrame, part: Column) -> dict[tuple[str, str], str]:
+        folder = f"{name}/{uuid.uuid4().hex}"
+        rows.withColumn(_PART, part).hint("rebalance", _PART).write.options(**PACKED).partitionBy(_PART).parquet(f"{self.root}/{folder}")
+        return {(name, found[len(_PART) + 1:]): f"{folder}/{found}"
+                for found in names_in(self.spark, f"{self.root}/{folder}") if found.startswith(f"{_PART}=")}
 
     def drop(self, name: str, parts: Iterable[str]) -> None:
         """Leave ``parts`` of the table out. Their files stay for readers of earlier versions."""

@@ -6,6 +6,7 @@ from __future__ import annotations
 import math
 from bisect import bisect_left, bisect_right
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -48,6 +49,19 @@ def test_months_added_one_by_one_equal_a_full_build(full, grown):
     assert same(grown.read("daily_totals").drop("fares"), full.daily_totals().drop("fares"))
 
 
+def test_new_trips_are_stored_once(spark, full, tmp_path):
+    """Staged trips go straight into the table, not into a checkpoint first, and what was merged is not kept beside it."""
+    stored = MonthlyWarehouse(spark, str(tmp_path / "w"))
+    checkpoints = lambda: {p.name for p in Path(spark.sparkContext.getCheckpointDir().removeprefix("file:")).iterdir()}
+    before = checkpoints()
+    trips = full.raw("yellow_trips").where("VendorID = 1").limit(5).localCheckpoint()
+    for load in ("first", "again"):
+        stored.add(full.raw("green_trips").where("false"), trips, full.zones(), load)
+    assert checkpoints() == before
+    files = [p for p in (tmp_path / "w" / monthly.YELLOW).rglob("*.parquet")]
+    assert spark.read.parquet(*map(str, files)).count() == 2 * stored.read(monthly.YELLOW).count()  # two versions
+
+
 def test_a_late_trip_takes_the_place_of_a_stored_one(spark, full, tmp_path):
     """Made-up trips: one of the next file has the key of a stored trip and comes first in order."""
     trip = full.raw("yellow_trips").where("VendorID = 1 AND tpep_pickup_datetime >= '2019-03-05' AND tpep_pickup_datetime < '2019-03-09' AND PULocationID = 161 AND DOLocationID < 200").limit(1)

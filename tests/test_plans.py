@@ -6,6 +6,7 @@ from __future__ import annotations
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from fareline.functions import double_to_money, money_as_double
 from fareline.jobs import checks, reports, warehouse
 from fareline.plans import staging
 from fareline.plans.quality import quality_check_suite
@@ -74,3 +75,9 @@ def test_repeated_trip_ids_are_found_by_their_bytes(spark):
     suite = quality_check_suite(staged, staged.where("false"), measures)
     assert {r["table_name"]: r["failures"] for r in suite.where("check_name LIKE 'unique%'").collect()} == {"stg_green_tripdata": 1, "stg_yellow_tripdata": 0}
     assert "unhex(tripid" in suite._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_amounts_as_doubles_equal_their_decimals(spark):
+    values = [0.0, -0.0, 0.1, 2.675, -7.35, 1e-10, 5e-10, 0.1 + 0.2, 999_999.99, 1_000_000.01, 123456789.123456789, 1e300, float("nan"), float("inf"), None]
+    both = spark.createDataFrame([(v,) for v in values], "x double").select(money_as_double("x").alias("fast"), double_to_money("x").cast("double").alias("slow"))
+    assert both.where("NOT fast <=> slow").isEmpty()
